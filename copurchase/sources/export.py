@@ -28,8 +28,8 @@ def _labelled(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a flat table as a CSV folder with a header; empty tables keep the header."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("quote", '"').csv(path))
+    (df.write.mode("overwrite").option("header", True).option("escape", '"').option("quote", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def export_rules(rules: DataFrame, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -51,4 +51,5 @@ def export_itemsets(itemsets: DataFrame, path: str, columns: list[str] | None =
 def read_exported(spark, path: str) -> DataFrame:
     """Read an exported CSV folder back (numbers inferred)."""
     return (spark.read.option("header", True).option("escape", '"').option("inferSchema", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))

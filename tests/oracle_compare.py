@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -61,6 +62,7 @@ def compare(df, data_dir: str, sql_name: str):
     exp = normalize(expected)
     if got == exp:
         return True, f"{len(got)} rows match"
-    extra = [r for r in got if r not in exp][:3]
-    missing = [r for r in exp if r not in got][:3]
+    got_counts, exp_counts = Counter(got), Counter(exp)
+    extra = list((got_counts - exp_counts).elements())[:3]
+    missing = list((exp_counts - got_counts).elements())[:3]
     return False, f"{len(got)} vs {len(exp)} rows; spark-only {extra}; sql-only {missing}"
