@@ -7,12 +7,13 @@ the least such integer count is computed with rational arithmetic
 
 Two miners give the same rows:
 
-* :func:`apriori` - level-wise and purely relational. Each level extends the
-  occurrences ``(transaction_id, itemset)`` of the previous level by a larger
-  frequent item of the same basket (an equi-join on ``transaction_id`` whose two
-  sides share one hash partitioning, so it runs without a new shuffle), then
-  counts candidates with a partial + final hash aggregate. Every level is
-  checkpointed to the shared folder, which also keeps lineage short.
+* :func:`apriori` - level-wise and purely relational. Each basket is grouped
+  once into the sorted array of its frequent items. An occurrence of a k-itemset
+  in a basket is carried as ``(itemset, tail)``, the tail being the basket's
+  frequent items after the itemset's last item; extending a level is a narrow
+  ``posexplode`` of the tail (no join, no shuffle), and only the candidate
+  count shuffles, after partial aggregation. The occurrences of each level are
+  checkpointed to the shared folder, which keeps plans small and lineage short.
 * :func:`fpgrowth` - Spark ML's parallel FP-Growth.
 
 Output schema: ``items array<string>, freq bigint, n_baskets bigint,
@@ -85,74 +86,88 @@ def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ITEMSET_SCHEMA)
 
 
-def _frequent_items(incidence: DataFrame, m: int) -> DataFrame:
-    return (incidence.groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
-            .where(F.col("freq") >= m))
+def basket_sets(incidence: DataFrame) -> DataFrame:
+    """``(transaction_id, items)``: each basket's distinct non-null items, sorted."""
+    return (incidence.where(F.col("item").isNotNull()).groupBy("transaction_id")
+            .agg(F.array_sort(F.collect_set("item")).alias("items")))
+
+
+def _frequent_baskets(baskets: DataFrame, f1: DataFrame, n_f1: int) -> DataFrame:
+    """Each basket cut down to its frequent items (still sorted).
+
+    The broadcast semi-join and the regrouping keep the baskets' partitioning by
+    transaction, so this adds no shuffle.
+    """
+    return (baskets.select("transaction_id", F.explode("items").alias("item"))
+            .join(maybe_broadcast(f1.select("item"), n_f1), "item", "left_semi")
+            .groupBy("transaction_id").agg(F.array_sort(F.collect_list("item")).alias("items")))
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _first_occurrences(frequent_baskets: DataFrame) -> DataFrame:
+    """Level-1 occurrences ``(itemset, tail)`` that can still be extended."""
+    return (frequent_baskets.select(F.posexplode("items").alias("pos", "item"), "items")
+            .select(F.array("item").alias("itemset"),
+                    F.expr("slice(items, pos + 2, size(items))").alias("tail"))
+            .where(F.size("tail") > 0))
 
 
-def _extend(occurrences: DataFrame, frequent_incidence: DataFrame) -> DataFrame:
-    """Candidate occurrences one item longer: add a larger item of the same basket."""
-    ext = frequent_incidence.select("transaction_id", F.col("item").alias("next"))
-    return (occurrences.join(ext, "transaction_id")
-            .where(F.col("next") > F.col("last"))
-            .select("transaction_id",
-                    F.concat("items", F.array("next")).alias("items"),
-                    F.col("next").alias("last")))
+def _extend(occurrences: DataFrame) -> DataFrame:
+    """Candidate occurrences one item longer: append each item of the tail in turn."""
+    return (occurrences.select("itemset", "tail", F.posexplode("tail").alias("pos", "next"))
+            .select(F.concat("itemset", F.array("next")).alias("itemset"),
+                    F.expr("slice(tail, pos + 2, size(tail))").alias("tail")))
 
 
-def apriori(incidence: DataFrame, min_support: float = 0.05, max_len: int | None = None,
-            n_baskets: int | None = None) -> DataFrame:
-    """All frequent itemsets of an incidence table, level by level.
+def _count(candidates: DataFrame, m: int) -> DataFrame:
+    return (candidates.groupBy("itemset").agg(F.count(F.lit(1)).alias("freq"))
+            .where(F.col("freq") >= m))
 
-    ``incidence`` holds distinct ``(transaction_id, item)`` pairs. ``max_len``
-    optionally bounds the itemset length (the default has no bound). Candidate
-    occurrences are cached while they are counted; the surviving occurrences of
-    each level are checkpointed to the shared folder, which keeps every level's
-    plan the same small size and makes finished levels survive executor loss.
+
+def _survivors(candidates: DataFrame, fk: DataFrame, n_fk: int) -> DataFrame:
+    """Occurrences of frequent itemsets that can still be extended."""
+    return (candidates.where(F.size("tail") > 0)
+            .join(maybe_broadcast(fk.select("itemset"), n_fk), "itemset", "left_semi"))
+
+
+def apriori(incidence: DataFrame, min_support: float = 0.05, max_len: int | None = None) -> DataFrame:
+    """All frequent itemsets of a ``(transaction_id, item)`` table, level by level.
+
+    ``max_len`` optionally bounds the itemset length (the default has no bound).
+    Candidates of a level are cached while they are counted; surviving
+    occurrences are checkpointed, and the result is checkpointed before the
+    cached data is released.
     """
     spark = incidence.sparkSession
-    held = [incidence.persist(StorageLevel.MEMORY_AND_DISK)]
+    baskets = basket_sets(incidence).persist(StorageLevel.MEMORY_AND_DISK)
+    held = [baskets]
     try:
-        n = count_baskets(incidence) if n_baskets is None else n_baskets
+        n = baskets.count()
         if n == 0:
             return _empty(spark)
         m = min_count(min_support, n)
-        f1 = _frequent_items(incidence, m).persist()
+        f1 = (baskets.select(F.explode("items").alias("item")).groupBy("item")
+              .agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= m).persist())
         held.append(f1)
         n_f1 = f1.count()
         if n_f1 == 0:
             return _empty(spark)
-        # Baskets cut down to frequent items, hash-partitioned once by transaction;
-        # every level's join on transaction_id then reuses this partitioning.
-        inc_f = (incidence.join(maybe_broadcast(f1.select("item"), n_f1), "item", "left_semi")
-                 .repartition(_partitions(spark), "transaction_id")
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        held.append(inc_f)
-        levels = [f1.select(F.array("item").alias("items"), "freq")]
-        occ = inc_f.select("transaction_id", F.array("item").alias("items"),
-                           F.col("item").alias("last"))
+        levels = [f1.select(F.array("item").alias("itemset"), "freq")]
+        occ = _first_occurrences(_frequent_baskets(baskets, f1, n_f1))
         k = 1
         while max_len is None or k < max_len:
-            cand = _extend(occ, inc_f).persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(cand)
-            fk = (cand.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
-                  .where(F.col("freq") >= m).persist())
-            held.append(fk)
+            cand = _extend(occ).persist(StorageLevel.MEMORY_AND_DISK)
+            fk = _count(cand, m).persist()
+            held += [cand, fk]
             n_fk = fk.count()
             if n_fk == 0:
                 break
             levels.append(fk)
-            occ = (cand.join(maybe_broadcast(fk.select("items"), n_fk), "items", "left_semi")
-                   .checkpoint(eager=True))
+            occ = _survivors(cand, fk, n_fk).checkpoint(eager=True)
             k += 1
         out = levels[0]
         for lv in levels[1:]:
             out = out.unionByName(lv)
-        return _finish(out, n).checkpoint(eager=True)
+        return _finish(out.withColumnRenamed("itemset", "items"), n).checkpoint(eager=True)
     finally:
         for df in held:
             df.unpersist()
@@ -168,20 +183,23 @@ def fpgrowth(incidence: DataFrame, min_support: float = 0.05, n_baskets: int | N
     from pyspark.ml.fpm import FPGrowth
 
     spark = incidence.sparkSession
-    n = count_baskets(incidence) if n_baskets is None else n_baskets
+    baskets = basket_sets(incidence).persist(StorageLevel.MEMORY_AND_DISK)
+    n = baskets.count() if n_baskets is None else n_baskets
     if n == 0:
+        baskets.unpersist()
         return _empty(spark)
     m = min_count(min_support, n)
-    baskets = incidence.groupBy("transaction_id").agg(F.collect_list("item").alias("items"))
     est = FPGrowth(itemsCol="items", minSupport=(m - 0.5) / n, minConfidence=1.0)
     if num_partitions:
         est = est.setNumPartitions(num_partitions)
     model = est.fit(baskets)
     found = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq"))
-    return _finish(found, n)
+    stored = _finish(found, n).checkpoint(eager=True)
+    baskets.unpersist()
+    return stored
 
 
-def frequent_itemsets(incidence: DataFrame, min_support: float = 0.05, method: str = "fpgrowth",
+def frequent_itemsets(incidence: DataFrame, min_support: float = 0.05, method: str = "apriori",
                       max_len: int | None = None) -> DataFrame:
     """Frequent itemsets with the chosen miner (``apriori`` or ``fpgrowth``)."""
     if method == "apriori":
@@ -279,22 +297,18 @@ def levelwise_frequent_itemsets(incidence: DataFrame, min_support: float, state_
         manifest["levels"] = k
         write_text_file(spark, manifest_path, json.dumps(manifest))
 
-    inc_path = f"{base}/frequent-incidence"
     done_k = 0
     while path_exists(spark, level_paths(done_k + 1)[2]):
         done_k += 1
     if done_k == 0:
+        baskets = basket_sets(incidence)
         f1_path = level_paths(1)[0]
-        (_frequent_items(incidence, m).select(F.array("item").alias("items"), "freq")
-         .write.mode("overwrite").parquet(f1_path))
-        f1_items = spark.read.parquet(f1_path).select(F.element_at("items", 1).alias("item"))
-        (incidence.join(maybe_broadcast(f1_items, f1_items.count()), "item", "left_semi")
-         .select("transaction_id", "item").write.mode("overwrite").parquet(inc_path))
-        occ1 = (spark.read.parquet(inc_path)
-                .select("transaction_id", F.array("item").alias("items"), F.col("item").alias("last")))
-        finish_level(1, occ1)
+        (baskets.select(F.explode("items").alias("item")).groupBy("item")
+         .agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= m)
+         .select(F.array("item").alias("itemset"), "freq").write.mode("overwrite").parquet(f1_path))
+        f1 = spark.read.parquet(f1_path).select(F.element_at("itemset", 1).alias("item"))
+        finish_level(1, _first_occurrences(_frequent_baskets(baskets, f1, f1.count())))
         done_k = 1
-    inc_f = spark.read.parquet(inc_path)
     while not manifest.get("complete"):
         last_sets = spark.read.parquet(level_paths(done_k)[0])
         if last_sets.limit(1).count() == 0 or (max_len is not None and done_k >= max_len):
@@ -303,18 +317,17 @@ def levelwise_frequent_itemsets(incidence: DataFrame, min_support: float, state_
             break
         if stop_after_level is not None and done_k >= stop_after_level:
             break
-        cand = _extend(spark.read.parquet(level_paths(done_k)[1]), inc_f)
+        cand = _extend(spark.read.parquet(level_paths(done_k)[1])).persist(StorageLevel.MEMORY_AND_DISK)
         nxt_sets = level_paths(done_k + 1)[0]
-        (cand.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= m)
-         .write.mode("overwrite").parquet(nxt_sets))
+        _count(cand, m).write.mode("overwrite").parquet(nxt_sets)
         fk = spark.read.parquet(nxt_sets)
-        occ_next = cand.join(maybe_broadcast(fk.select("items"), fk.count()), "items", "left_semi")
-        finish_level(done_k + 1, occ_next)
+        finish_level(done_k + 1, _survivors(cand, fk, fk.count()))
+        cand.unpersist()
         done_k += 1
-    out = spark.read.parquet(level_paths(1)[0]).select("items", "freq")
+    out = spark.read.parquet(level_paths(1)[0]).select("itemset", "freq")
     for j in range(2, done_k + 1):
-        out = out.unionByName(spark.read.parquet(level_paths(j)[0]).select("items", "freq"))
-    return _finish(out, n)
+        out = out.unionByName(spark.read.parquet(level_paths(j)[0]).select("itemset", "freq"))
+    return _finish(out.withColumnRenamed("itemset", "items"), n)
 
 
 # ---------------------------------------------------------------------------

@@ -19,7 +19,7 @@ from copurchase.sources.tables import read_table
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.3
 MIN_LIFT = 1.0
-MINER = "fpgrowth"
+MINER = "apriori"
 
 PREVIEW_ORDER = ["date_time", "transaction_id", "stock_code", "product_name", "quantity",
                  "sale_price", "customer_id", "country"]
@@ -40,9 +40,8 @@ def invoice_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mine_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
                   method: str = MINER) -> DataFrame:
-    """Frequent invoice itemsets, stored in the checkpoint folder for reuse."""
-    found = mining.frequent_itemsets(invoice_incidence(spark, data_dir), min_support, method)
-    return mining.materialize(found)
+    """Frequent invoice itemsets (the miners return them stored in the checkpoint folder)."""
+    return mining.frequent_itemsets(invoice_items(spark, data_dir), min_support, method)
 
 
 def mine_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,

@@ -18,7 +18,7 @@ MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.1
 MIN_LIFT = 1.0
 BRAND_MIN_CONFIDENCE = 0.15
-MINER = "fpgrowth"
+MINER = "apriori"
 
 
 def shop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def mine_rules(incidence: DataFrame, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE, min_lift: float = MIN_LIFT,
                method: str = MINER) -> DataFrame:
     """Kept rules of an incidence table, stored in the checkpoint folder."""
-    sets = mining.materialize(mining.frequent_itemsets(incidence, min_support, method))
+    sets = mining.frequent_itemsets(incidence, min_support, method)
     found = rules.filter_rules(rules.association_rules(sets, min_confidence), min_lift)
     return mining.materialize(found.select(*rules.MAIN_COLUMNS))
 
