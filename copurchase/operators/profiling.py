@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from copurchase.functions.binning import equal_width_histogram
 from copurchase.operators.baskets import incidence
+from copurchase.operators.ordering import global_rank
 
 
 def detect_singleton_baskets(lines: DataFrame, id_col: str = "transaction_id") -> bool:
@@ -43,17 +44,27 @@ def dataset_summary(lines: DataFrame, item_col: str, id_col: str = "transaction_
                      cat.alias("n_categories"))
 
 
-def approx_dataset_summary(lines: DataFrame, item_col: str, id_col: str = "transaction_id",
-                           category_col: str = "category", rsd: float = 0.01) -> DataFrame:
-    """Exact row count and HyperLogLog++ estimates of the distinct counts.
+# Sketch size for distinct-count estimates: 2^14 slots, about 0.8% relative error.
+HLL_LG_CONFIG_K = 14
+
+
+def approx_distinct(col: str, lg_config_k: int = HLL_LG_CONFIG_K):
+    """Estimated distinct non-null values of ``col`` from a mergeable HLL sketch.
 
-    One pass with bounded memory per task: each estimate keeps a fixed-size
-    sketch whatever the input size; ``rsd`` is the relative standard deviation.
+    Small groups keep exact hash lists inside the sketch, so their estimates
+    are near exact; large ones use a fixed-size sketch. Partial sketches merge
+    across tasks, so memory per task stays bounded whatever the input size.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")
+
+
+def approx_dataset_summary(lines: DataFrame, item_col: str, id_col: str = "transaction_id",
+                           category_col: str = "category") -> DataFrame:
+    """Exact row count and sketch estimates of the distinct counts, in one pass."""
     return lines.agg(F.count(F.lit(1)).alias("n_rows"),
-                     F.approx_count_distinct(id_col, rsd).cast("double").alias("n_transactions"),
-                     F.approx_count_distinct(item_col, rsd).cast("double").alias("n_products"),
-                     F.approx_count_distinct(category_col, rsd).cast("double").alias("n_categories"))
+                     approx_distinct(id_col).alias("n_transactions"),
+                     approx_distinct(item_col).alias("n_products"),
+                     approx_distinct(category_col).alias("n_categories"))
 
 
 def product_reach(items: DataFrame) -> DataFrame:
@@ -62,10 +73,10 @@ def product_reach(items: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_transactions")))
 
 
-def approx_product_reach(items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """For every item, an HLL++ estimate of its distinct transactions (mergeable sketches)."""
+def approx_product_reach(items: DataFrame) -> DataFrame:
+    """For every item, a sketch estimate of its distinct transactions (one pass, no distinct)."""
     return (items.where(F.col("item").isNotNull()).groupBy("item")
-            .agg(F.approx_count_distinct("transaction_id", rsd).cast("double").alias("n_transactions")))
+            .agg(approx_distinct("transaction_id").alias("n_transactions")))
 
 
 def basket_sizes(items: DataFrame) -> DataFrame:
@@ -96,8 +107,12 @@ def basket_size_histogram(items: DataFrame, bins: int = 20) -> DataFrame:
 def _top_counts(df: DataFrame, col: str, n: int | None, out_col: str) -> DataFrame:
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
     order = [F.desc("n_rows"), F.asc(col)]
-    if n is not None:
-        counts = counts.orderBy(*order).limit(n)
+    if n is None:
+        # Every row ranked: a distributed rank over (-n_rows, value), not a one-task window.
+        keyed = counts.withColumn("_key", F.struct((-F.col("n_rows")).alias("k"), F.col(col).alias("v")))
+        return (global_rank(keyed, "_key").select(F.col("rank").cast("int").alias("rank"),
+                                                  F.col(col).alias(out_col), "n_rows"))
+    counts = counts.orderBy(*order).limit(n)
     return counts.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                          F.col(col).alias(out_col), F.col("n_rows"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from copurchase.functions.seeded import seeded_int, seeded_uniform
 from copurchase.operators.mining import maybe_broadcast
+from copurchase.operators.ordering import global_rank
 
 SYNTH_COLUMNS = ["transaction_id", "product", "category", "sub_category", "brand", "sale_price",
                  "market_price", "type", "rating", "description"]
@@ -112,30 +113,6 @@ def _synth_schema() -> str:
             "description string")
 
 
-def global_rank(df: DataFrame, col: str) -> DataFrame:
-    """Add ``rank`` (1-based position in ascending ``col`` order) without a one-task sort.
-
-    Rows are range-partitioned and sorted inside partitions; each partition's
-    row count goes to the driver (one number per partition), giving offsets,
-    and a row's rank is its partition offset plus its position inside.
-    """
-    n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (df.repartitionByRange(n_parts, col).sortWithinPartitions(col)
-               .withColumn("_mid", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
-    sizes = {r["p"]: r["n"] for r in ordered.groupBy(F.shiftright("_mid", 33).alias("p"))
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, acc = {}, 0
-    for p in sorted(sizes):
-        offsets[p] = acc
-        acc += sizes[p]
-    offset_col = F.lit(0).cast("bigint")
-    for p, off in offsets.items():
-        offset_col = F.when(F.shiftright("_mid", 33) == p, F.lit(off)).otherwise(offset_col)
-    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    return ordered.withColumn("rank", offset_col + local + 1).drop("_mid")
-
-
 def _matches(pattern: str):
     return F.col("product").isNotNull() & F.lower(F.col("product")).contains(F.lit(pattern.lower()))
 

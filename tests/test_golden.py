@@ -152,3 +152,11 @@ def test_labels_keep_separators_inside_names(spark):
     sets = mining.frequent_itemsets(baskets.incidence(items_frame(spark, data)), 0.5)
     table = {tuple(r["items"]): r["itemsets"] for r in mining.itemset_table(sets).collect()}
     assert table[("MUG, BLUE", "PLATE")] == "MUG, BLUE, PLATE"
+
+
+def test_top_products_all_items_ranked(spark):
+    from copurchase.operators import profiling
+    rows = [("t1", "b"), ("t1", "a"), ("t2", "a"), ("t3", "c"), ("t3", "b"), ("t4", "a")]
+    items = spark.createDataFrame(rows, "transaction_id string, item string")
+    got = [(r["rank"], r["item"], r["n_lines"]) for r in profiling.top_products(items, None).collect()]
+    assert sorted(got) == [(1, "a", 3), (2, "b", 2), (3, "c", 1)]
