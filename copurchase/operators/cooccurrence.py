@@ -24,9 +24,11 @@ def pair_counts(incidence: DataFrame) -> DataFrame:
 def cooccurrence(incidence: DataFrame) -> DataFrame:
     """Ordered pairs ``(item, other)``, item != other, with ``co_count > 0``; both directions."""
     pairs = pair_counts(incidence)
-    fwd = pairs.select(F.col("item_a").alias("item"), F.col("item_b").alias("other"), "co_count")
-    back = pairs.select(F.col("item_b").alias("item"), F.col("item_a").alias("other"), "co_count")
-    return fwd.unionByName(back)
+    # Both directions from one computation of the pair counts.
+    both = F.array(F.struct(F.col("item_a").alias("item"), F.col("item_b").alias("other")),
+                   F.struct(F.col("item_b").alias("item"), F.col("item_a").alias("other")))
+    return (pairs.select(F.inline(both), "co_count")
+            .select("item", "other", "co_count"))
 
 
 def similar_products(cooc: DataFrame, n: int = 10, products: DataFrame | None = None) -> DataFrame:
