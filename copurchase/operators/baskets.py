@@ -53,9 +53,13 @@ def incidence(items: DataFrame) -> DataFrame:
 
 
 def encode_baskets(items: DataFrame) -> DataFrame:
-    """One row per transaction with a non-null item: its items, sorted and distinct."""
-    return (incidence(items).groupBy("transaction_id")
-            .agg(F.array_sort(F.collect_list("item")).alias("items")))
+    """One row per transaction with a non-null item: its items, sorted and distinct.
+
+    A single grouping on the transaction; ``collect_set`` drops repeats in the
+    partial aggregate before the shuffle.
+    """
+    return (items.where(F.col("item").isNotNull()).groupBy("transaction_id")
+            .agg(F.array_sort(F.collect_set("item")).alias("items")))
 
 
 def item_vocabulary(items: DataFrame) -> DataFrame:

@@ -30,12 +30,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copurchase.operators.baskets import encode_baskets
+
 ITEMSET_SCHEMA = "items array<string>, freq bigint, n_baskets bigint, support double, itemset_length int"
 
-# Largest side (in rows) that is broadcast to every executor. Frequent itemset and
-# rule tables are bounded by the support threshold, not by the input size:
-# there are at most E[C(|basket|, k)] / min_support frequent k-itemsets.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest side (in rows) that is broadcast to every executor; a row is a short
+# array of labels, so this keeps a broadcast to tens of megabytes. Frequent
+# itemset and rule tables are bounded by the support threshold, not by the
+# input size: there are at most E[C(|basket|, k)] / min_support frequent
+# k-itemsets. Above the limit the join shuffles instead.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def min_count(min_support: float, n_baskets: int) -> int:
@@ -86,10 +90,9 @@ def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ITEMSET_SCHEMA)
 
 
-def basket_sets(incidence: DataFrame) -> DataFrame:
+def basket_sets(items: DataFrame) -> DataFrame:
     """``(transaction_id, items)``: each basket's distinct non-null items, sorted."""
-    return (incidence.where(F.col("item").isNotNull()).groupBy("transaction_id")
-            .agg(F.array_sort(F.collect_set("item")).alias("items")))
+    return encode_baskets(items)
 
 
 def _frequent_baskets(baskets: DataFrame, f1: DataFrame, n_f1: int) -> DataFrame:
