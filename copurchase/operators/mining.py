@@ -121,6 +121,23 @@ def _extend(occurrences: DataFrame) -> DataFrame:
                     F.expr("slice(tail, pos + 2, size(tail))").alias("tail")))
 
 
+def _prune_by_pairs(candidates: DataFrame, pairs: DataFrame | None, n_pairs: int) -> DataFrame:
+    """Drop candidates whose last two items are not a frequent pair.
+
+    Every 2-subset of a frequent set is frequent, so such a candidate cannot be;
+    counts of the remaining candidates are unchanged. ``pairs`` holds the
+    frequent 2-itemsets (bounded by the support threshold) and is broadcast
+    when small.
+    """
+    if pairs is None:
+        return candidates
+    keyed = pairs.select(F.element_at("itemset", 1).alias("_pa"), F.element_at("itemset", 2).alias("_pb"))
+    return (candidates.withColumn("_pa", F.element_at("itemset", -2))
+            .withColumn("_pb", F.element_at("itemset", -1))
+            .join(maybe_broadcast(keyed, n_pairs), ["_pa", "_pb"], "left_semi")
+            .drop("_pa", "_pb"))
+
+
 def _count(candidates: DataFrame, m: int) -> DataFrame:
     return (candidates.groupBy("itemset").agg(F.count(F.lit(1)).alias("freq"))
             .where(F.col("freq") >= m))
@@ -156,15 +173,18 @@ def apriori(incidence: DataFrame, min_support: float = 0.05, max_len: int | None
             return _empty(spark)
         levels = [f1.select(F.array("item").alias("itemset"), "freq")]
         occ = _first_occurrences(_frequent_baskets(baskets, f1, n_f1))
+        pairs, n_pairs = None, 0
         k = 1
         while max_len is None or k < max_len:
-            cand = _extend(occ).persist(StorageLevel.MEMORY_AND_DISK)
+            cand = _prune_by_pairs(_extend(occ), pairs, n_pairs).persist(StorageLevel.MEMORY_AND_DISK)
             fk = _count(cand, m).persist()
             held += [cand, fk]
             n_fk = fk.count()
             if n_fk == 0:
                 break
             levels.append(fk)
+            if k == 1:
+                pairs, n_pairs = fk, n_fk
             occ = _survivors(cand, fk, n_fk).checkpoint(eager=True)
             k += 1
         out = levels[0]
@@ -320,7 +340,10 @@ def levelwise_frequent_itemsets(incidence: DataFrame, min_support: float, state_
             break
         if stop_after_level is not None and done_k >= stop_after_level:
             break
-        cand = _extend(spark.read.parquet(level_paths(done_k)[1])).persist(StorageLevel.MEMORY_AND_DISK)
+        pairs = spark.read.parquet(level_paths(2)[0]) if done_k >= 2 else None
+        n_pairs = pairs.count() if pairs is not None else 0
+        cand = (_prune_by_pairs(_extend(spark.read.parquet(level_paths(done_k)[1])), pairs, n_pairs)
+                .persist(StorageLevel.MEMORY_AND_DISK))
         nxt_sets = level_paths(done_k + 1)[0]
         _count(cand, m).write.mode("overwrite").parquet(nxt_sets)
         fk = spark.read.parquet(nxt_sets)
