@@ -184,7 +184,8 @@ def apriori(incidence: DataFrame, min_support: float = 0.05, max_len: int | None
                 break
             levels.append(fk)
             if k == 1:
-                pairs, n_pairs = fk, n_fk
+                # Stored apart from the level's cached plan, so later plans stay small.
+                pairs, n_pairs = fk.checkpoint(eager=True), n_fk
             occ = _survivors(cand, fk, n_fk).checkpoint(eager=True)
             k += 1
         out = levels[0]
