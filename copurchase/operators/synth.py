@@ -132,17 +132,18 @@ def plant_associations(lines: DataFrame, pairs: list[tuple[int, str, str]]) -> D
     added = None
     for pair_id, x, y in sorted(pairs):
         current = base if added is None else base.unionByName(added)
-        orders = current.where(_matches(x)).select("transaction_id").distinct()
-        n_orders = orders.count()
-        take = n_orders // 2
-        donor_row = (current.where(_matches(y))
-                     .agg(F.min(F.struct(*[F.col(c) for c in
-                                           ["transaction_id", "product", "sale_price", "rating",
-                                            "description", "category", "sub_category", "brand",
-                                            "market_price", "type"]])).alias("d"))
-                     .first()["d"])
+        donor_key = F.struct(*[F.col(c) for c in
+                               ["transaction_id", "product", "sale_price", "rating", "description",
+                                "category", "sub_category", "brand", "market_price", "type"]])
+        # One pass gives both the number of orders holding X and the donor row for Y.
+        stats = current.agg(
+            F.count_distinct(F.when(_matches(x), F.col("transaction_id"))).alias("n_orders"),
+            F.min(F.when(_matches(y), donor_key)).alias("d")).first()
+        take = stats["n_orders"] // 2
+        donor_row = stats["d"]
         if take == 0 or donor_row is None:
             continue
+        orders = current.where(_matches(x)).select("transaction_id").distinct()
         chosen = global_rank(orders, "transaction_id").where(F.col("rank") <= take)
         donor = donor_row.asDict()
         copies = chosen.select(
