@@ -9,7 +9,6 @@ invoice analysis (support 0.01, confidence 0.3, lift 1.0).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from copurchase.functions.labels import invoice_item_label
 from copurchase.operators import baskets, graphs, mining, profiling, rules
