@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.operators.baskets import encode_baskets
+from copurchase.session import shared_dir
 
 ITEMSET_SCHEMA = "items array<string>, freq bigint, n_baskets bigint, support double, itemset_length int"
 
@@ -66,6 +67,7 @@ def materialize(df: DataFrame) -> DataFrame:
     once; afterwards lineage is cut and the rows live on shared storage, which
     survives the loss of an executor. Hash partitioning is kept.
     """
+    shared_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored = cached.checkpoint(eager=True)
     cached.unpersist()
@@ -158,6 +160,7 @@ def apriori(incidence: DataFrame, min_support: float = 0.05, max_len: int | None
     cached data is released.
     """
     spark = incidence.sparkSession
+    shared_dir(spark)
     baskets = basket_sets(incidence).persist(StorageLevel.MEMORY_AND_DISK)
     held = [baskets]
     try:
@@ -207,6 +210,7 @@ def fpgrowth(incidence: DataFrame, min_support: float = 0.05, n_baskets: int | N
     from pyspark.ml.fpm import FPGrowth
 
     spark = incidence.sparkSession
+    shared_dir(spark)
     baskets = basket_sets(incidence).persist(StorageLevel.MEMORY_AND_DISK)
     n = baskets.count() if n_baskets is None else n_baskets
     if n == 0:

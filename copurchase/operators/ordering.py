@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from copurchase.session import shared_dir
+
 
 def global_rank(df: DataFrame, col: str) -> DataFrame:
     """Add ``rank`` (1-based position in ascending ``col`` order) without a one-task sort.
@@ -13,6 +15,7 @@ def global_rank(df: DataFrame, col: str) -> DataFrame:
     row count goes to the driver (one number per partition), giving offsets,
     and a row's rank is its partition offset plus its position inside.
     """
+    shared_dir(df.sparkSession)
     n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = (df.repartitionByRange(n_parts, col).sortWithinPartitions(col)
                .withColumn("_mid", F.monotonically_increasing_id()))

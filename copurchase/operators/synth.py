@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from copurchase.functions.seeded import seeded_int, seeded_uniform
 from copurchase.operators.mining import maybe_broadcast
 from copurchase.operators.ordering import global_rank
+from copurchase.session import shared_dir
 
 SYNTH_COLUMNS = ["transaction_id", "product", "category", "sub_category", "brand", "sale_price",
                  "market_price", "type", "rating", "description"]
@@ -57,6 +58,7 @@ def draw_transactions(rows: DataFrame, n_transactions: int, seed: int, key: str
     the few candidates around it finds the exact t.
     """
     spark = rows.sparkSession
+    shared_dir(spark)
     weights = _cumulative_weights(spark, n_transactions).checkpoint(eager=True)
     total = weights.where(F.col("t") == n_transactions).first()["hi"]
     target = (F.lit(1.0) - seeded_uniform(seed, F.col(key), "transaction")) * F.lit(total)
@@ -128,6 +130,7 @@ def plant_associations(lines: DataFrame, pairs: list[tuple[int, str, str]]) -> D
     nulls first. Each chosen order gets a copy of the donor with its own
     transaction id and ``planted_pair_id``. Input rows are kept as they are.
     """
+    shared_dir(lines.sparkSession)
     base = lines.select(*SYNTH_COLUMNS).withColumn("planted_pair_id", F.lit(None).cast("int"))
     added = None
     for pair_id, x, y in sorted(pairs):

@@ -15,6 +15,7 @@ from pyspark.sql import Window
 
 from copurchase.functions.labels import invoice_item_label
 from copurchase.operators import recommend
+from copurchase.session import shared_dir
 from copurchase.sources.cleaning import clean_lines
 from copurchase.streaming.batchlog import read_batches, run_available, write_batch
 
@@ -188,6 +189,7 @@ def run_cart_recommendations(spark: SparkSession, source_dir: str, rules: DataFr
     Each cart arrives whole, so ranking its matches inside its micro-batch is
     exact. The rule table is stored once and broadcast to every batch when small.
     """
+    shared_dir(spark)
     stored_rules = rules.select("antecedents", "consequents", "support", "confidence", "lift")
     stored_rules = stored_rules.checkpoint(eager=True)
     n = stored_rules.count()
