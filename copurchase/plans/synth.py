@@ -34,9 +34,14 @@ def plant_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synth_demo_dataset(spark: SparkSession, data_dir: str, out_path: str | None = None,
                        seed: int = SEED) -> DataFrame:
-    """Generate lines from the catalogue, plant the pairs, and write the table for mining."""
-    lines = synth_transactions(spark, data_dir, seed)
+    """Generate lines from the catalogue, plant the pairs, and write the table for mining.
+
+    The generated lines are written once and planting reads them back, so the
+    per-pair passes of planting scan a stored table instead of regenerating it.
+    """
+    path = (out_path or new_run_dir(spark, "demo-lines")).rstrip("/")
+    synth_transactions(spark, data_dir, seed).write.mode("overwrite").parquet(f"{path}/generated")
+    lines = spark.read.parquet(f"{path}/generated")
     planted = synth.plant_associations(lines, planted_pairs(spark, data_dir))
-    path = out_path or new_run_dir(spark, "demo-lines")
-    planted.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    planted.write.mode("overwrite").parquet(f"{path}/planted")
+    return spark.read.parquet(f"{path}/planted")
