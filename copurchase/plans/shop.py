@@ -90,9 +90,19 @@ def focus_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def focus_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    focus = recommend.focus_products(cart_matches(spark, data_dir, 5), 5)
-    cooc = cooccurrence.cooccurrence(shop_incidence(spark, data_dir))
-    return recommend.focus_cooccurrence(focus, cooc)
+    """Co-occurrence grids of each cart's focus products.
+
+    Pairs are counted only among products that appear in some focus list: a
+    pair's count depends only on the baskets holding its two products, so
+    cutting the baskets down to focus products first leaves every needed
+    count unchanged and skips all other pairs.
+    """
+    focus = recommend.focus_products(cart_matches(spark, data_dir, 5), 5).persist()
+    focus_items = focus.select(F.explode("focus").alias("item")).distinct()
+    n_focus_items = focus_items.count()
+    needed = shop_incidence(spark, data_dir).join(
+        mining.maybe_broadcast(focus_items, n_focus_items), "item", "left_semi")
+    return recommend.focus_cooccurrence(focus, cooccurrence.cooccurrence(needed))
 
 
 def recommendation_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
