@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm import language, packing, pieces, sharding, simhash, windows
+from copurchase.llm import language, packing, pieces, search, sharding, simhash, windows
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +64,13 @@ def shard_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.shard_documents(_documents(spark, data_dir), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def search_exactly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest integer inner products for every hundredth vector."""
+    return search.exact_top(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def search_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the twenty nearest vectors for every twentieth vector."""
+    return search.near_top(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)

@@ -131,7 +131,7 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     Returns ``doc_id``, ``text`` (what is left, with its white space),
     ``n_words``, ``n_removed``, ``removed`` (maximal intervals as first word
-    and count) and the struct ``row`` with all input columns. Windows are
+    and count) and the struct ``row`` with all other input columns. Windows are
     judged on the input texts. Words are what stands between ASCII white space.
     A null text has no words and stays null. A null id counts as the largest;
     rows with equal ids never remove words from each other. An empty table
@@ -140,7 +140,7 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(LAST_ID)).alias("id"), F.col(text_col).alias("text"),
-                       F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+                       F.struct(F.col(id_col), *[docs[f"`{c}`"] for c in docs.columns if c not in (id_col, text_col)]).alias("row"))
     size = docs.select(F.sum(F.length(text_col)).alias("n")).first()["n"] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (6 * BLOCK_WINDOWS) + 1)
 
