@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm import language, packing, pieces, search, sharding, simhash, windows
+from copurchase.llm import language, licences, packing, pieces, search, sharding, simhash, windows
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,9 @@ def search_exactly(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the twenty nearest vectors for every twentieth vector."""
     return search.near_top(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    docs = _documents(spark, data_dir)
+    return licences.find_licences(docs, licences.fit_licences(docs))
