@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm import language, licences, packing, pieces, search, sharding, simhash, windows
+from copurchase.llm import language, licences, packing, pieces, search, sharding, simhash, suffixes, windows
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +80,9 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     docs = _documents(spark, data_dir)
     return licences.find_licences(docs, licences.fit_licences(docs))
+
+
+def cut_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 400-byte strings that occur more than once."""
+    left = suffixes.remove_repeated_strings(_documents(spark, data_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
