@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copurchase.session import shared_dir
@@ -12,7 +12,7 @@ def global_rank(df: DataFrame, col: str) -> DataFrame:
     """Add ``rank`` (1-based position in ascending ``col`` order) without a one-task sort.
 
     Rows are range-partitioned and sorted inside partitions; each partition's
-    row count goes to the driver (one number per partition), giving offsets,
+    row count gives the offset of the next (a table of one row per partition),
     and a row's rank is its partition offset plus its position inside.
     """
     shared_dir(df.sparkSession)
@@ -20,14 +20,10 @@ def global_rank(df: DataFrame, col: str) -> DataFrame:
     ordered = (df.repartitionByRange(n_parts, col).sortWithinPartitions(col)
                .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.checkpoint(eager=True)
-    sizes = {r["p"]: r["n"] for r in ordered.groupBy(F.shiftright("_mid", 33).alias("p"))
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, acc = {}, 0
-    for p in sorted(sizes):
-        offsets[p] = acc
-        acc += sizes[p]
-    offset_col = F.lit(0).cast("bigint")
-    for p, off in offsets.items():
-        offset_col = F.when(F.shiftright("_mid", 33) == p, F.lit(off)).otherwise(offset_col)
+    ordered = ordered.withColumn("_part", F.shiftright("_mid", 33))
+    # One row for each partition, so one task can add them up and every task can hold them.
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("_part")) - F.col("n")
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    return ordered.withColumn("rank", offset_col + local + 1).drop("_mid")
+    return (ordered.join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part")
+            .withColumn("rank", F.col("_before") + local + 1).drop("_mid", "_part", "_before"))

@@ -100,7 +100,9 @@ def synth_transactions(catalog: DataFrame, n_rows: int, n_transactions: int, see
     factor_sale = F.lit(0.9) + F.lit(0.2) * seeded_uniform(seed, F.col("row"), "sale")
     factor_market = F.lit(0.9) + F.lit(0.2) * seeded_uniform(seed, F.col("row"), "market")
     shift = seeded_uniform(seed, F.col("row"), "rating") - F.lit(0.5)
-    rating = F.round(F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.col("rating") + shift)), 1)
+    # greatest and least skip nulls, so an unrated product has to be kept unrated.
+    rating = F.when(F.col("rating").isNotNull(),
+                    F.round(F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.col("rating") + shift)), 1))
     return drawn.select(
         F.col("transaction_id").cast("bigint").alias("transaction_id"), product.alias("product"),
         "category", "sub_category", "brand",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.operators import baskets, cooccurrence, graphs, mining, profiling, recommend, rules
+from copurchase.session import new_run_dir
 from copurchase.sources.tables import read_table
 
 MIN_SUPPORT = 0.01
@@ -49,12 +50,15 @@ def shop_rules_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_rules(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Rules among shop products; written as parquet to ``out_path`` when given."""
-    found = shop_rules_table(spark, data_dir)
-    if out_path:
-        found.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return found
+    """Rules among shop products, written for recommendation jobs to ``out_path`` (or a new folder)."""
+    return _stored(shop_rules_table(spark, data_dir), out_path, "shop-rules")
+
+
+def _stored(table: DataFrame, out_path: str | None, name: str) -> DataFrame:
+    spark = table.sparkSession
+    path = out_path or new_run_dir(spark, name)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def brand_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +67,10 @@ def brand_rules(spark: SparkSession, data_dir: str) -> DataFrame:
                       MIN_LIFT)
 
 
-def cart_matches(spark: SparkSession, data_dir: str, n_rules: int | None = None) -> DataFrame:
-    found = shop_rules_table(spark, data_dir)
+def cart_matches(spark: SparkSession, data_dir: str, n_rules: int | None = None,
+                 rules_path: str | None = None) -> DataFrame:
+    """Matches of all carts with the rules stored at ``rules_path``, or with newly mined ones."""
+    found = spark.read.parquet(rules_path) if rules_path else shop_rules_table(spark, data_dir)
     return recommend.match_rules(carts(spark, data_dir), found, "lift", n_rules,
                                  rules_count=found.count())
 
@@ -77,8 +83,31 @@ def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return cart_matches(spark, data_dir).drop("cart")
 
 
-def recommend_for_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend.recommend(cart_matches(spark, data_dir, 5), 5)
+def recommend_for_carts(spark: SparkSession, data_dir: str, rules_path: str | None = None,
+                        out_path: str | None = None) -> DataFrame:
+    """Recommendations per cart, written to ``out_path`` (or a new folder)."""
+    found = recommend.recommend(cart_matches(spark, data_dir, 5, rules_path), 5)
+    return _stored(found, out_path, "recommendations")
+
+
+def recommend_by_measure(spark: SparkSession, data_dir: str,
+                         measures: tuple[str, ...] = ("confidence", "support")) -> DataFrame:
+    """Recommendations per cart from its five best rules by each measure (``ranked_by``)."""
+    found = shop_rules_table(spark, data_dir)
+    count, result = found.count(), None
+    for measure in measures:
+        matches = recommend.match_rules(carts(spark, data_dir), found, measure, 5, rules_count=count)
+        ranked = matches.select(
+            "basket_id", F.lit(measure).alias("ranked_by"), F.col("match_rank").alias("rule_rank"),
+            F.explode(F.array_except("consequents", "cart")).alias("item"),
+            "antecedents", "support", "confidence", "lift")
+        result = ranked if result is None else result.union(ranked)
+    return result
+
+
+def large_scale_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent product sets of shop orders, mined with FP-Growth."""
+    return mining.frequent_itemsets(shop_incidence(spark, data_dir), MIN_SUPPORT, "fpgrowth")
 
 
 def recommend_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +150,13 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence.similar_products(cooccurrence.cooccurrence(shop_incidence(spark, data_dir)), 10)
 
 
+def similar_to_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product name of the catalogue, the ten products most often in the same order."""
+    listed = read_table(spark, data_dir, "product_catalog").select(F.col("product_name").alias("item")).distinct()
+    found = cooccurrence.cooccurrence(shop_incidence(spark, data_dir))
+    return cooccurrence.similar_products(found, 10, listed)
+
+
 # ---------------------------------------------------------------------------
 # Profiles of the raw shop lines
 

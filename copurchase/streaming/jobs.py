@@ -27,9 +27,12 @@ SHOP_SCHEMA = ("transaction_id bigint, product string, category string, sub_cate
 CART_SCHEMA = "basket_id string, items array<string>"
 
 
-def _source(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def _source(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """A folder of arriving parquet files; a micro-batch takes all new ones unless a number is given."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -37,7 +40,7 @@ def _source(spark: SparkSession, source_dir: str, schema: str, files_per_batch:
 
 
 def run_invoice_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Clean arriving invoice lines and append them to a parquet line-item table.
 
     The file sink commits each batch together with the stream's progress, so a
@@ -57,7 +60,7 @@ BASKET_LOG_SCHEMA = "transaction_id string, items array<string>"
 
 
 def run_basket_assembly(spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Keep invoice baskets current while lines arrive, however late.
 
     Each micro-batch writes the item sets it saw per invoice; the current
@@ -93,7 +96,7 @@ COUNT_LOG_SCHEMA = "item string, n_lines bigint"
 
 
 def run_top_products(spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Keep line counts per product current with a stateful streaming count.
 
     Counts live in the stream's state store (durable in the checkpoint); each
@@ -130,7 +133,7 @@ PAIR_LOG_SCHEMA = "item string, other string, co_count bigint"
 
 
 def run_pair_counts(spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """Keep product pair co-occurrence counts current as shop lines arrive.
 
     Lines of one order may arrive in different batches. Each batch finds the
@@ -183,7 +186,7 @@ RECOMMENDATION_SCHEMA = "basket_id string, rule_rank int, item string, lift doub
 
 def run_cart_recommendations(spark: SparkSession, source_dir: str, rules: DataFrame,
                              table_path: str, checkpoint_dir: str, n_rules: int = 5,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Recommend for carts as they arrive, against a fixed, already mined rule table.
 
     Each cart arrives whole, so ranking its matches inside its micro-batch is

@@ -186,3 +186,42 @@ def test_export_of_empty_table_keeps_header(spark, scratch):
     assert spark.read.option("header", True).csv(path).columns == [
         "antecedents", "consequents", "support", "confidence", "lift"]
     assert F is not None
+
+
+def _workbook(path, rows):
+    """A minimal workbook with inline text cells."""
+    import zipfile
+
+    cells = "".join("<row>" + "".join(f'<c t="inlineStr"><is><t>{v}</t></is></c>' for v in row) + "</row>" for row in rows)
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(path, "w") as book:
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                                         '<sheet name="a" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        book.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                                                    f'<Relationship Id="rId1" Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
+        book.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{cells}</sheetData></worksheet>')
+
+
+def test_each_workbook_is_read_by_its_own_header(spark, scratch):
+    _workbook(f"{scratch}/a.xlsx", [["transaction_id", "product_name"], ["1", "mug"]])
+    _workbook(f"{scratch}/b.XLSX", [["product_name", "transaction_id"], ["jug", "2"]])
+    _workbook(f"{scratch}/c.xlsx", [["x", "x", "x"], ["3", "A1", "cup"]])
+    rows = readers.read_xlsx_folder(spark, scratch).select("transaction_id", "product_name", "stock_code").collect()
+    assert {tuple(r) for r in rows} == {("1", "mug", None), ("2", "jug", None), ("3", "cup", "A1")}
+
+
+def test_json_document_without_ids_is_refused(spark, scratch):
+    write(f"{scratch}/r/a.json", json.dumps([{"transaction_id": "1", "product_name": "mug"}]))
+    write(f"{scratch}/r/b.json", json.dumps([{"product_name": "jug"}]))
+    with pytest.raises(ValueError, match="b.json"):
+        readers.read_json_records(spark, f"{scratch}/r")
+    write(f"{scratch}/c/a.json", json.dumps({"product_name": {"0": "jug"}}))
+    with pytest.raises(ValueError, match="transaction_id"):
+        readers.read_json_columns(spark, f"{scratch}/c")
+
+
+def test_quoted_line_breaks_can_be_read(spark, scratch):
+    path = write(f"{scratch}/lines.csv", 'transaction_id,product_name\n1,"red\nmug"\n1,jug\n')
+    lines = loader.load_transactions(spark, path, multiline=True)
+    assert {(r.transaction_id, r.product_name) for r in lines.collect()} == {("1", "red\nmug"), ("1", "jug")}

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from copurchase.operators import synth
 
@@ -95,3 +96,22 @@ def test_global_rank_is_dense_and_ordered(spark):
     df = spark.createDataFrame([(i * 7 % 101,) for i in range(101)], "v bigint")
     ranked = synth.global_rank(df, "v").collect()
     assert sorted((r["rank"], r["v"]) for r in ranked) == [(i + 1, i) for i in range(101)]
+
+
+def test_unrated_products_stay_unrated(spark, catalog):
+    half = catalog.withColumn("rating", F.when(F.col("product_name").endswith("1"), F.col("rating")))
+    rated = {r.product_name: r.rating is not None for r in half.collect()}
+    rows = synth.synth_transactions(half, 500, 20, seed=3).collect()
+    assert all((r["rating"] is not None) == rated[r["product"].partition(" - Variant ")[0]] for r in rows)
+
+
+def test_ranks_over_thousands_of_partitions(spark):
+    from copurchase.operators.ordering import global_rank
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3000")
+    try:
+        rows = global_rank(spark.range(0, 5000, 5), "id").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert all(r["rank"] == r["id"] // 5 + 1 for r in rows) and len(rows) == 1000
