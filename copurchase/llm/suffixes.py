@@ -2,41 +2,145 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copurchase.session import shared_dir
+from copurchase.llm.blocks import text_blocks, text_bytes
+from copurchase.session import new_run_dir
 
 THRESHOLD = 400
-#: Bytes that the first ranks compare.
-FIRST_LENGTH = 50
+#: Text bytes that a task ranks at a time (a longer text stands alone).
+BLOCK_BYTES = 1 << 20
+
+_random = np.random.default_rng(40_009)
+_BYTE = _random.integers(1, 1 << 63, 256, np.uint64)
+_LEFT, _RIGHT = (np.uint64(int(x) | 1) for x in _random.integers(1, 1 << 63, 2, np.uint64))
+_HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
+
 
+def pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One rank for each pair of ranks."""
+    ranks = left * _LEFT
+    ranks ^= ranks >> np.uint64(31)
+    ranks += right
+    ranks *= _RIGHT
+    ranks ^= ranks >> np.uint64(32)
+    return ranks
 
-def repeated_positions(texts: DataFrame, threshold: int) -> DataFrame:
-    """Where strings of ``threshold`` bytes begin that also begin elsewhere: ``row_id``, ``pos`` (from 0).
 
-    All positions get a rank for their first bytes. Then each rank is paired
-    with the one that begins where its own string ends, which ranks strings
-    twice as long; the last offset is shortened so that both together span the
-    threshold. A position whose rank is unique cannot begin a repeat and leaves,
-    so later rounds hold only what may still repeat. Ranks are 64-bit hashes, since
-    repeats need equal ranks but no order.
+def double(ranks: np.ndarray, length: int, wanted: int) -> np.ndarray:
+    """Ranks of the ``wanted`` bytes from each position, from ranks of ``length`` bytes.
+
+    A rank is paired with the one that begins where its own string ends; the
+    last offset is shortened so that both together span the wanted length.
     """
-    length = min(FIRST_LENGTH, threshold)
-    ends = F.octet_length("bytes") - length
-    starts = F.explode(F.when(ends >= 0, F.sequence(F.lit(0), ends)))
-    ranked = (texts.select("row_id", "bytes", starts.alias("pos"))
-              .select("row_id", "pos", F.xxhash64(F.substring("bytes", F.col("pos") + 1, F.lit(length))).alias("rank")))
-    while True:
-        shared = ranked.groupBy("rank").count().where("count > 1").select("rank")
-        ranked = ranked.join(shared, "rank", "left_semi").checkpoint()
-        if length == threshold:
-            return ranked.select("row_id", "pos")
-        offset = min(length, threshold - length)
-        after = Window.partitionBy("row_id").orderBy("pos").rangeBetween(offset, offset)
-        ranked = (ranked.withColumn("next", F.first("rank").over(after)).where("next IS NOT NULL")
-                  .select("row_id", "pos", F.xxhash64("rank", "next").alias("rank")))
+    while length < wanted:
+        offset = min(length, wanted - length)
+        ranks = pair(ranks[:max(len(ranks) - offset, 0)], ranks[offset:])
         length += offset
+    return ranks
+
+
+def smallest_from(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of the ``width`` values that begin at each position."""
+    rows = np.full((-(-len(values) // width), width), np.iinfo(np.uint64).max, np.uint64)
+    rows.ravel()[:len(values)] = values
+    ahead = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    behind = np.minimum.accumulate(rows, axis=1).ravel()
+    count = len(values) - width + 1
+    return np.minimum(ahead[:count], behind[width - 1:width - 1 + count])
+
+
+def _stretches(texts: pa.Array, threshold: int) -> tuple[np.ndarray, ...]:
+    """Stretches of string starts that share their leading half: text, first start, number, half's rank, rank of all bytes."""
+    data, bounds = text_bytes(texts)
+    half = (threshold + 1) // 2
+    halves = double(_BYTE[data], 1, half)
+    whole = double(halves, half, threshold)
+    ends = np.repeat(bounds[1:], np.diff(bounds))[:len(whole)]
+    starts = np.flatnonzero(np.arange(len(whole)) + threshold <= ends)
+    if not len(starts):
+        none = np.zeros(0, np.int64)
+        return none, none, none, none, none
+    # The upper bits choose the half; the lower ones tell where it begins and prefer the first of equals.
+    leading = smallest_from(halves & _HIGH | np.arange(len(halves), dtype=np.uint64), threshold - half + 1)[starts] & _LOW
+    text = np.searchsorted(bounds, starts, side="right") - 1
+    cuts = np.flatnonzero((np.diff(leading, prepend=~leading[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
+    number = np.diff(cuts, append=len(starts))
+    first = starts[cuts]
+    content = pair(pair(whole[first], whole[first + number - 1]), number.astype(np.uint64))
+    return (text[cuts], first - bounds[text[cuts]], number, halves[leading[cuts].astype(np.int64)].view(np.int64), content.view(np.int64))
+
+
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Texts with a key that only equal rows share."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.select(F.xxhash64(F.col(id_col)).alias("id_key"), F.xxhash64(text).alias("text_key"),
+                       F.col(id_col).alias("doc_id"), text.alias("text"))
+
+
+def repeated_starts(texts: DataFrame, threshold: int) -> DataFrame:
+    """Where strings of ``threshold`` bytes begin that also begin elsewhere: keys, ``start`` (from 0) and ``number`` of starts in a row.
+
+    Tasks double the ranks of all positions of their texts to half the
+    threshold. Each string is led by the smallest rank inside it, and
+    neighbouring strings mostly share that half, so Spark sorts one row for
+    each such stretch. Halves that occur once end there: no string led by them
+    can repeat. Stretches equal in all their bytes repeat whole. Where a half
+    is shared but the bytes around it differ, ranks are doubled to the
+    threshold, and one stretch of each content is compared start by start.
+    Ranks are 64-bit hashes, since repeats need equal ranks but no order.
+    """
+    spark = texts.sparkSession
+    folder = new_run_dir(spark, "repeats")
+    keys = ["id_key", "text_key"]
+
+    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, limit=BLOCK_BYTES):
+            text, first, number, half, content = _stretches(block.column("text"), threshold)
+            yield pa.RecordBatch.from_arrays(
+                [*(block.column(k).take(pa.array(text)) for k in keys), pa.array(first, pa.int32()), pa.array(number, pa.int32()),
+                 pa.array(half), pa.array(content)], [*keys, "start", "number", "half", "content"])
+
+    (texts.select(*keys, "text")
+     .mapInArrow(halves, "id_key long, text_key long, start int, number int, half long, content long")
+     .write.parquet(f"{folder}/stretches"))
+    stretches = spark.read.parquet(f"{folder}/stretches")
+    contents = stretches.groupBy("content").agg(F.count("*").alias("copies"), F.min("half").alias("half"),
+                                                F.min(F.struct(*keys, "start", "number")).alias("one"))
+    disputed = contents.groupBy("half").count().where("count > 1").select("half")
+    compared = (contents.join(disputed, "half", "left_semi")
+                .groupBy("one.id_key", "one.text_key")
+                .agg(F.collect_list(F.struct("one.start", "one.number", "content", (F.col("copies") == 1).alias("open"))).alias("parts")))
+
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, limit=BLOCK_BYTES):
+            data, bounds = text_bytes(block.column("text"))
+            ranks = double(_BYTE[data], 1, threshold)
+            parts = block.column("parts")
+            number = parts.flatten().field("number").to_numpy()
+            row = np.repeat(np.repeat(np.arange(block.num_rows), parts.value_lengths().to_numpy()), number)
+            part = np.repeat(np.arange(len(number)), number)
+            start = parts.flatten().field("start").to_numpy()[part] + np.arange(len(part)) - (np.cumsum(number) - number)[part]
+            taken = pa.array(part)
+            yield pa.RecordBatch.from_arrays(
+                [*(block.column(k).take(pa.array(row)) for k in keys), pa.array(start, pa.int32()),
+                 pa.array(ranks[bounds[row] + start].view(np.int64)), parts.flatten().field("content").take(taken),
+                 parts.flatten().field("open").take(taken)], [*keys, "start", "rank", "content", "open"])
+
+    (texts.select(*keys, "text").join(compared, keys).mapInArrow(
+        full, "id_key long, text_key long, start int, rank long, content long, open boolean").write.parquet(f"{folder}/starts"))
+    starts = spark.read.parquet(f"{folder}/starts")
+    # Within one content no string begins twice, so a repeat shows as two contents.
+    again = starts.groupBy("rank").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("rank")
+    single = starts.where("open").join(again, "rank", "left_semi").select(*keys, "start", F.lit(1).alias("number"))
+    copied = contents.where("copies > 1").select("content")
+    return stretches.join(copied, "content", "left_semi").select(*keys, "start", "number").union(single)
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -48,23 +152,37 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     runs as ``start`` and ``length``) and ``kept`` (the other bytes, which may
     part a character). A null text counts as empty. Rows with null or repeated
     ids are documents of their own; an empty table gives no rows; other columns
-    are ignored.
+    are ignored. The threshold is two bytes or more; a document must fit in
+    memory about 60 times over.
     """
-    shared_dir(docs.sparkSession)
-    texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"),
-                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("bytes")).checkpoint()
-    in_order = Window.partitionBy("row_id").orderBy("pos")
-    gap = F.coalesce(F.col("pos") - F.lag("pos").over(in_order) > threshold, F.lit(True))
-    spans = (repeated_positions(texts, threshold).withColumn("run", F.sum(gap.cast("int")).over(in_order))
-             .groupBy("row_id", "run").agg(F.min("pos").alias("start"), (F.max("pos") - F.min("pos") + threshold).alias("length"))
-             .groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans")))
-    found = texts.join(spans, "row_id", "left").withColumn(
-        "spans", F.coalesce("spans", F.array().cast("array<struct<start:int,length:int>>")))
-    size = F.octet_length("bytes")
-    # What stands before each span and after the last one.
-    kept = F.expr("""aggregate(spans, named_struct('kept', cast('' AS binary), 'at', 0),
-        (done, span) -> named_struct('kept', concat(done.kept, substring(bytes, done.at + 1, span.start - done.at)),
-                                     'at', span.start + span.length),
-        done -> concat(done.kept, substring(bytes, done.at + 1)))""")
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["length"])
-    return found.select("doc_id", size.cast("bigint").alias("n_bytes"), removed.cast("bigint").alias("n_removed"), "spans", kept.alias("kept"))
+    texts = _keyed(docs, id_col, text_col)
+    keys = ["id_key", "text_key"]
+    found = (repeated_starts(texts, threshold).groupBy(*keys)
+             .agg(F.collect_list(F.struct("start", "number")).alias("starts")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, limit=BLOCK_BYTES):
+            data, bounds = text_bytes(block.column("text"))
+            starts = block.column("starts")
+            row = np.repeat(np.arange(block.num_rows), pc.fill_null(starts.value_lengths(), 0).to_numpy())
+            begin = bounds[row] + starts.flatten().field("start").to_numpy()
+            end = begin + starts.flatten().field("number").to_numpy() + threshold - 1
+            size = len(data) + 1
+            gone = np.cumsum(np.bincount(begin, minlength=size) - np.bincount(end, minlength=size))[:-1] > 0
+            text = np.repeat(np.arange(block.num_rows), np.diff(bounds))
+            new = np.diff(text, prepend=-1) != 0
+            first = np.flatnonzero(gone & (new | ~np.concatenate([[False], gone[:-1]])))
+            last = np.flatnonzero(gone & np.concatenate([new[1:] | ~gone[1:], [True]])[:len(gone)])
+            spans = pa.StructArray.from_arrays([pa.array(first - bounds[text[first]], pa.int32()), pa.array(last + 1 - first, pa.int32())],
+                                               ["start", "length"])
+            each = np.searchsorted(first, bounds)
+            kept = np.concatenate([[0], np.cumsum(~gone)])[bounds]
+            left = pa.Array.from_buffers(pa.large_binary(), block.num_rows, [None, pa.py_buffer(kept.astype(np.int64)), pa.py_buffer(data[~gone])])
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id"), pa.array(np.diff(bounds)), pa.array(np.diff(bounds) - np.diff(kept)),
+                 pa.ListArray.from_arrays(pa.array(each, pa.int32()), spans), left.cast(pa.binary())],
+                ["doc_id", "n_bytes", "n_removed", "spans", "kept"])
+
+    return texts.join(found, keys, "left").select("doc_id", "text", "starts").mapInArrow(
+        cut, f"doc_id {docs.schema[id_col].dataType.simpleString()}, n_bytes long, n_removed long, "
+             "spans array<struct<start:int,length:int>>, kept binary")

@@ -45,22 +45,26 @@ def test_windows_stay_in_their_first_document_only(documents, odd_texts):
         assert row.row["print"] == "row"
 
 
-def test_strings_that_occur_twice_go(documents):
-    texts = [None, "", "abc", "ab" * 20, "x" + "hello wörld " * 2, "hello wörld hello", "zz hello wörld h", "unique text here"]
-    got = {r.doc_id: r for r in suffixes.remove_repeated_strings(documents(texts), threshold=11).collect()}
+@pytest.mark.parametrize("threshold", [2, 11, 30])
+def test_strings_that_occur_twice_go(documents, odd_texts, threshold):
+    texts = [None, "", "abc", "ab" * 20, "x" + "hello wörld " * 2, "hello wörld hello", "zz hello wörld h", "unique text here",
+             *_copies(5), *odd_texts]
+    ids = [None, 7, 7, *range(len(texts) - 3)]
+    found = suffixes.remove_repeated_strings(documents(texts, ids), threshold=threshold).collect()
     data = [(t or "").encode() for t in texts]
-    starts = Counter(d[k:k + 11] for d in data for k in range(len(d) - 10))
-    for i, d in enumerate(data):
+    starts = Counter(d[k:k + threshold] for d in data for k in range(len(d) - threshold + 1))
+    wanted = []
+    for i, d in zip(ids, data):
         gone = [False] * len(d)
-        for k in range(len(d) - 10):
-            if starts[d[k:k + 11]] > 1:
-                gone[k:k + 11] = [True] * 11
-        assert bytes(got[i].kept) == bytes(b for b, g in zip(d, gone) if not g)
-        assert got[i].n_removed == sum(gone) and [k for a, n in got[i].spans for k in range(a, a + n)] == [k for k, g in enumerate(gone) if g]
+        for k in range(len(d) - threshold + 1):
+            if starts[d[k:k + threshold]] > 1:
+                gone[k:k + threshold] = [True] * threshold
+        runs = [(m.start(), m.end() - m.start()) for m in re.finditer("1+", "".join("01"[g] for g in gone))]
+        wanted.append((str(i), len(d), sum(gone), runs, bytes(b for b, g in zip(d, gone) if not g)))
+    assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, [tuple(s) for s in r.spans], bytes(r.kept)) for r in found) == sorted(wanted)
 
 
-def test_doubling_reaches_a_length_that_is_no_double(documents, monkeypatch):
-    monkeypatch.setattr(suffixes, "FIRST_LENGTH", 3)
+def test_doubling_reaches_a_length_that_is_no_double(documents):
     rows = suffixes.remove_repeated_strings(documents(["1234567890abc", "x1234567890y", "1234567z"]), threshold=10).collect()
     assert {r.doc_id: bytes(r.kept) for r in rows} == {0: b"abc", 1: b"xy", 2: b"1234567z"}
 
