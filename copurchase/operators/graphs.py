@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copurchase.operators.rules import lift_order
+from copurchase.session import shared_dir
 
 
 def pair_graph_edges(itemsets: DataFrame, n: int = 50) -> DataFrame:
@@ -77,3 +78,29 @@ def recommendation_graph_nodes(matches: DataFrame, n_rules: int = 10) -> DataFra
     new = (top.select("basket_id", F.explode(F.array_except("consequents", "cart")).alias("item"))
            .distinct().select("basket_id", "item", F.lit(False).alias("selected")))
     return owned.unionByName(new)
+
+
+def product_groups(rules: DataFrame) -> DataFrame:
+    """Products that rules tie together, directly or over other products.
+
+    Each product starts in its own group and takes the first group name (by byte
+    order) among its neighbours, then the group of that group's product, until
+    nothing changes. Rounds are checkpointed to the shared folder. Returns
+    ``item``, ``group_id`` (the group's first product) and ``group_size``.
+    """
+    shared_dir(rules.sparkSession)
+    held = rules.select(F.array_sort(F.concat("antecedents", "consequents")).alias("items")).distinct()
+    links = held.select(F.col("items")[0].alias("item"), F.explode("items").alias("other"))
+    links = links.union(links.select("other", "item")).distinct().checkpoint()
+    groups = links.groupBy("item").agg(F.min("other").alias("group_id")).checkpoint()
+    while True:
+        near = (links.join(groups.withColumnRenamed("item", "other"), "other")
+                .groupBy("item").agg(F.min("group_id").alias("near")))
+        far = near.select(F.col("item").alias("near"), F.col("near").alias("far"))
+        moved = (near.join(far, "near", "left").join(groups, "item")
+                 .select("item", F.least("near", "far", "group_id").alias("group_id"), F.col("group_id").alias("before")).checkpoint())
+        groups = moved.select("item", "group_id")
+        if moved.where("group_id != before").isEmpty():
+            break
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "group_id").select("item", "group_id", "group_size")

@@ -402,3 +402,9 @@ def itemsets_by_size(itemsets: DataFrame) -> DataFrame:
     """Number of itemsets of each length, ascending."""
     return (itemsets.groupBy(F.col("itemset_length").cast("int").alias("itemset_length"))
             .agg(F.count(F.lit(1)).alias("n_itemsets")).orderBy("itemset_length"))
+
+
+def supports_by_length(itemsets: DataFrame) -> DataFrame:
+    """All support values of each itemset length, ascending, one entry per itemset."""
+    return (itemsets.groupBy(F.col("itemset_length").cast("int").alias("itemset_length"))
+            .agg(F.count(F.lit(1)).alias("n_itemsets"), F.array_sort(F.collect_list("support")).alias("supports")))

@@ -68,10 +68,8 @@ def recommend(matches: DataFrame, n_rules: int = 5) -> DataFrame:
 def recommend_distinct(matches: DataFrame, n_rules: int = 5) -> DataFrame:
     """Each recommended item once per cart, with the best-ranked rule recommending it."""
     recs = recommend(matches, n_rules)
-    best = F.min_by(F.struct("rule_rank", "lift", "confidence"), "rule_rank")
-    return (recs.groupBy("basket_id", "item").agg(best.alias("b"))
-            .select("basket_id", "item", F.col("b.rule_rank").alias("rule_rank"),
-                    F.col("b.lift").alias("lift"), F.col("b.confidence").alias("confidence")))
+    best = F.min_by(F.struct("rule_rank", "antecedents", "lift", "confidence"), "rule_rank")
+    return recs.groupBy("basket_id", "item").agg(best.alias("b")).select("basket_id", "item", "b.*")
 
 
 def focus_products(matches: DataFrame, n_rules: int = 5) -> DataFrame:
@@ -96,3 +94,36 @@ def focus_cooccurrence(focus: DataFrame, cooc: DataFrame) -> DataFrame:
                          F.when(F.col("item") == F.col("other"), F.lit(0).cast("bigint"))
                          .otherwise(F.coalesce("co_count", F.lit(0).cast("bigint")))
                          .alias("co_count"))
+
+
+def backtest(baskets: DataFrame, rules: DataFrame, n_rules: int = 5, rules_count: int | None = None) -> DataFrame:
+    """How often the best ``n_rules`` rules recommend a product taken out of a basket.
+
+    ``baskets`` has ``transaction_id`` and ``items`` (sorted sets). Every item of
+    every basket with two or more is taken out once. Rules are matched to whole
+    baskets first: one whose items are all there only matches once an item of its
+    consequent is out, any other matches whichever item outside its antecedents
+    is out. One row for each measure that can rank the rules.
+    """
+    whole = baskets.where(F.size("items") > 1).select("transaction_id", "items")
+    keyed = rules.select(F.element_at("antecedents", 1).alias("key"), "antecedents", "consequents", *RANK_COLUMNS)
+    n = keyed.count() if rules_count is None else rules_count
+    matched = (whole.select("*", F.explode("items").alias("key")).join(maybe_broadcast(keyed, n), "key")
+               .where(F.size(F.array_except("antecedents", "items")) == 0))
+    out = F.when(F.size(F.array_except("consequents", "items")) == 0, F.col("consequents")).otherwise(
+        F.array_except("items", "antecedents"))
+    cases = matched.select("transaction_id", F.explode(out).alias("out"), "antecedents", "consequents", *RANK_COLUMNS)
+    ranks = {m: F.row_number().over(Window.partitionBy("transaction_id", "out").orderBy(F.desc(m), "antecedents", "consequents"))
+             for m in RANK_COLUMNS}
+    found = F.array_contains("consequents", F.col("out"))
+    hits = (cases.select("transaction_id", "out", found.alias("found"), *[r.alias(f"{m}_rank") for m, r in ranks.items()])
+            .groupBy("transaction_id", "out")
+            .agg(*[F.max((F.col("found") & (F.col(f"{m}_rank") <= n_rules)).cast("int")).alias(m) for m in RANK_COLUMNS])
+            .agg(F.count("*").alias("n_answered"), *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in RANK_COLUMNS]))
+    total = whole.agg(F.coalesce(F.sum(F.size("items")), F.lit(0)).alias("n_cases"))
+    rows = F.inline(F.array(*[F.struct(F.lit(m).alias("ranked_by"), F.col(m).alias("n_hits")) for m in RANK_COLUMNS]))
+    # Both sides are one row.
+    return (total.withColumn("one", F.lit(1)).join(hits.withColumn("one", F.lit(1)), "one")
+            .select("n_cases", "n_answered", rows)
+            .select("ranked_by", "n_cases", "n_answered", "n_hits",
+                    F.when(F.col("n_cases") > 0, F.col("n_hits") / F.col("n_cases")).alias("hit_rate")))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copurchase.functions.sets import set_label
-from copurchase.operators.mining import maybe_broadcast
+from copurchase.operators.mining import maybe_broadcast, min_count
 
 RULE_SCHEMA = ("antecedents array<string>, consequents array<string>, support double, "
                "confidence double, lift double, freq_rule bigint, freq_antecedents bigint, "
@@ -136,3 +136,42 @@ def rule_table(rules: DataFrame) -> DataFrame:
                          set_label("antecedents").alias("antecedents_label"),
                          set_label("consequents").alias("consequents_label"))
             .orderBy(*lift_order()))
+
+
+def rule_points(rules: DataFrame) -> DataFrame:
+    """The three main measures of each rule with the sizes of its two sets."""
+    return rules.select("antecedents", "consequents", F.size("antecedents").alias("antecedent_size"),
+                        F.size("consequents").alias("consequent_size"), "support", "confidence", "lift")
+
+
+def threshold_sweep(itemsets: DataFrame, supports: list[float], confidences: list[float],
+                    lifts: list[float]) -> DataFrame:
+    """What each combination of thresholds leaves of the itemsets and their rules.
+
+    ``itemsets`` are mined at the lowest of the supports. Every rule is counted
+    in each combination whose thresholds it reaches; combinations without rules
+    have null means.
+    """
+    spark = itemsets.sparkSession
+    n = itemsets.agg(F.max("n_baskets")).first()[0] or 0
+    least = {s: min_count(s, n) for s in supports}
+    grid = spark.createDataFrame([(s, c, x) for s in supports for c in confidences for x in lifts],
+                                 "min_support double, min_confidence double, min_lift double")
+
+    def reached(name: str, values: dict[float, float], measure: str):
+        cells = [F.when(F.col(measure) >= F.lit(least), F.lit(float(value))) for value, least in values.items()]
+        return F.explode(F.array_compact(F.array(*cells))).alias(name)
+
+    sets = itemsets.select(reached("min_support", least, "freq")).groupBy("min_support").agg(F.count("*").alias("n_itemsets"))
+    kept = (association_rules(itemsets, min(confidences))
+            .select("*", reached("min_support", least, "freq_rule"))
+            .select("*", reached("min_confidence", {c: c for c in confidences}, "confidence"))
+            .select("*", reached("min_lift", {x: x for x in lifts}, "lift")))
+    keys = grid.columns
+    rules = kept.groupBy(*keys).agg(F.count("*").alias("n_rules"), F.avg("confidence").alias("mean_confidence"),
+                                    F.avg("lift").alias("mean_lift"))
+    products = (kept.select(*keys, F.explode(F.concat("antecedents", "consequents")).alias("item"))
+                .groupBy(*keys).agg(F.count_distinct("item").alias("n_products")))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_itemsets", "n_rules", "n_products")]
+    return (grid.join(sets, "min_support", "left").join(rules, keys, "left").join(products, keys, "left")
+            .select(*keys, *counts, "mean_confidence", "mean_lift"))

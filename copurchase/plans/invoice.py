@@ -9,16 +9,20 @@ invoice analysis (support 0.01, confidence 0.3, lift 1.0).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from copurchase.functions.labels import invoice_item_label
-from copurchase.operators import baskets, graphs, mining, profiling, rules
+from copurchase.operators import baskets, graphs, mining, profiling, recommend, rules
 from copurchase.sources.cleaning import clean_lines
-from copurchase.sources.tables import read_table
+from copurchase.sources.tables import read_table, store_table
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.3
 MIN_LIFT = 1.0
 MINER = "apriori"
+#: Thresholds that the sweep combines.
+SWEEP = {"supports": [0.01, 0.02, 0.05], "confidences": [0.1, 0.3, 0.5], "lifts": [1.0, 2.0, 5.0]}
+BACKTEST_FROM = "2024-10-01"
 
 PREVIEW_ORDER = ["date_time", "transaction_id", "stock_code", "product_name", "quantity",
                  "sale_price", "customer_id", "country"]
@@ -220,3 +224,45 @@ def levelwise_frequent_itemsets(spark: SparkSession, data_dir: str, state_dir: s
     from copurchase.session import new_run_dir
     state = state_dir or new_run_dir(spark, "levelwise")
     return mining.levelwise_frequent_itemsets(invoice_incidence(spark, data_dir), min_support, state)
+
+
+def supports_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The support values behind a box plot of itemsets by length."""
+    return mining.supports_by_length(mine_itemsets(spark, data_dir))
+
+
+def rule_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept rule as a point of support, confidence and lift."""
+    return rules.rule_points(mine_rules(spark, data_dir))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many itemsets and rules each combination of thresholds leaves."""
+    return rules.threshold_sweep(mine_itemsets(spark, data_dir, min(SWEEP["supports"])), **SWEEP)
+
+
+def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that hang together in the network of kept rules."""
+    return graphs.product_groups(mine_rules(spark, data_dir))
+
+
+def recommend_for_customers(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Products that each known customer has not bought yet, from the five best rules for all they bought.
+
+    The table is written to ``out_path`` (or a new folder).
+    """
+    bought = (invoice_lines(spark, data_dir).where("customer_id IS NOT NULL")
+              .groupBy(F.col("customer_id").alias("basket_id")).agg(F.collect_set(invoice_item_label()).alias("items")))
+    found = recommend.recommend_distinct(recommend.match_rules(bought, mine_rules(spark, data_dir), "lift", 5), 5)
+    columns = ["item", "rule_rank", "antecedents", "lift", "confidence"]
+    return store_table(found.select(F.col("basket_id").alias("customer_id"), *columns), out_path, "customer-recommendations")
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = BACKTEST_FROM) -> DataFrame:
+    """How well rules from invoices before ``cutoff`` recommend products of later ones."""
+    dated = (invoice_lines(spark, data_dir).groupBy(F.col("transaction_id").cast("string").alias("transaction_id"))
+             .agg(F.array_sort(F.collect_set(invoice_item_label())).alias("items"), F.min("date_time").alias("first")))
+    later = F.col("first") >= F.lit(cutoff).cast("timestamp_ntz")
+    earlier = dated.where(~later).select("transaction_id", F.explode("items").alias("item"))
+    found = rules.association_rules(mining.frequent_itemsets(earlier, MIN_SUPPORT, MINER), MIN_CONFIDENCE)
+    return recommend.backtest(dated.where(later), rules.filter_rules(found, MIN_LIFT), 5)

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.operators import baskets, cooccurrence, graphs, mining, profiling, recommend, rules
-from copurchase.session import new_run_dir
-from copurchase.sources.tables import read_table
+from copurchase.sources.tables import read_table, store_table
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.1
@@ -51,14 +50,7 @@ def shop_rules_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_rules(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Rules among shop products, written for recommendation jobs to ``out_path`` (or a new folder)."""
-    return _stored(shop_rules_table(spark, data_dir), out_path, "shop-rules")
-
-
-def _stored(table: DataFrame, out_path: str | None, name: str) -> DataFrame:
-    spark = table.sparkSession
-    path = out_path or new_run_dir(spark, name)
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store_table(shop_rules_table(spark, data_dir), out_path, "shop-rules")
 
 
 def brand_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +79,7 @@ def recommend_for_carts(spark: SparkSession, data_dir: str, rules_path: str | No
                         out_path: str | None = None) -> DataFrame:
     """Recommendations per cart, written to ``out_path`` (or a new folder)."""
     found = recommend.recommend(cart_matches(spark, data_dir, 5, rules_path), 5)
-    return _stored(found, out_path, "recommendations")
+    return store_table(found, out_path, "recommendations")
 
 
 def recommend_by_measure(spark: SparkSession, data_dir: str,
@@ -111,7 +103,7 @@ def large_scale_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend.recommend_distinct(cart_matches(spark, data_dir, 5), 5)
+    return recommend.recommend_distinct(cart_matches(spark, data_dir, 5), 5).drop("antecedents")
 
 
 def focus_products(spark: SparkSession, data_dir: str) -> DataFrame:
