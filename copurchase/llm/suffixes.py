@@ -56,25 +56,28 @@ def smallest_from(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:count], behind[width - 1:width - 1 + count])
 
 
-def _stretches(texts: pa.Array, threshold: int) -> tuple[np.ndarray, ...]:
-    """Stretches of string starts that share their leading half: text, first start, number, half's rank, rank of all bytes."""
-    data, bounds = text_bytes(texts)
-    half = (threshold + 1) // 2
-    halves = double(_BYTE[data], 1, half)
-    whole = double(halves, half, threshold)
-    ends = np.repeat(bounds[1:], np.diff(bounds))[:len(whole)]
-    starts = np.flatnonzero(np.arange(len(whole)) + threshold <= ends)
-    if not len(starts):
-        none = np.zeros(0, np.int64)
-        return none, none, none, none, none
-    # The upper bits choose the half; the lower ones tell where it begins and prefer the first of equals.
-    leading = smallest_from(halves & _HIGH | np.arange(len(halves), dtype=np.uint64), threshold - half + 1)[starts] & _LOW
-    text = np.searchsorted(bounds, starts, side="right") - 1
-    cuts = np.flatnonzero((np.diff(leading, prepend=~leading[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
-    number = np.diff(cuts, append=len(starts))
-    first = starts[cuts]
-    content = pair(pair(whole[first], whole[first + number - 1]), number.astype(np.uint64))
-    return (text[cuts], first - bounds[text[cuts]], number, halves[leading[cuts].astype(np.int64)].view(np.int64), content.view(np.int64))
+class Strings:
+    """All strings of ``threshold`` bytes in some texts: where each begins, and the half that leads it."""
+
+    def __init__(self, texts: pa.Array, threshold: int):
+        data, self.bounds = text_bytes(texts)
+        self.threshold, self.half = threshold, (threshold + 1) // 2
+        self.halves = double(_BYTE[data], 1, self.half)
+        self.ranks = double(self.halves, self.half, threshold)
+        ends = np.repeat(self.bounds[1:], np.diff(self.bounds))[:len(self.ranks)]
+        self.starts = np.flatnonzero(np.arange(len(self.ranks)) + threshold <= ends)
+        self.leading = np.zeros(0, np.int64)
+        if len(self.starts):
+            # The upper bits choose the half; the lower ones tell where it begins and prefer the first of equals.
+            marked = self.halves & _HIGH | np.arange(len(self.halves), dtype=np.uint64)
+            self.leading = (smallest_from(marked, threshold - self.half + 1) & _LOW).astype(np.int64)
+
+    def stretches(self, starts: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut starts where ``shared`` changes: index of each first one, number, and a rank of all bytes covered."""
+        cuts = np.flatnonzero((np.diff(shared, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
+        number = np.diff(cuts, append=len(starts))
+        content = pair(pair(self.ranks[starts[cuts]], self.ranks[starts[cuts] + number - 1]), number.astype(np.uint64))
+        return cuts, number, content.view(np.int64)
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -84,63 +87,87 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.col(id_col).alias("doc_id"), text.alias("text"))
 
 
+def _contents(stretches: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Contents that occur more than once, and one stretch of each content that shares its rank with another."""
+    found = stretches.groupBy("content").agg(F.count("*").alias("copies"), F.min("rank").alias("rank"),
+                                             F.min(F.struct(*columns)).alias("one"))
+    shared = found.groupBy("rank").count().where("count > 1").select("rank")
+    return found.where("copies > 1").select("content"), found.join(shared, "rank", "left_semi")
+
+
 def repeated_starts(texts: DataFrame, threshold: int) -> DataFrame:
     """Where strings of ``threshold`` bytes begin that also begin elsewhere: keys, ``start`` (from 0) and ``number`` of starts in a row.
 
-    Tasks double the ranks of all positions of their texts to half the
-    threshold. Each string is led by the smallest rank inside it, and
-    neighbouring strings mostly share that half, so Spark sorts one row for
-    each such stretch. Halves that occur once end there: no string led by them
-    can repeat. Stretches equal in all their bytes repeat whole. Where a half
-    is shared but the bytes around it differ, ranks are doubled to the
-    threshold, and one stretch of each content is compared start by start.
-    Ranks are 64-bit hashes, since repeats need equal ranks but no order.
+    Ranks double in three rounds, and Spark sorts what each leaves. Tasks first
+    double the ranks of all positions of their texts to half the threshold. Each
+    string is led by the smallest rank inside it, and neighbouring strings mostly
+    share that half, so one row stands for such a stretch. A half that occurs
+    once ends there: no string led by it can repeat. Stretches equal in all their
+    bytes repeat whole. Where the bytes around a shared half differ, one stretch
+    of each content goes on in short parts, ranked by nearly the whole threshold,
+    under the same rules; what is still open is compared start by start. Ranks
+    are 64-bit hashes, since repeats need equal ranks but no order.
     """
     spark = texts.sparkSession
     folder = new_run_dir(spark, "repeats")
     keys = ["id_key", "text_key"]
+    step = max(1, threshold // 25)
 
     def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, limit=BLOCK_BYTES):
-            text, first, number, half, content = _stretches(block.column("text"), threshold)
+            strings = Strings(block.column("text"), threshold)
+            leading = strings.leading[strings.starts]
+            cuts, number, content = strings.stretches(strings.starts, leading)
+            first = strings.starts[cuts]
+            text = np.searchsorted(strings.bounds, first, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [*(block.column(k).take(pa.array(text)) for k in keys), pa.array(first, pa.int32()), pa.array(number, pa.int32()),
-                 pa.array(half), pa.array(content)], [*keys, "start", "number", "half", "content"])
+                [*(block.column(k).take(pa.array(text)) for k in keys), pa.array(first - strings.bounds[text], pa.int32()),
+                 pa.array(number, pa.int32()), pa.array(strings.halves[leading[cuts]].view(np.int64)), pa.array(content)],
+                [*keys, "start", "number", "rank", "content"])
 
-    (texts.select(*keys, "text")
-     .mapInArrow(halves, "id_key long, text_key long, start int, number int, half long, content long")
+    (texts.select(*keys, "text").mapInArrow(halves, "id_key long, text_key long, start int, number int, rank long, content long")
      .write.parquet(f"{folder}/stretches"))
     stretches = spark.read.parquet(f"{folder}/stretches")
-    contents = stretches.groupBy("content").agg(F.count("*").alias("copies"), F.min("half").alias("half"),
-                                                F.min(F.struct(*keys, "start", "number")).alias("one"))
-    disputed = contents.groupBy("half").count().where("count > 1").select("half")
-    compared = (contents.join(disputed, "half", "left_semi")
-                .groupBy("one.id_key", "one.text_key")
-                .agg(F.collect_list(F.struct("one.start", "one.number", "content", (F.col("copies") == 1).alias("open"))).alias("parts")))
-
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    copied, differing = _contents(stretches, *keys, "start", "number")
+    differing = differing.groupBy("one.id_key", "one.text_key").agg(
+        F.collect_list(F.struct("one.start", "one.number", (F.col("copies") == 1).alias("open"))).alias("parts"))
+
+    def nearly_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, limit=BLOCK_BYTES):
-            data, bounds = text_bytes(block.column("text"))
-            ranks = double(_BYTE[data], 1, threshold)
+            strings = Strings(block.column("text"), threshold)
+            # Every string of a part holds these bytes.
+            cores = double(strings.halves, strings.half, threshold - step + 1)
             parts = block.column("parts")
-            number = parts.flatten().field("number").to_numpy()
-            row = np.repeat(np.repeat(np.arange(block.num_rows), parts.value_lengths().to_numpy()), number)
+            fields = parts.flatten()
+            number = fields.field("number").to_numpy()
+            text = np.repeat(np.arange(block.num_rows), parts.value_lengths().to_numpy())
             part = np.repeat(np.arange(len(number)), number)
-            start = parts.flatten().field("start").to_numpy()[part] + np.arange(len(part)) - (np.cumsum(number) - number)[part]
-            taken = pa.array(part)
+            starts = (strings.bounds[text] + fields.field("start").to_numpy() - np.cumsum(number) + number)[part] + np.arange(len(part))
+            back = (strings.leading[starts] - starts) // step
+            cuts, number, content = strings.stretches(starts, back + part * threshold)
+            text, first = text[part[cuts]], starts[cuts]
+            core = strings.leading[first] - back[cuts] * step
+            ranks = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(starts)), pa.int32()), pa.array(strings.ranks[starts].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [*(block.column(k).take(pa.array(row)) for k in keys), pa.array(start, pa.int32()),
-                 pa.array(ranks[bounds[row] + start].view(np.int64)), parts.flatten().field("content").take(taken),
-                 parts.flatten().field("open").take(taken)], [*keys, "start", "rank", "content", "open"])
-
-    (texts.select(*keys, "text").join(compared, keys).mapInArrow(
-        full, "id_key long, text_key long, start int, rank long, content long, open boolean").write.parquet(f"{folder}/starts"))
+                [*(block.column(k).take(pa.array(text)) for k in keys), pa.array(first - strings.bounds[text], pa.int32()),
+                 pa.array(number, pa.int32()), pa.array(cores[core].view(np.int64)), pa.array(content),
+                 fields.field("open").take(pa.array(part[cuts])), ranks],
+                [*keys, "start", "number", "rank", "content", "open", "ranks"])
+
+    (texts.select(*keys, "text").join(differing, keys)
+     .mapInArrow(nearly_whole, "id_key long, text_key long, start int, number int, rank long, content long, open boolean, ranks array<long>")
+     .write.parquet(f"{folder}/parts"))
+    parts = spark.read.parquet(f"{folder}/parts")
+    copied_parts, open_parts = _contents(parts, *keys, "start", "open", "ranks")
+    (open_parts.select("one.*", "copies").select(*keys, "start", (F.col("open") & (F.col("copies") == 1)).alias("open"), F.posexplode("ranks").alias("at", "rank"))
+     .select(*keys, (F.col("start") + F.col("at")).alias("start"), "open", "rank").write.parquet(f"{folder}/starts"))
     starts = spark.read.parquet(f"{folder}/starts")
-    # Within one content no string begins twice, so a repeat shows as two contents.
-    again = starts.groupBy("rank").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("rank")
-    single = starts.where("open").join(again, "rank", "left_semi").select(*keys, "start", F.lit(1).alias("number"))
-    copied = contents.where("copies > 1").select("content")
-    return stretches.join(copied, "content", "left_semi").select(*keys, "start", "number").union(single)
+    # Only one stretch of each content came this far, and none holds a string twice.
+    again = starts.groupBy("rank").count().where("count > 1").select("rank")
+    columns = [*keys, "start", "number"]
+    return (stretches.join(copied, "content", "left_semi").select(*columns)
+            .union(parts.where("open").join(copied_parts, "content", "left_semi").select(*columns))
+            .union(starts.where("open").join(again, "rank", "left_semi").select(*keys, "start", F.lit(1).alias("number"))))
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -45,7 +45,7 @@ def test_windows_stay_in_their_first_document_only(documents, odd_texts):
         assert row.row["print"] == "row"
 
 
-@pytest.mark.parametrize("threshold", [2, 11, 30])
+@pytest.mark.parametrize("threshold", [2, 11, 30, 80])
 def test_strings_that_occur_twice_go(documents, odd_texts, threshold):
     texts = [None, "", "abc", "ab" * 20, "x" + "hello wörld " * 2, "hello wörld hello", "zz hello wörld h", "unique text here",
              *_copies(5), *odd_texts]
