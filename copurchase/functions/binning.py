@@ -14,23 +14,17 @@ def equal_width_histogram(df: DataFrame, value_col: str, bins: int, count_name:
     gives a single bin 1 spanning lo..hi. Only non-empty bins are returned, as
     ``bin int, lower double, upper double, <count_name> bigint``.
 
-    The range is found by one small aggregate whose two scalars travel to the
-    driver; the counting is a partial + final hash aggregation on executors.
+    Rows are counted by value first, so the input is read once; the range and the
+    bins come from those counts.
     """
-    values = df.select(F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    row = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    schema = f"bin int, lower double, upper double, {count_name} bigint"
-    if row is None or row["lo"] is None:
-        return df.sparkSession.createDataFrame([], schema)
-    lo, hi = float(row["lo"]), float(row["hi"])
-    if lo == hi:
-        return (values.groupBy().agg(F.count(F.lit(1)).alias(count_name))
-                .select(F.lit(1).alias("bin"), F.lit(lo).alias("lower"), F.lit(hi).alias("upper"),
-                        F.col(count_name)))
-    width = (hi - lo) / bins
-    b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
-    return (values.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
-            .select("bin",
-                    (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
-                    (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
-                    count_name))
+    counts = (df.select(F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull())
+              .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
+    # One row, so every task can hold it.
+    span = counts.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).withColumn("one", F.lit(1))
+    lo, hi = F.col("lo"), F.col("hi")
+    width = (hi - lo) / F.lit(float(bins))
+    b = F.when(lo == hi, F.lit(1)).otherwise(F.least(F.floor((F.col("v") - lo) / width) + 1, F.lit(bins))).cast("int")
+    return (counts.withColumn("one", F.lit(1)).join(F.broadcast(span), "one")
+            .groupBy(b.alias("bin"), "lo", "hi").agg(F.sum("n").alias(count_name))
+            .select("bin", (lo + (F.col("bin") - 1) * width).alias("lower"),
+                    F.when(lo == hi, hi).otherwise(lo + F.col("bin") * width).alias("upper"), count_name))

@@ -74,16 +74,17 @@ def basket_listing(items: DataFrame) -> DataFrame:
             .select("transaction_id", "items", F.size("items").cast("int").alias("n_items")))
 
 
-def onehot_matrix(baskets: DataFrame, vocabulary: DataFrame, n_rows: int = 20,
-                  n_cols: int = 20) -> DataFrame:
+def onehot_matrix(items: DataFrame, n_rows: int = 20, n_cols: int = 20) -> DataFrame:
     """Presence grid of the first ``n_rows`` baskets against the first ``n_cols`` items.
 
     Baskets and items are the smallest by byte order. Output is long form,
     ``(transaction_id, item, present)``. Only the ``n_cols`` chosen labels reach
-    the driver; the grid is built on executors from the top-``n_rows`` baskets.
+    the driver; the ``n_rows`` transactions are found first and only they are grouped.
     """
-    cols = [r["item"] for r in vocabulary.select("item").orderBy("item").limit(n_cols).collect()]
-    top = baskets.select("transaction_id", "items").orderBy("transaction_id").limit(n_rows)
+    cols = [r["item"] for r in item_vocabulary(items).select("item").orderBy("item").limit(n_cols).collect()]
+    known = items.where(F.col("item").isNotNull())
+    first = known.select("transaction_id").distinct().orderBy("transaction_id").limit(n_rows)
+    top = encode_baskets(known.join(F.broadcast(first), "transaction_id", "left_semi"))
     if not cols:
         return top.select("transaction_id", F.lit(None).cast("string").alias("item"),
                           F.lit(None).cast("boolean").alias("present")).where(F.lit(False))

@@ -91,12 +91,14 @@ def transaction_stats(items: DataFrame) -> DataFrame:
     size = pairs / transactions and mean reach = pairs / items.
     """
     inc = incidence(items)
-    n_items = inc.select("item").distinct().count()
     sizes = inc.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"))
-    reach = (F.sum("n").cast("double") / F.lit(float(n_items))) if n_items else F.lit(None).cast("double")
-    return sizes.agg(F.avg("n").alias("mean_basket_size"),
-                     F.max("n").cast("bigint").alias("max_basket_size"),
-                     reach.alias("mean_product_reach"))
+    # Both sides are one row and share the distinct pairs.
+    n_items = inc.select("item").distinct().agg(F.count("*").alias("n_items")).withColumn("one", F.lit(1))
+    stats = sizes.agg(F.avg("n").alias("mean_basket_size"), F.max("n").cast("bigint").alias("max_basket_size"),
+                      F.sum("n").alias("pairs")).withColumn("one", F.lit(1))
+    return stats.join(n_items, "one").select(
+        "mean_basket_size", "max_basket_size",
+        F.when(F.col("n_items") > 0, F.col("pairs") / F.col("n_items")).alias("mean_product_reach"))
 
 
 def basket_size_histogram(items: DataFrame, bins: int = 20) -> DataFrame:
@@ -145,10 +147,9 @@ def category_distribution(lines: DataFrame) -> DataFrame:
     """Rows per category and each category's share of all categorised rows."""
     counts = lines.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count(F.lit(1)).alias("n_rows"))
-    total = counts.agg(F.sum("n_rows")).first()[0] or 0
-    return counts.select("category", "n_rows",
-                         (F.col("n_rows").cast("double") / F.lit(float(total) if total else None))
-                         .alias("share"))
+    # The window sees one row for each category.
+    total = F.sum("n_rows").over(Window.partitionBy())
+    return counts.select("category", "n_rows", (F.col("n_rows") / total).alias("share"))
 
 
 def price_by_category(lines: DataFrame) -> DataFrame:

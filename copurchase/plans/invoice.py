@@ -87,8 +87,7 @@ def item_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def onehot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    items = invoice_items(spark, data_dir)
-    return baskets.onehot_matrix(baskets.encode_baskets(items), baskets.item_vocabulary(items), 20, 20)
+    return baskets.onehot_matrix(invoice_items(spark, data_dir), 20, 20)
 
 
 def basket_listing(spark: SparkSession, data_dir: str) -> DataFrame:

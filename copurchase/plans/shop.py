@@ -189,6 +189,8 @@ def rating_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.rating_by_category(shop_lines(spark, data_dir))
 
 
+#: Columns that the profiles read.
+PROFILED = ["transaction_id", "product", "category", "sub_category", "brand", "sale_price", "rating"]
 # Each profile as a function of the shop lines, for the one-job report.
 PROFILES = {
     "dataset_summary": lambda lines: profiling.dataset_summary(lines, "product"),
@@ -205,12 +207,12 @@ PROFILES = {
 def profile_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every shop-line profile and write each as its own parquet table.
 
-    The shop lines are read once and cached for the run. Returns one row per
+    The columns that profiles read are cached for the run. Returns one row per
     profile: its name, output path and row count (read back from the table).
     """
     from copurchase.session import new_run_dir
     out = (out_dir or new_run_dir(spark, "profile-report")).rstrip("/")
-    lines = shop_lines(spark, data_dir).persist()
+    lines = shop_lines(spark, data_dir).select(*PROFILED).persist()
     written = []
     try:
         for name, profile in PROFILES.items():
