@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.operators.baskets import encode_baskets
+from copurchase.operators.baskets import incidence as distinct_pairs
 from copurchase.session import shared_dir
 
 ITEMSET_SCHEMA = "items array<string>, freq bigint, n_baskets bigint, support double, itemset_length int"
@@ -294,9 +295,12 @@ def levelwise_frequent_itemsets(incidence: DataFrame, min_support: float, state_
     (recorded as ``complete``). ``stop_after_level`` ends the run early, as a
     stop would, leaving the state ready to resume.
 
-    The run's parameters are stored with the state and checked on resume.
+    The run's parameters and a fingerprint of its baskets (whatever their row
+    order and repeats) are stored with the state and checked on resume.
     """
     spark = incidence.sparkSession
+    pairs = distinct_pairs(incidence).agg(F.count("*"), F.bit_xor(F.xxhash64("transaction_id", "item"))).first()
+    fingerprint = f"{pairs[0]}-{pairs[1]}"
     base = state_dir.rstrip("/")
     manifest_path = f"{base}/manifest.json"
     manifest_text = read_text_file(spark, manifest_path)
@@ -304,11 +308,13 @@ def levelwise_frequent_itemsets(incidence: DataFrame, min_support: float, state_
         manifest = json.loads(manifest_text)
         if manifest["min_support"] != float(min_support) or manifest.get("max_len") != max_len:
             raise ValueError(f"{state_dir} holds a run with other parameters")
+        if manifest.get("fingerprint") != fingerprint:
+            raise ValueError(f"{state_dir} holds a run over other baskets")
         n = int(manifest["n_baskets"])
     else:
         n = count_baskets(incidence)
         manifest = {"min_support": float(min_support), "max_len": max_len, "n_baskets": n,
-                    "min_count": min_count(min_support, n) if n else None, "levels": 0,
+                    "fingerprint": fingerprint, "min_count": min_count(min_support, n) if n else None, "levels": 0,
                     "complete": False}
         write_text_file(spark, manifest_path, json.dumps(manifest))
     if n == 0:

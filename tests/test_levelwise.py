@@ -46,3 +46,13 @@ def test_other_parameters_are_refused(spark, scratch):
     mining.levelwise_frequent_itemsets(items, 0.5, state)
     with pytest.raises(ValueError):
         mining.levelwise_frequent_itemsets(items, 0.9, state)
+
+
+def test_other_baskets_are_refused(spark, scratch):
+    import pytest
+    schema = "transaction_id string, item string"
+    state = os.path.join(scratch, "state")
+    mining.levelwise_frequent_itemsets(spark.createDataFrame([("t1", "a"), ("t2", "a")], schema), 0.5, state)
+    mining.levelwise_frequent_itemsets(spark.createDataFrame([("t2", "a"), ("t1", "a"), ("t1", "a")], schema), 0.5, state)
+    with pytest.raises(ValueError):
+        mining.levelwise_frequent_itemsets(spark.createDataFrame([("t1", "a"), ("t2", "b")], schema), 0.5, state)
