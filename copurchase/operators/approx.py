@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copurchase.operators.cooccurrence import pair_counts
-from copurchase.operators.mining import count_baskets, maybe_broadcast, min_count
+from copurchase.operators.mining import count_baskets, json_bytes, maybe_broadcast, min_count
 
 
 def frequent_pairs(incidence: DataFrame, min_support: float = 0.01, slack: float = 0.9) -> DataFrame:
@@ -32,8 +32,7 @@ def frequent_pairs(incidence: DataFrame, min_support: float = 0.01, slack: float
     m = min_count(min_support, n)
     items = (incidence.groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
              .where(F.col("freq") >= prune_at).select("item"))
-    n_items = items.count()
-    pruned = incidence.join(maybe_broadcast(items, n_items), "item", "left_semi")
+    pruned = incidence.join(maybe_broadcast(items, json_bytes(items)), "item", "left_semi")
     return (pair_counts(pruned).where(F.col("co_count") >= m)
             .select("item_a", "item_b",
                     (F.col("co_count").cast("double") / F.lit(float(n))).alias("support_estimate")))

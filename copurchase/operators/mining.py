@@ -7,13 +7,13 @@ the least such integer count is computed with rational arithmetic
 
 Two miners give the same rows:
 
-* :func:`apriori` - level-wise and purely relational. Each basket is grouped
-  once into the sorted array of its frequent items. An occurrence of a k-itemset
-  in a basket is carried as ``(itemset, tail)``, the tail being the basket's
-  frequent items after the itemset's last item; extending a level is a narrow
-  ``posexplode`` of the tail (no join, no shuffle), and only the candidate
-  count shuffles, after partial aggregation. The occurrences of each level are
-  checkpointed to the shared folder, which keeps plans small and lineage short.
+* :func:`apriori` - level-wise and purely relational. Frequent items get
+  numbers, and each basket is kept once, as the sorted numbers of its frequent
+  items; baskets with the same items are one row with a count. Every level
+  expands the baskets anew along the frequent sets found so far: these are
+  broadcast when small, so baskets stay where they are and only candidate
+  counts shuffle, after partial aggregation. No candidate is ever stored.
+  :func:`levelwise_frequent_itemsets` does the same and can resume.
 * :func:`fpgrowth` - Spark ML's parallel FP-Growth.
 
 Output schema: ``items array<string>, freq bigint, n_baskets bigint,
@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark import StorageLevel
@@ -36,12 +38,11 @@ from copurchase.session import shared_dir
 
 ITEMSET_SCHEMA = "items array<string>, freq bigint, n_baskets bigint, support double, itemset_length int"
 
-# Largest side (in rows) that is broadcast to every executor; a row is a short
-# array of labels, so this keeps a broadcast to tens of megabytes. Frequent
-# itemset and rule tables are bounded by the support threshold, not by the
-# input size: there are at most E[C(|basket|, k)] / min_support frequent
-# k-itemsets. Above the limit the join shuffles instead.
-BROADCAST_ROW_LIMIT = 100_000
+#: Largest table, in bytes of its JSON text, that is broadcast to every executor.
+#: Frequent sets and rules are bounded by the support threshold, not by the input:
+#: there are at most E[C(|basket|, k)] / min_support frequent k-itemsets. Larger
+#: tables join by a shuffle.
+BROADCAST_BYTES = 64 << 20
 
 
 def min_count(min_support: float, n_baskets: int) -> int:
@@ -75,9 +76,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
-def maybe_broadcast(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the side's row count is known to be small."""
-    return F.broadcast(df) if n_rows <= limit else df
+def measure(df: DataFrame) -> tuple[int, int]:
+    """The table's row count, and the bytes of its rows as JSON, an upper estimate of their size in memory."""
+    rows, n_bytes = df.agg(F.count(F.lit(1)), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return rows, n_bytes or 0
+
+
+def json_bytes(df: DataFrame) -> int:
+    return measure(df)[1]
+
+
+def maybe_broadcast(df: DataFrame, n_bytes: int, limit: int | None = None) -> DataFrame:
+    """Hint a broadcast only when the side's measured size is within ``limit`` (``BROADCAST_BYTES``)."""
+    return F.broadcast(df) if n_bytes <= (BROADCAST_BYTES if limit is None else limit) else df
 
 
 def _finish(levels: DataFrame, n_baskets: int) -> DataFrame:
@@ -98,107 +109,88 @@ def basket_sets(items: DataFrame) -> DataFrame:
     return encode_baskets(items)
 
 
-def _frequent_baskets(baskets: DataFrame, f1: DataFrame, n_f1: int) -> DataFrame:
-    """Each basket cut down to its frequent items (still sorted).
+def _frequent_items(baskets: DataFrame, m: int) -> DataFrame:
+    """``(item, freq, number)`` of the items in at least ``m`` baskets."""
+    return (baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+            .where(F.col("freq") >= m).withColumn("number", F.monotonically_increasing_id()))
 
-    The broadcast semi-join and the regrouping keep the baskets' partitioning by
-    transaction, so this adds no shuffle.
-    """
-    return (baskets.select("transaction_id", F.explode("items").alias("item"))
-            .join(maybe_broadcast(f1.select("item"), n_f1), "item", "left_semi")
-            .groupBy("transaction_id").agg(F.array_sort(F.collect_list("item")).alias("items")))
 
+def _numbered_baskets(baskets: DataFrame, items: DataFrame) -> DataFrame:
+    """Each combination of two or more frequent items that is a basket's own, and how many baskets it is of."""
+    numbers = maybe_broadcast(items.select("item", "number"), json_bytes(items))
+    return (baskets.select("transaction_id", F.explode("items").alias("item")).join(numbers, "item")
+            .groupBy("transaction_id").agg(F.array_sort(F.collect_list("number")).alias("tail"))
+            .where(F.size("tail") > 1).groupBy("tail").agg(F.count(F.lit(1)).alias("weight")))
 
-def _first_occurrences(frequent_baskets: DataFrame) -> DataFrame:
-    """Level-1 occurrences ``(itemset, tail)`` that can still be extended."""
-    return (frequent_baskets.select(F.posexplode("items").alias("pos", "item"), "items")
-            .select(F.array("item").alias("itemset"),
-                    F.expr("slice(items, pos + 2, size(items))").alias("tail"))
-            .where(F.size("tail") > 0))
 
+def _longer_sets(baskets: DataFrame, levels: list[tuple[DataFrame, int]], m: int) -> DataFrame:
+    """``(itemset, next, freq)``: the frequent sets one item longer than those of the last of ``levels``.
 
-def _extend(occurrences: DataFrame) -> DataFrame:
-    """Candidate occurrences one item longer: append each item of the tail in turn."""
-    return (occurrences.select("itemset", "tail", F.posexplode("tail").alias("pos", "next"))
-            .select(F.concat("itemset", F.array("next")).alias("itemset"),
-                    F.expr("slice(tail, pos + 2, size(tail))").alias("tail")))
-
-
-def _prune_by_pairs(candidates: DataFrame, pairs: DataFrame | None, n_pairs: int) -> DataFrame:
-    """Drop candidates whose last two items are not a frequent pair.
-
-    Every 2-subset of a frequent set is frequent, so such a candidate cannot be;
-    counts of the remaining candidates are unchanged. ``pairs`` holds the
-    frequent 2-itemsets (bounded by the support threshold) and is broadcast
-    when small.
+    Every row stands for a frequent set in a basket; its tail holds the basket's
+    later items that the set can grow by. A level first cuts tails down to items
+    that made a frequent set, because no other item can be in a longer one.
     """
-    if pairs is None:
-        return candidates
-    keyed = pairs.select(F.element_at("itemset", 1).alias("_pa"), F.element_at("itemset", 2).alias("_pb"))
-    return (candidates.withColumn("_pa", F.element_at("itemset", -2))
-            .withColumn("_pb", F.element_at("itemset", -1))
-            .join(maybe_broadcast(keyed, n_pairs), ["_pa", "_pb"], "left_semi")
-            .drop("_pa", "_pb"))
-
-
-def _count(candidates: DataFrame, m: int) -> DataFrame:
-    return (candidates.groupBy("itemset").agg(F.count(F.lit(1)).alias("freq"))
-            .where(F.col("freq") >= m))
-
-
-def _survivors(candidates: DataFrame, fk: DataFrame, n_fk: int) -> DataFrame:
-    """Occurrences of frequent itemsets that can still be extended."""
-    return (candidates.where(F.size("tail") > 0)
-            .join(maybe_broadcast(fk.select("itemset"), n_fk), "itemset", "left_semi"))
+    rows = baskets.withColumn("itemset", F.array().cast("array<bigint>"))
+    for sets, n_bytes in [(None, 0), *levels]:
+        if sets is not None:
+            grown = sets.groupBy("itemset").agg(F.collect_list("next").alias("nexts"))
+            rows = (rows.join(maybe_broadcast(grown, n_bytes), "itemset")
+                    .withColumn("tail", F.array_intersect("tail", "nexts")))
+        rows = (rows.select("itemset", "tail", "weight", F.posexplode("tail").alias("pos", "next"))
+                .where("pos + 1 < size(tail)")
+                .select(F.concat("itemset", F.array("next")).alias("itemset"),
+                        F.expr("slice(tail, pos + 2, size(tail))").alias("tail"), "weight"))
+    return (rows.select("itemset", F.explode("tail").alias("next"), "weight").groupBy("itemset", "next")
+            .agg(F.sum("weight").alias("freq")).where(F.col("freq") >= m))
+
+
+def _mine(baskets: DataFrame, m: int, n_baskets: int, max_len: int | None,
+          keep: Callable[[str, Callable[[], DataFrame]], DataFrame]) -> DataFrame:
+    """All itemsets in at least ``m`` baskets, at most ``max_len`` items long.
+
+    ``keep(name, make)`` stores the table that ``make`` returns, or finds it stored already.
+    """
+    items = keep("level-1", lambda: _frequent_items(baskets, m))
+    single = items.select(F.array("item").alias("items"), "freq")
+    levels = []
+    if max_len is None or max_len > 1:
+        numbered = keep("baskets", lambda: _numbered_baskets(baskets, items))
+        length, n_sets = 2, 2
+        # A frequent set has as many frequent subsets one item shorter as it has items.
+        while n_sets >= length and (max_len is None or length <= max_len):
+            found = keep(f"level-{length}", lambda: _longer_sets(numbered, levels, m))
+            n_sets, n_bytes = measure(found)
+            levels.append((found, n_bytes))
+            length += 1
+    if not levels:
+        return _finish(single, n_baskets)
+    sets = levels[0][0]
+    for found, _ in levels[1:]:
+        sets = sets.union(found)
+    labelled = (sets.select(F.concat("itemset", F.array("next")).alias("itemset"), "freq")
+                .select("itemset", "freq", F.explode("itemset").alias("number"))
+                .join(items.select("number", "item"), "number").groupBy("itemset", "freq")
+                .agg(F.array_sort(F.collect_list("item")).alias("items")))
+    return _finish(single.union(labelled.select("items", "freq")), n_baskets)
 
 
 def apriori(incidence: DataFrame, min_support: float = 0.05, max_len: int | None = None) -> DataFrame:
     """All frequent itemsets of a ``(transaction_id, item)`` table, level by level.
 
     ``max_len`` optionally bounds the itemset length (the default has no bound).
-    Candidates of a level are cached while they are counted; surviving
-    occurrences are checkpointed, and the result is checkpointed before the
-    cached data is released.
+    The numbered baskets and the frequent sets of each level are checkpointed.
     """
     spark = incidence.sparkSession
     shared_dir(spark)
     baskets = basket_sets(incidence).persist(StorageLevel.MEMORY_AND_DISK)
-    held = [baskets]
     try:
         n = baskets.count()
         if n == 0:
             return _empty(spark)
-        m = min_count(min_support, n)
-        f1 = (baskets.select(F.explode("items").alias("item")).groupBy("item")
-              .agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= m).persist())
-        held.append(f1)
-        n_f1 = f1.count()
-        if n_f1 == 0:
-            return _empty(spark)
-        levels = [f1.select(F.array("item").alias("itemset"), "freq")]
-        occ = _first_occurrences(_frequent_baskets(baskets, f1, n_f1))
-        pairs, n_pairs = None, 0
-        k = 1
-        while max_len is None or k < max_len:
-            cand = _prune_by_pairs(_extend(occ), pairs, n_pairs).persist(StorageLevel.MEMORY_AND_DISK)
-            fk = _count(cand, m).persist()
-            held += [cand, fk]
-            n_fk = fk.count()
-            if n_fk == 0:
-                break
-            levels.append(fk)
-            if k == 1:
-                # Stored apart from the level's cached plan, so later plans stay small.
-                pairs, n_pairs = fk.checkpoint(eager=True), n_fk
-            occ = _survivors(cand, fk, n_fk).checkpoint(eager=True)
-            k += 1
-        out = levels[0]
-        for lv in levels[1:]:
-            out = out.unionByName(lv)
-        return _finish(out.withColumnRenamed("itemset", "items"), n).checkpoint(eager=True)
+        found = _mine(baskets, min_count(min_support, n), n, max_len, lambda name, make: make().checkpoint())
+        return found.checkpoint()
     finally:
-        for df in held:
-            df.unpersist()
+        baskets.unpersist()
 
 
 def fpgrowth(incidence: DataFrame, min_support: float = 0.05, n_baskets: int | None = None,
@@ -257,15 +249,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a hidden temporary, then rename."""
+    """Write a new small text file in one step: write a hidden temporary, then rename it."""
     fs, hpath, jvm = _hadoop_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), "." + hpath.getName() + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hpath.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if fs.exists(hpath) or not fs.rename(tmp, hpath):
+        raise RuntimeError(f"{path} was written by another run")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -288,83 +279,42 @@ def levelwise_frequent_itemsets(incidence: DataFrame, min_support: float, state_
                                 stop_after_level: int | None = None) -> DataFrame:
     """Apriori that keeps each finished level durably in ``state_dir`` and resumes.
 
-    Level k is written as two parquet tables (the frequent k-itemsets and their
-    occurrences), then a ``level-k.done`` marker. A rerun with the same
-    ``state_dir`` reuses every marked level and continues from the last one; a
-    level without a marker is recomputed. The job ends at the first empty level
-    (recorded as ``complete``). ``stop_after_level`` ends the run early, as a
-    stop would, leaving the state ready to resume.
+    Each table of the run goes to a folder of its own; a marker such as
+    ``level-2.done`` that names the folder is put in place once it is whole. A
+    rerun with the same ``state_dir`` reads marked tables and computes the others.
+    ``stop_after_level`` ends the run early, as a stop would, leaving the state
+    ready to resume.
 
     The run's parameters and a fingerprint of its baskets (whatever their row
     order and repeats) are stored with the state and checked on resume.
     """
     spark = incidence.sparkSession
     pairs = distinct_pairs(incidence).agg(F.count("*"), F.bit_xor(F.xxhash64("transaction_id", "item"))).first()
-    fingerprint = f"{pairs[0]}-{pairs[1]}"
+    wanted = {"min_support": float(min_support), "max_len": max_len, "fingerprint": f"{pairs[0]}-{pairs[1]}"}
     base = state_dir.rstrip("/")
-    manifest_path = f"{base}/manifest.json"
-    manifest_text = read_text_file(spark, manifest_path)
+    manifest_text = read_text_file(spark, f"{base}/manifest.json")
     if manifest_text:
         manifest = json.loads(manifest_text)
-        if manifest["min_support"] != float(min_support) or manifest.get("max_len") != max_len:
-            raise ValueError(f"{state_dir} holds a run with other parameters")
-        if manifest.get("fingerprint") != fingerprint:
-            raise ValueError(f"{state_dir} holds a run over other baskets")
-        n = int(manifest["n_baskets"])
+        for key, value in wanted.items():
+            if manifest.get(key) != value:
+                raise ValueError(f"{state_dir} holds a run with another {key}")
     else:
-        n = count_baskets(incidence)
-        manifest = {"min_support": float(min_support), "max_len": max_len, "n_baskets": n,
-                    "fingerprint": fingerprint, "min_count": min_count(min_support, n) if n else None, "levels": 0,
-                    "complete": False}
-        write_text_file(spark, manifest_path, json.dumps(manifest))
+        manifest = wanted | {"n_baskets": count_baskets(incidence)}
+        write_text_file(spark, f"{base}/manifest.json", json.dumps(manifest))
+    n = manifest["n_baskets"]
     if n == 0:
         return _empty(spark)
-    m = min_count(min_support, n)
 
-    def level_paths(k):
-        return f"{base}/level-{k}/itemsets", f"{base}/level-{k}/occurrences", f"{base}/level-{k}.done"
-
-    def finish_level(k, occ_df):
-        _, occ_path, done = level_paths(k)
-        occ_df.write.mode("overwrite").parquet(occ_path)
-        write_text_file(spark, done, "done")
-        manifest["levels"] = k
-        write_text_file(spark, manifest_path, json.dumps(manifest))
-
-    done_k = 0
-    while path_exists(spark, level_paths(done_k + 1)[2]):
-        done_k += 1
-    if done_k == 0:
-        baskets = basket_sets(incidence)
-        f1_path = level_paths(1)[0]
-        (baskets.select(F.explode("items").alias("item")).groupBy("item")
-         .agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= m)
-         .select(F.array("item").alias("itemset"), "freq").write.mode("overwrite").parquet(f1_path))
-        f1 = spark.read.parquet(f1_path).select(F.element_at("itemset", 1).alias("item"))
-        finish_level(1, _first_occurrences(_frequent_baskets(baskets, f1, f1.count())))
-        done_k = 1
-    while not manifest.get("complete"):
-        last_sets = spark.read.parquet(level_paths(done_k)[0])
-        if last_sets.limit(1).count() == 0 or (max_len is not None and done_k >= max_len):
-            manifest["complete"] = True
-            write_text_file(spark, manifest_path, json.dumps(manifest))
-            break
-        if stop_after_level is not None and done_k >= stop_after_level:
-            break
-        pairs = spark.read.parquet(level_paths(2)[0]) if done_k >= 2 else None
-        n_pairs = pairs.count() if pairs is not None else 0
-        cand = (_prune_by_pairs(_extend(spark.read.parquet(level_paths(done_k)[1])), pairs, n_pairs)
-                .persist(StorageLevel.MEMORY_AND_DISK))
-        nxt_sets = level_paths(done_k + 1)[0]
-        _count(cand, m).write.mode("overwrite").parquet(nxt_sets)
-        fk = spark.read.parquet(nxt_sets)
-        finish_level(done_k + 1, _survivors(cand, fk, fk.count()))
-        cand.unpersist()
-        done_k += 1
-    out = spark.read.parquet(level_paths(1)[0]).select("itemset", "freq")
-    for j in range(2, done_k + 1):
-        out = out.unionByName(spark.read.parquet(level_paths(j)[0]).select("itemset", "freq"))
-    return _finish(out.withColumnRenamed("itemset", "items"), n)
+    def keep(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        folder = read_text_file(spark, f"{base}/{name}.done")
+        if folder is None:
+            folder = f"{name}-{uuid.uuid4().hex[:12]}"
+            make().write.parquet(f"{base}/{folder}")
+            write_text_file(spark, f"{base}/{name}.done", folder)
+        return spark.read.parquet(f"{base}/{folder}")
+
+    lengths = [length for length in (max_len, stop_after_level) if length is not None]
+    return _mine(basket_sets(incidence), min_count(min_support, n), n, min(lengths, default=None), keep)
 
 
 # ---------------------------------------------------------------------------

@@ -2,10 +2,11 @@
 
 A rule A -> C matches a cart when A is inside the cart and C is not wholly
 inside it (a partly owned consequent still matches). Matching is an equi-join
-of each cart item against the first antecedent item of every rule, followed by
-a subset test on arrays; the rule table is bounded by the mining thresholds and
-is broadcast when its row count is small, so carts are never shuffled for the
-join and a popular item cannot become a hot shuffle key. Ranking per cart is a
+of each cart item against one antecedent item of every rule, the one in the fewest
+carts, followed by a subset test on arrays; the rule table is bounded by the
+mining thresholds and is broadcast when it is small, so carts are not shuffled
+for the join. A larger table joins by a shuffle, where a popular item is a key
+only for rules that have no rarer one. Ranking per cart is a
 window with a row-number limit, which Spark evaluates as a partial top-k.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copurchase.functions.sets import clean_set
-from copurchase.operators.mining import maybe_broadcast
+from copurchase.operators.mining import json_bytes, maybe_broadcast
 
 RANK_COLUMNS = ("lift", "confidence", "support")
 
@@ -26,8 +27,21 @@ def cart_sets(carts: DataFrame, items_col: str = "items") -> DataFrame:
             .where(F.size("cart") > 0))
 
 
+def key_rules(rules: DataFrame, held: DataFrame) -> DataFrame:
+    """Add each rule's ``key``: the item of its antecedent that occurs least in the ``key`` column of ``held``.
+
+    Rules with an item that never occurs there match nothing and are left out.
+    """
+    counts = held.groupBy("key").agg(F.count(F.lit(1)).alias("n_held"))
+    keys = (rules.select("antecedents").distinct().select("antecedents", F.explode("antecedents").alias("key"))
+            .join(counts, "key", "left").groupBy("antecedents")
+            .agg(F.min(F.struct(F.coalesce("n_held", F.lit(0)).alias("n_held"), "key")).alias("least")))
+    return (rules.join(keys.where("least.n_held > 0").select("antecedents", "least.key"), "antecedents")
+            .select("key", "antecedents", "consequents", *RANK_COLUMNS))
+
+
 def match_rules(carts: DataFrame, rules: DataFrame, by: str = "lift",
-                n_rules: int | None = None, rules_count: int | None = None) -> DataFrame:
+                n_rules: int | None = None, rules_bytes: int | None = None) -> DataFrame:
     """All rules that apply to each cart, ranked per cart (``match_rank`` 1 = best).
 
     Ties are broken by antecedents, then consequents. With ``n_rules`` only the
@@ -36,11 +50,9 @@ def match_rules(carts: DataFrame, rules: DataFrame, by: str = "lift",
     """
     if by not in RANK_COLUMNS:
         raise ValueError(f"rank by one of {RANK_COLUMNS}")
-    keyed = rules.select(F.element_at("antecedents", 1).alias("key"), "antecedents",
-                         "consequents", "support", "confidence", "lift")
-    n = keyed.count() if rules_count is None else rules_count
+    n_bytes = json_bytes(rules) if rules_bytes is None else rules_bytes
     exploded = cart_sets(carts).select("basket_id", "cart", F.explode("cart").alias("key"))
-    matched = (exploded.join(maybe_broadcast(keyed, n), "key")
+    matched = (exploded.join(maybe_broadcast(key_rules(rules, exploded), n_bytes), "key")
                .where((F.size(F.array_except("antecedents", "cart")) == 0)
                       & (F.size(F.array_except("consequents", "cart")) > 0))
                .drop("key"))
@@ -96,7 +108,7 @@ def focus_cooccurrence(focus: DataFrame, cooc: DataFrame) -> DataFrame:
                          .alias("co_count"))
 
 
-def backtest(baskets: DataFrame, rules: DataFrame, n_rules: int = 5, rules_count: int | None = None) -> DataFrame:
+def backtest(baskets: DataFrame, rules: DataFrame, n_rules: int = 5, rules_bytes: int | None = None) -> DataFrame:
     """How often the best ``n_rules`` rules recommend a product taken out of a basket.
 
     ``baskets`` has ``transaction_id`` and ``items`` (sorted sets). Every item of
@@ -106,9 +118,9 @@ def backtest(baskets: DataFrame, rules: DataFrame, n_rules: int = 5, rules_count
     is out. One row for each measure that can rank the rules.
     """
     whole = baskets.where(F.size("items") > 1).select("transaction_id", "items")
-    keyed = rules.select(F.element_at("antecedents", 1).alias("key"), "antecedents", "consequents", *RANK_COLUMNS)
-    n = keyed.count() if rules_count is None else rules_count
-    matched = (whole.select("*", F.explode("items").alias("key")).join(maybe_broadcast(keyed, n), "key")
+    n_bytes = json_bytes(rules) if rules_bytes is None else rules_bytes
+    exploded = whole.select("*", F.explode("items").alias("key"))
+    matched = (exploded.join(maybe_broadcast(key_rules(rules, exploded), n_bytes), "key")
                .where(F.size(F.array_except("antecedents", "items")) == 0))
     out = F.when(F.size(F.array_except("consequents", "items")) == 0, F.col("consequents")).otherwise(
         F.array_except("items", "antecedents"))

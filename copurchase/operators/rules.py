@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copurchase.functions.sets import set_label
-from copurchase.operators.mining import maybe_broadcast, min_count
+from copurchase.operators.mining import json_bytes, maybe_broadcast, min_count
 
 RULE_SCHEMA = ("antecedents array<string>, consequents array<string>, support double, "
                "confidence double, lift double, freq_rule bigint, freq_antecedents bigint, "
@@ -45,16 +45,16 @@ def _splits(itemsets: DataFrame) -> DataFrame:
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.5,
-                      n_itemsets: int | None = None) -> DataFrame:
+                      itemset_bytes: int | None = None) -> DataFrame:
     """Every rule A -> C from frequent itemsets with confidence >= ``min_confidence``.
 
     ``itemsets`` has the mining schema (items, freq, n_baskets, ...). The lookup
-    side (all frequent sets) is broadcast when its known row count is small.
+    side (all frequent sets) is broadcast when its measured size is small.
     """
     sets = itemsets.select("items", "freq")
-    n_sets = sets.count() if n_itemsets is None else n_itemsets
-    ante = maybe_broadcast(sets.toDF("antecedents", "freq_antecedents"), n_sets)
-    cons = maybe_broadcast(sets.toDF("consequents", "freq_consequents"), n_sets)
+    n_bytes = json_bytes(sets) if itemset_bytes is None else itemset_bytes
+    ante = maybe_broadcast(sets.toDF("antecedents", "freq_antecedents"), n_bytes)
+    cons = maybe_broadcast(sets.toDF("consequents", "freq_consequents"), n_bytes)
     joined = _splits(itemsets).join(ante, "antecedents").join(cons, "consequents")
     f_s = F.col("freq_rule").cast("double")
     f_a = F.col("freq_antecedents").cast("double")

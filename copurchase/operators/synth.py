@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from copurchase.functions.seeded import seeded_int, seeded_uniform
-from copurchase.operators.mining import maybe_broadcast
+from copurchase.operators.mining import json_bytes, maybe_broadcast
 from copurchase.operators.ordering import global_rank
 from copurchase.session import shared_dir
 
@@ -38,9 +38,8 @@ def _cumulative_weights(spark, n_transactions: int) -> DataFrame:
         Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))).alias("offset"))
     running = F.sum("w").over(Window.partitionBy("block").orderBy("t")
                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    n_blocks = (n_transactions + _PREFIX_BLOCK - 1) // _PREFIX_BLOCK
     upper = (ts.withColumn("running", running)
-             .join(maybe_broadcast(offsets, n_blocks), "block")
+             .join(maybe_broadcast(offsets, json_bytes(offsets)), "block")
              .select("t", (F.coalesce("offset", F.lit(0.0)) + F.col("running")).alias("hi")))
     # Each lower bound is the stored upper bound of t - 1, so the intervals tile
     # (0, W(T)] exactly, with no rounding gaps or overlaps.
@@ -92,7 +91,7 @@ def synth_transactions(catalog: DataFrame, n_rows: int, n_transactions: int, see
         "description")
     rows = spark.range(n_rows).select(F.col("id").alias("row"))
     rows = rows.withColumn("catalog_index", seeded_int(seed, 0, c - 1, F.col("row"), "product"))
-    drawn = draw_transactions(rows, n_transactions, seed).join(maybe_broadcast(indexed, c), "catalog_index")
+    drawn = draw_transactions(rows, n_transactions, seed).join(maybe_broadcast(indexed, json_bytes(catalog)), "catalog_index")
     variant = seeded_uniform(seed, F.col("row"), "variant") < 0.5
     k = seeded_int(seed, 1, 4, F.col("row"), "variant-number")
     product = F.when(variant, F.concat(F.col("product_name"), F.lit(" - Variant "), k.cast("string"))) \

@@ -64,7 +64,7 @@ def cart_matches(spark: SparkSession, data_dir: str, n_rules: int | None = None,
     """Matches of all carts with the rules stored at ``rules_path``, or with newly mined ones."""
     found = spark.read.parquet(rules_path) if rules_path else shop_rules_table(spark, data_dir)
     return recommend.match_rules(carts(spark, data_dir), found, "lift", n_rules,
-                                 rules_count=found.count())
+                                 rules_bytes=mining.json_bytes(found))
 
 
 # ---------------------------------------------------------------------------
@@ -86,9 +86,9 @@ def recommend_by_measure(spark: SparkSession, data_dir: str,
                          measures: tuple[str, ...] = ("confidence", "support")) -> DataFrame:
     """Recommendations per cart from its five best rules by each measure (``ranked_by``)."""
     found = shop_rules_table(spark, data_dir)
-    count, result = found.count(), None
+    n_bytes, result = mining.json_bytes(found), None
     for measure in measures:
-        matches = recommend.match_rules(carts(spark, data_dir), found, measure, 5, rules_count=count)
+        matches = recommend.match_rules(carts(spark, data_dir), found, measure, 5, rules_bytes=n_bytes)
         ranked = matches.select(
             "basket_id", F.lit(measure).alias("ranked_by"), F.col("match_rank").alias("rule_rank"),
             F.explode(F.array_except("consequents", "cart")).alias("item"),
@@ -120,9 +120,8 @@ def focus_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     focus = recommend.focus_products(cart_matches(spark, data_dir, 5), 5).persist()
     focus_items = focus.select(F.explode("focus").alias("item")).distinct()
-    n_focus_items = focus_items.count()
     needed = shop_incidence(spark, data_dir).join(
-        mining.maybe_broadcast(focus_items, n_focus_items), "item", "left_semi")
+        mining.maybe_broadcast(focus_items, mining.json_bytes(focus_items)), "item", "left_semi")
     return recommend.focus_cooccurrence(focus, cooccurrence.cooccurrence(needed))
 
 

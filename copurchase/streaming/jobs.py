@@ -15,6 +15,7 @@ from pyspark.sql import Window
 
 from copurchase.functions.labels import invoice_item_label
 from copurchase.operators import recommend
+from copurchase.operators.mining import json_bytes
 from copurchase.session import shared_dir
 from copurchase.sources.cleaning import clean_lines
 from copurchase.streaming.batchlog import read_batches, run_available, write_batch
@@ -195,11 +196,11 @@ def run_cart_recommendations(spark: SparkSession, source_dir: str, rules: DataFr
     shared_dir(spark)
     stored_rules = rules.select("antecedents", "consequents", "support", "confidence", "lift")
     stored_rules = stored_rules.checkpoint(eager=True)
-    n = stored_rules.count()
+    n_bytes = json_bytes(stored_rules)
     carts = _source(spark, source_dir, CART_SCHEMA, files_per_batch)
 
     def recommend_batch(batch: DataFrame, batch_id: int) -> None:
-        matches = recommend.match_rules(batch, stored_rules, "lift", n_rules, rules_count=n)
+        matches = recommend.match_rules(batch, stored_rules, "lift", n_rules, rules_bytes=n_bytes)
         recs = recommend.recommend(matches, n_rules).select("basket_id", "rule_rank", "item", "lift")
         write_batch(recs, table_path, batch_id)
 
