@@ -9,10 +9,9 @@ Two miners give the same rows:
 
 * :func:`apriori` - level-wise and purely relational. Frequent items get
   numbers, and each basket is kept once, as the sorted numbers of its frequent
-  items; baskets with the same items are one row with a count. Every level
-  expands the baskets anew along the frequent sets found so far: these are
-  broadcast when small, so baskets stay where they are and only candidate
-  counts shuffle, after partial aggregation. No candidate is ever stored.
+  items. Every level expands the baskets anew along the frequent sets found so
+  far: these are broadcast when small, so baskets stay where they are and only
+  candidate counts shuffle, after partial aggregation. No candidate is stored.
   :func:`levelwise_frequent_itemsets` does the same and can resume.
 * :func:`fpgrowth` - Spark ML's parallel FP-Growth.
 
@@ -116,11 +115,11 @@ def _frequent_items(baskets: DataFrame, m: int) -> DataFrame:
 
 
 def _numbered_baskets(baskets: DataFrame, items: DataFrame) -> DataFrame:
-    """Each combination of two or more frequent items that is a basket's own, and how many baskets it is of."""
+    """``tail``: the sorted numbers of each basket's frequent items, for baskets with two or more."""
     numbers = maybe_broadcast(items.select("item", "number"), json_bytes(items))
     return (baskets.select("transaction_id", F.explode("items").alias("item")).join(numbers, "item")
             .groupBy("transaction_id").agg(F.array_sort(F.collect_list("number")).alias("tail"))
-            .where(F.size("tail") > 1).groupBy("tail").agg(F.count(F.lit(1)).alias("weight")))
+            .where(F.size("tail") > 1).select("tail"))
 
 
 def _longer_sets(baskets: DataFrame, levels: list[tuple[DataFrame, int]], m: int) -> DataFrame:
@@ -136,12 +135,12 @@ def _longer_sets(baskets: DataFrame, levels: list[tuple[DataFrame, int]], m: int
             grown = sets.groupBy("itemset").agg(F.collect_list("next").alias("nexts"))
             rows = (rows.join(maybe_broadcast(grown, n_bytes), "itemset")
                     .withColumn("tail", F.array_intersect("tail", "nexts")))
-        rows = (rows.select("itemset", "tail", "weight", F.posexplode("tail").alias("pos", "next"))
+        rows = (rows.select("itemset", "tail", F.posexplode("tail").alias("pos", "next"))
                 .where("pos + 1 < size(tail)")
                 .select(F.concat("itemset", F.array("next")).alias("itemset"),
-                        F.expr("slice(tail, pos + 2, size(tail))").alias("tail"), "weight"))
-    return (rows.select("itemset", F.explode("tail").alias("next"), "weight").groupBy("itemset", "next")
-            .agg(F.sum("weight").alias("freq")).where(F.col("freq") >= m))
+                        F.expr("slice(tail, pos + 2, size(tail))").alias("tail")))
+    return (rows.select("itemset", F.explode("tail").alias("next")).groupBy("itemset", "next")
+            .agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= m))
 
 
 def _mine(baskets: DataFrame, m: int, n_baskets: int, max_len: int | None,

@@ -33,11 +33,10 @@ def key_rules(rules: DataFrame, held: DataFrame) -> DataFrame:
     Rules with an item that never occurs there match nothing and are left out.
     """
     counts = held.groupBy("key").agg(F.count(F.lit(1)).alias("n_held"))
-    keys = (rules.select("antecedents").distinct().select("antecedents", F.explode("antecedents").alias("key"))
-            .join(counts, "key", "left").groupBy("antecedents")
-            .agg(F.min(F.struct(F.coalesce("n_held", F.lit(0)).alias("n_held"), "key")).alias("least")))
-    return (rules.join(keys.where("least.n_held > 0").select("antecedents", "least.key"), "antecedents")
-            .select("key", "antecedents", "consequents", *RANK_COLUMNS))
+    columns = ["antecedents", "consequents", *RANK_COLUMNS]
+    return (rules.select(*columns, F.explode("antecedents").alias("key")).join(counts, "key").groupBy(*columns)
+            .agg(F.min(F.struct("n_held", "key")).alias("least"), F.count(F.lit(1)).alias("n_found"))
+            .where("n_found = size(antecedents)").select("least.key", *columns))
 
 
 def match_rules(carts: DataFrame, rules: DataFrame, by: str = "lift",

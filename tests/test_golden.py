@@ -160,3 +160,20 @@ def test_top_products_all_items_ranked(spark):
     items = spark.createDataFrame(rows, "transaction_id string, item string")
     got = [(r["rank"], r["item"], r["n_lines"]) for r in profiling.top_products(items, None).collect()]
     assert sorted(got) == [(1, "a", 3), (2, "b", 2), (3, "c", 1)]
+
+
+def test_same_rows_with_and_without_broadcasts(spark, monkeypatch):
+    """Tables above the size limit join by a shuffle and give the same itemsets, rules and matches."""
+    inc = baskets.incidence(items_frame(spark, FIVE))
+    carts = spark.createDataFrame([("c1", ["Beer", "Bread"]), ("c2", ["Milk", "Tea"])], "basket_id string, items array<string>")
+
+    def mined():
+        sets = mining.frequent_itemsets(inc, 0.4)
+        found = rules.association_rules(sets, 0.3)
+        matches = recommend.match_rules(carts, found)
+        return [sorted(map(str, df.collect())) for df in (sets, found, matches)]
+
+    small = mined()
+    assert all(small)
+    monkeypatch.setattr(mining, "BROADCAST_BYTES", -1)
+    assert mined() == small
