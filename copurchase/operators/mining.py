@@ -235,21 +235,16 @@ def frequent_itemsets(incidence: DataFrame, min_support: float = 0.05, method: s
 # Resumable level-wise mining
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, hpath, jvm
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _hadoop_fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small text file in one step: write a hidden temporary, then rename it."""
-    fs, hpath, jvm = _hadoop_fs(spark, path)
+    fs, hpath, jvm = hadoop_fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hpath.getName()}.{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
@@ -259,7 +254,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, hpath, jvm = _hadoop_fs(spark, path)
+    fs, hpath, jvm = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)

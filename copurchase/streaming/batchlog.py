@@ -2,15 +2,16 @@
 
 Each micro-batch writes its rows to ``<base>/batch=<id>`` with overwrite, so a
 batch that Spark replays after a failure replaces its own earlier attempt
-instead of adding to it. Readers see the union of finished batches (with the
-``batch`` column from the folder names) and merge them as the table needs.
+instead of adding to it. Readers see the union of finished batches, those whose
+folder has the marker that Spark writes last (with the ``batch`` column from the
+folder names), and merge them as the table needs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from copurchase.operators.mining import path_exists
+from copurchase.operators.mining import hadoop_fs
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
@@ -18,15 +19,14 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{base.rstrip('/')}/batch={int(batch_id)}")
 
 
-def read_batches(spark: SparkSession, base: str, schema: str, before: int | None = None) -> DataFrame:
-    """All written batches (optionally only those before ``before``), with a ``batch`` column."""
+def read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """All finished batches, with a ``batch`` column."""
     full = f"{schema}, batch bigint"
-    if not path_exists(spark, base):
+    fs, markers, _ = hadoop_fs(spark, f"{base.rstrip('/')}/batch=*/_SUCCESS")
+    finished = [found.getPath().getParent().toString() for found in fs.globStatus(markers) or []]
+    if not finished:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(base)
-    if before is not None:
-        df = df.where(df["batch"] < before)
-    return df
+    return spark.read.schema(full).option("basePath", base).parquet(*finished)
 
 
 def run_available(writer) -> None:

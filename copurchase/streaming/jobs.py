@@ -129,7 +129,6 @@ def current_top_products(spark: SparkSession, table_path: str, n: int = 10) -> D
 # Pair counts
 
 
-INCIDENCE_LOG_SCHEMA = "transaction_id string, item string"
 PAIR_LOG_SCHEMA = "item string, other string, co_count bigint"
 
 
@@ -137,43 +136,36 @@ def run_pair_counts(spark: SparkSession, source_dir: str, table_path: str, check
                     files_per_batch: int | None = None) -> DataFrame:
     """Keep product pair co-occurrence counts current as shop lines arrive.
 
-    Lines of one order may arrive in different batches. Each batch finds the
-    (order, product) pairs it adds, looks up the products those orders already
-    had (from earlier batches only, so a replayed batch sees the same input),
-    and logs the pair-count increments: new with new and new with old, in both
-    directions. :func:`current_pair_counts` sums the increments.
+    Lines of one order may arrive in different batches. The stream's state holds
+    each order's products with the times of the batches they came in, so a batch
+    touches only the orders it has lines of. It logs the pairs that these gained:
+    new products with each other and with the order's earlier ones, in both
+    directions. :func:`current_pair_counts` sums the log.
     """
-    base = table_path.rstrip("/")
-    incidence_log, delta_log = f"{base}/incidence", f"{base}/deltas"
     lines = _source(spark, source_dir, SHOP_SCHEMA, files_per_batch)
-    items = (lines.where(F.col("product").isNotNull())
-             .select(F.col("transaction_id").cast("string").alias("transaction_id"),
-                     F.col("product").alias("item")))
+    # The current time is the same for all rows of a batch, also when it is replayed.
+    orders = (lines.where(F.col("product").isNotNull())
+              .select("transaction_id", F.struct(F.col("product").alias("item"), F.current_timestamp().alias("at")).alias("seen"))
+              .groupBy("transaction_id").agg(F.collect_set("seen").alias("seen"))
+              .select("seen", F.current_timestamp().alias("now")))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, incidence_log, INCIDENCE_LOG_SCHEMA, before=batch_id).drop("batch")
-        fresh = batch.distinct()
-        touched = fresh.select("transaction_id").distinct()
-        old = seen.join(touched, "transaction_id", "left_semi").distinct()
-        new = fresh.join(old, ["transaction_id", "item"], "left_anti").persist()
-        a = new.select("transaction_id", F.col("item").alias("item"))
-        b_new = new.select("transaction_id", F.col("item").alias("other"))
-        b_old = old.select("transaction_id", F.col("item").alias("other"))
-        new_new = a.join(b_new, "transaction_id").where(F.col("item") != F.col("other"))
-        new_old = a.join(b_old, "transaction_id")
-        old_new = new_old.select("transaction_id", F.col("other").alias("item"), F.col("item").alias("other"))
-        deltas = (new_new.unionByName(new_old).unionByName(old_new)
-                  .groupBy("item", "other").agg(F.count(F.lit(1)).alias("co_count")))
-        write_batch(deltas, delta_log, batch_id)
-        write_batch(new, incidence_log, batch_id)
-        new.unpersist()
-
-    run_available(items.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir))
+        earlier = F.expr("array_distinct(transform(filter(seen, s -> s.at <> now), s -> s.item))")
+        old_new = batch.select(earlier.alias("old"), F.col("seen.item").alias("all"))
+        gained = (old_new.select("old", F.array_except("all", "old").alias("new"))
+                  .select("old", "new", F.explode("new").alias("item")))
+        inside = gained.select("item", F.explode("new").alias("other")).where("item <> other")
+        across = gained.select("item", F.explode("old").alias("other"))
+        pairs = inside.union(across).union(across.select("other", "item"))
+        write_batch(pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("co_count")), table_path, batch_id)
+
+    run_available(orders.writeStream.outputMode("update").foreachBatch(add)
+                  .option("checkpointLocation", checkpoint_dir))
     return current_pair_counts(spark, table_path)
 
 
 def current_pair_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    log = read_batches(spark, f"{table_path.rstrip('/')}/deltas", PAIR_LOG_SCHEMA)
+    log = read_batches(spark, table_path, PAIR_LOG_SCHEMA)
     return (log.groupBy("item", "other").agg(F.sum("co_count").cast("bigint").alias("co_count"))
             .where(F.col("co_count") > 0))
 

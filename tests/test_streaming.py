@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from copurchase.operators import baskets, cooccurrence, recommend
 from copurchase.streaming import jobs
+from copurchase.streaming.batchlog import read_batches, write_batch
 
 T0 = dt.datetime(2024, 3, 1, 9, 0, 0)
 
@@ -104,3 +105,11 @@ def test_cart_recommendations_stream(spark, scratch):
     assert got == want
     assert ("k1", 1, "c") in got and ("k2", 1, "d") in got
     assert F is not None
+
+
+def test_unfinished_batch_is_not_read(spark, scratch):
+    base = os.path.join(scratch, "log")
+    for batch in (0, 1):
+        write_batch(spark.range(3).selectExpr("id AS n"), base, batch)
+    os.remove(os.path.join(base, "batch=1", "_SUCCESS"))
+    assert {r["batch"] for r in read_batches(spark, base, "n bigint").collect()} == {0}
