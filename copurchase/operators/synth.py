@@ -7,6 +7,9 @@ work is partitioned or retried.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,9 +136,14 @@ def plant_associations(lines: DataFrame, pairs: list[tuple[int, str, str]]) -> D
     """
     shared_dir(lines.sparkSession)
     base = lines.select(*SYNTH_COLUMNS).withColumn("planted_pair_id", F.lit(None).cast("int"))
+    if not pairs:
+        return base
+    # One pass over the table finds the rows that any pattern matches; each pair then reads only these.
+    any_match = reduce(or_, [_matches(pattern) for _, x, y in pairs for pattern in (x, y)])
+    matching = base.where(any_match).checkpoint()
     added = None
     for pair_id, x, y in sorted(pairs):
-        current = base if added is None else base.unionByName(added)
+        current = matching if added is None else matching.unionByName(added)
         donor_key = F.struct(*[F.col(c) for c in
                                ["transaction_id", "product", "sale_price", "rating", "description",
                                 "category", "sub_category", "brand", "market_price", "type"]])

@@ -1,10 +1,12 @@
 """Incremental refresh of the invoice rules as new lines arrive.
 
-The store folder holds versioned tables: ``baskets/v=<n>`` and ``rules/v=<n>``.
-A version becomes visible only when its marker ``<table>/_committed/<n>`` is
-renamed into place after the data is fully written; readers take the highest
-committed version, so they never see a half-written table, and a failed
-refresh leaves the previous version in force.
+The store folder holds versioned tables: ``baskets/v=<n>`` has the item sets
+that load ``n`` brought for its invoices, and ``rules/v=<n>`` the rules mined
+after it. A version becomes visible only when its marker ``<table>/_committed/<n>``
+is renamed into place after the data is fully written, so readers never see a
+half-written table and a failed refresh leaves the previous rules in force. A
+load writes no basket of earlier ones again: an invoice's basket is the union
+of its sets over all committed versions.
 """
 
 from __future__ import annotations
@@ -25,14 +27,17 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Committed versions of a versioned table, ascending."""
+    fs, hpath, _ = _fs(spark, f"{table_dir.rstrip('/')}/_committed")
+    if not fs.exists(hpath):
+        return []
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(hpath) if s.getPath().getName().isdigit())
+
+
 def committed_version(spark: SparkSession, table_dir: str) -> int | None:
     """Highest committed version of a versioned table, or None."""
-    fs, hpath, jvm = _fs(spark, f"{table_dir.rstrip('/')}/_committed")
-    if not fs.exists(hpath):
-        return None
-    versions = [int(s.getPath().getName()) for s in fs.listStatus(hpath)
-                if s.getPath().getName().isdigit()]
-    return max(versions) if versions else None
+    return max(committed_versions(spark, table_dir), default=None)
 
 
 def _commit(spark: SparkSession, table_dir: str, version: int) -> None:
@@ -59,28 +64,24 @@ def read_rules(spark: SparkSession, store_dir: str) -> DataFrame | None:
                         "confidence double, lift double")
 
 
-def fold_baskets(stored: DataFrame | None, new_lines: DataFrame) -> DataFrame:
-    """Stored baskets with the new lines merged in; a new line may extend a stored invoice.
+def current_items(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``(transaction_id, item)`` of all loads so far; an item that came in two loads has two rows."""
+    table_dir = f"{store_dir.rstrip('/')}/baskets"
+    paths = [f"{table_dir}/v={version}" for version in committed_versions(spark, table_dir)]
+    stored = spark.read.schema(BASKET_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], BASKET_SCHEMA)
+    return stored.select("transaction_id", F.explode("items").alias("item"))
 
-    Only invoices present in the new lines change; the merge is a full outer
-    join on the invoice id with an array union of both item sets.
-    """
-    fresh = basket_ops.encode_baskets(basket_ops.invoice_items(new_lines))
-    if stored is None:
-        return fresh
-    a, b = stored.alias("a"), fresh.alias("b")
-    empty = F.array().cast("array<string>")
-    return (a.join(b, "transaction_id", "full_outer")
-            .select("transaction_id",
-                    F.array_sort(F.array_union(F.coalesce(F.col("a.items"), empty),
-                                               F.coalesce(F.col("b.items"), empty))).alias("items")))
+
+def current_baskets(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The baskets of all loads so far, one row per invoice."""
+    return basket_ops.encode_baskets(current_items(spark, store_dir))
 
 
 def refresh_invoice_rules(spark: SparkSession, new_lines: DataFrame, store_dir: str,
                           min_support: float = invoice.MIN_SUPPORT,
                           min_confidence: float = invoice.MIN_CONFIDENCE,
                           min_lift: float = invoice.MIN_LIFT) -> DataFrame:
-    """Merge ``new_lines`` into the stored baskets, re-mine, and replace the rules table.
+    """Add ``new_lines`` to the stored baskets, mine them all, and replace the rules table.
 
     The rules equal mining all lines received so far at once. Returns the rules
     now in force.
@@ -88,12 +89,10 @@ def refresh_invoice_rules(spark: SparkSession, new_lines: DataFrame, store_dir:
     store = store_dir.rstrip("/")
     basket_dir, rules_dir = f"{store}/baskets", f"{store}/rules"
     version = (committed_version(spark, basket_dir) or 0) + 1
-    merged = fold_baskets(read_current(spark, basket_dir, BASKET_SCHEMA), new_lines)
-    merged.write.mode("overwrite").parquet(f"{basket_dir}/v={version}")
+    fresh = basket_ops.encode_baskets(basket_ops.invoice_items(new_lines))
+    fresh.write.mode("overwrite").parquet(f"{basket_dir}/v={version}")
     _commit(spark, basket_dir, version)
-    stored = spark.read.schema(BASKET_SCHEMA).parquet(f"{basket_dir}/v={version}")
-    items = stored.select("transaction_id", F.explode("items").alias("item"))
-    sets = mining.frequent_itemsets(items, min_support)
+    sets = mining.frequent_itemsets(current_items(spark, store), min_support)
     kept = rules.filter_rules(rules.association_rules(sets, min_confidence), min_lift)
     kept.select(*rules.MAIN_COLUMNS).write.mode("overwrite").parquet(f"{rules_dir}/v={version}")
     _commit(spark, rules_dir, version)

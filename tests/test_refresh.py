@@ -36,8 +36,7 @@ def test_two_loads_equal_one(spark, scratch):
     sets = mining.frequent_itemsets(baskets.invoice_items(everything), 0.3)
     once = rules.filter_rules(rules.association_rules(sets, 0.3), 1.0)
     assert rule_set(second) == rule_set(once)
-    stored = {r["transaction_id"]: r["items"] for r in
-              refresh.read_current(spark, os.path.join(store, "baskets"), refresh.BASKET_SCHEMA).collect()}
+    stored = {r["transaction_id"]: r["items"] for r in refresh.current_baskets(spark, store).collect()}
     assert stored["4"] == ["A mug", "B cup"]
 
 
