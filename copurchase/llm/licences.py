@@ -44,8 +44,11 @@ ORDINARY = ["You need a driving license to rent a car.", "The bar lost its licen
             "The Apache helicopter landed.", "She studied at MIT for three years.", "The licensed guide knows the Mozilla office.",
             "Copyright law is taught on Mondays.", "Creative people share what they make.", "Permission to enter was granted.",
             "His fishing license ended in 2024.", "All rights of way are shown on the map.", "Terms of the contract are distributed by mail."]
-#: Every template holds one of these, and only paragraphs that do can be confirmed.
-NAMING = r"(?i)licen[cs]e|\bCC[ -]?(?:BY|0)|public domain|permission is hereby|redistribution and use"
+#: Without one of these, no text holds enough n-grams of a template to be confirmed.
+NAMING = (r"(?i)licen[cs]e|\b(?:gnu|a?gpl|apache|bsd|mozilla|mpl|creative|commons|cc|cc0|domain|dedicated|redistribution|binary|modification"
+          r"|permitted|permission|hereby|charge|obtaining)\b|\bby\W+(?:(?:sa|nc)\W+)?4\W+0\b|\b1\W+0\W+universal\b")
+#: Words on each side of a line break that a wrapped notice can reach: one less than the longest template has.
+WRAPPED_WORDS = max(len(name.split()) for names in TEMPLATES.values() for name in names) - 1
 
 
 def _grams(text: Column) -> Column:
@@ -57,16 +60,39 @@ def _grams(text: Column) -> Column:
     return F.concat(words, joined(2), joined(3))
 
 
+def _words(text: Column) -> Column:
+    """Words with a letter or digit, so that comment marks and rules are none."""
+    return F.filter(F.split(text, r"\s+"), lambda w: w.rlike(r"[\p{L}\p{N}]"))
+
+
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines that could name a licence: ``doc_id``, ``line`` (from 0) and ``text``; long lines in overlapping stretches."""
-    lines = (docs.where(F.col(text_col).rlike(NAMING))
-             .select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
-             .where(F.col("text").rlike(NAMING)))
+    """Texts that could name a licence: ``doc_id``, ``line`` (from 0), ``text`` and ``sides``.
+
+    These are all lines, long ones in overlapping stretches, and the words
+    around each line break within a paragraph, where a wrapped notice would be.
+    The latter have the number of the line before the break, and the words
+    before and after it as ``sides``; lines have no sides.
+    """
+    lines = F.split(text_col, "\n")
+    heads = F.transform(lines, lambda line: F.array_join(F.slice(_words(line), 1, WRAPPED_WORDS), " "))
+    # Exploding a single struct keeps the heads from being made anew for each line.
+    split = (docs.where(F.col(text_col).rlike(NAMING))
+             .select(F.col(id_col).alias("doc_id"), F.explode(F.array(F.struct(lines.alias("lines"), heads.alias("heads")))).alias("all")))
+    # An empty head, of a blank line, ends the paragraph.
+    following = lambda k: F.substring_index(F.concat(F.lit("\n"), F.array_join(F.slice("all.heads", k + 2, WRAPPED_WORDS), "\n"), F.lit("\n\n")), "\n\n", 1)
+    rows = split.select("doc_id", F.explode(F.transform("all.lines", lambda line, k: F.struct(
+        k.alias("line"), line.alias("text"), following(k).alias("following")))).alias("one")).select("doc_id", "one.*")
     words = F.split("text", r"\s+")
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - PARAGRAPH_WORDS // 2, F.lit(1)), F.lit(PARAGRAPH_WORDS // 2))
-    return (lines.withColumn("words", words).withColumn("start", F.explode(starts))
-            .select("doc_id", "line", F.array_join(F.slice("words", F.col("start"), PARAGRAPH_WORDS), " ").alias("text"))
-            .where(F.col("text").rlike(NAMING)))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - PARAGRAPH_WORDS // 2, F.lit(1)), F.lit(PARAGRAPH_WORDS // 2))
+    stretches = F.transform(starts, lambda k: F.struct(F.array_join(F.slice(words, k, PARAGRAPH_WORDS), " ").alias("text"),
+                                                       F.array().cast("array<string>").alias("sides")))
+    own = _words(F.col("text"))
+    before = F.array_join(F.slice(own, F.greatest(F.size(own) - (WRAPPED_WORDS - 1), F.lit(1)), WRAPPED_WORDS), " ")
+    after = F.array_join(F.slice(_words(F.col("following")), 1, WRAPPED_WORDS), " ")
+    around = F.when((before != "") & (after != ""), F.array(F.struct(F.concat_ws(" ", before, after).alias("text"), F.array(before, after).alias("sides"))))
+    return (rows.where(F.concat_ws(" ", "text", "following").rlike(NAMING))
+            .select("doc_id", "line", F.explode(F.concat(stretches, F.coalesce(around, F.slice(stretches, 1, 0)))).alias("one"))
+            .select("doc_id", "line", "one.*").where(F.col("text").rlike(NAMING)))
 
 
 @dataclass
@@ -112,13 +138,15 @@ def _licensed() -> Column:
 def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence notices in whole texts.
 
-    A paragraph (line) counts if the classifier gives some licence at least the
-    calibrated probability and the paragraph holds enough of the n-grams of one
-    of the predicted family's templates. Returns ``doc_id``, ``line`` (from 0),
-    ``family``, ``probability`` (of its being a licence at all), ``template``
-    (the one that fits best), ``similarity`` and ``text``. A notice in the overlap
-    of two stretches of a long line shows in both. Null and empty texts have no notices; rows with null or repeated
-    ids are read like any other; an empty table gives no rows.
+    A line, or the words around a line break, counts if the classifier gives
+    some licence at least the calibrated probability and the text holds enough
+    of the n-grams of one of the predicted family's templates. A notice that
+    wraps is reported once, at the last line from which enough of it follows. Returns ``doc_id``,
+    ``line`` (from 0), ``family``, ``probability`` (of its being a licence at
+    all), ``template`` (the one that fits best), ``similarity`` and ``text``.
+    A notice in the overlap of two stretches of a long line shows in both. Null
+    and empty texts have no notices; rows with null or repeated ids are read
+    like any other; an empty table gives no rows.
     """
     templates = docs.sparkSession.createDataFrame(
         [(family, name) for family, names in TEMPLATES.items() for name in names], "family string, text string")
@@ -126,10 +154,13 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
                  .groupBy("family").agg(F.collect_list("one").alias("templates")))
     scored = model.classifier.transform(_features(paragraphs(docs, id_col, text_col)))
     family = F.element_at(F.array(*map(F.lit, model.families)), F.col("prediction").cast("int") + 1)
-    likely = (scored.select("doc_id", "line", "text", "grams", family.alias("family"), _licensed().alias("probability"))
+    likely = (scored.select("doc_id", "line", "text", "sides", "grams", family.alias("family"), _licensed().alias("probability"))
               .where((F.col("family") != UNKNOWN) & (F.col("probability") >= model.threshold)))
-    fit = F.array_max(F.transform("templates", lambda t: F.struct(
-        (F.size(F.array_intersect(t["grams"], F.col("grams"))) / F.size(F.array_distinct(t["grams"]))).alias("similarity"), t["name"].alias("name"))))
-    compared = likely.join(F.broadcast(templates), "family").withColumn("fit", fit).where(F.col("fit.similarity") >= CONFIRMED)
+    share = lambda t, grams: F.size(F.array_intersect(t["grams"], grams)) / F.size(F.array_distinct(t["grams"]))
+    fit = F.array_max(F.transform("templates", lambda t: F.struct(share(t, F.col("grams")).alias("similarity"), t["name"].alias("name"))))
+    # What one side of a line break confirms by itself is found there.
+    on_one_side = F.exists("sides", lambda side: F.exists("templates", lambda t: share(t, _grams(side)) >= CONFIRMED))
+    compared = (likely.join(F.broadcast(templates), "family").withColumn("fit", fit)
+                .where((F.col("fit.similarity") >= CONFIRMED) & ~on_one_side))
     return compared.select("doc_id", "line", "family", "probability", F.col("fit.name").alias("template"),
                            F.col("fit.similarity").alias("similarity"), "text")

@@ -180,6 +180,30 @@ def test_licence_notices(documents):
     assert {(r.doc_id, r.line, r.family) for r in rows} == {(0, 1, "MIT"), (4, 0, "GPL-3.0")}
 
 
+def test_licence_notices_without_the_word_and_over_lines(documents):
+    docs = documents(["Released under GPL-3.0.", "This work is licensed under Creative Commons Attribution 4.0 International.",
+                      "/*\n * This library is free software; you can redistribute it and/or\n"
+                      " * modify it under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n"
+                      " * version 2.1 of the License, or (at your option) any later version.\n */",
+                      "Released\nunder\nthe\nApache\nLicense,\nVersion\n2.0.", "Released under the MIT\n\nLicense plates are sold here.",
+                      "First line.\nReleased under the MIT License.\nLast line."])
+    rows = licences.find_licences(docs, licences.fit_licences(docs)).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in rows) == [
+        (0, 0, "GPL-3.0"), (1, 0, "CC-BY"), (2, 2, "LGPL"), (3, 4, "Apache-2.0"), (5, 1, "MIT")]
+
+
+def test_texts_that_a_template_confirms_pass_the_prefilter():
+    grams = lambda words: {tuple(words[k:k + n]) for n in (1, 2, 3) for k in range(len(words) - n + 1)}
+    draw = random.Random(7)
+    for name in (name for names in licences.TEMPLATES.values() for name in names):
+        words = re.findall(r"\w+", name.lower())
+        for _ in range(5000):
+            drop, cut = draw.random() * 0.6, draw.random() * 0.3
+            text = [w for word in words for w in ([] if draw.random() < drop else [word]) + ["x"] * (draw.random() < cut)]
+            if len(grams(words) & grams(text)) >= licences.CONFIRMED * len(grams(words)):
+                assert re.search(licences.NAMING, " ".join(text)), text
+
+
 def test_empty_tables_give_no_rows(documents, word_tokenizer_path, piece_model_path):
     none = documents([])
     for result in (windows.remove_repeated_windows(none), suffixes.remove_repeated_strings(none), simhash.near_duplicates(none),
