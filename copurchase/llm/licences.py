@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -16,6 +17,8 @@ FEATURES = 1 << 14
 PARAGRAPH_WORDS = 60
 #: Share of a template's n-grams that a paragraph has to hold to confirm a prediction.
 CONFIRMED = 0.6
+#: Families below this probability are not compared.
+NEGLIGIBLE = 0.01
 
 #: Licence families (SPDX identifiers) and how notices name or begin them.
 TEMPLATES = {
@@ -36,6 +39,8 @@ TEMPLATES = {
 #: Sentences in which notices name a licence.
 FRAMES = ["{}", "Licensed under the {}.", "Licensed under {}.", "Released under the {}.", "This work is licensed under the {}.",
           "This file is distributed under the terms of the {}.", "See the {} for details.", "Copyright the authors. {}. All rights reserved."]
+#: Sentences that offer a choice of two licences.
+CHOICES = ["Licensed under either the {} or the {}.", "Dual-licensed under {} and {}."]
 #: Sentences with the same words that are no notices.
 ORDINARY = ["You need a driving license to rent a car.", "The bar lost its license after version 3 of the rules.",
             "Released under the old bridge, the fish swam away.", "This work is hard.", "Licensed plumbers work in public.",
@@ -118,6 +123,9 @@ def fit_licences(docs: DataFrame, text_col: str = "text", ordinary_docs: int = 3
     families = [UNKNOWN, *TEMPLATES]
     notices = [(frame.format(name), float(families.index(family)))
                for family, names in TEMPLATES.items() for name in names for frame in FRAMES]
+    # With either family as its label, a choice of two trains the classifier to share the probability out.
+    notices += [(choice.format(one, other), float(families.index(family)))
+                for a, b in permutations(TEMPLATES, 2) for choice in CHOICES for one, other in zip(TEMPLATES[a], TEMPLATES[b]) for family in (a, b)]
     known = docs.sparkSession.createDataFrame([*notices, *((text, 0.0) for text in ORDINARY * 4)], "text string, label double")
     share = ordinary_docs / max(1, docs.count())
     plain = (docs.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share * 1_000_000)
@@ -139,8 +147,10 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
     """Licence notices in whole texts.
 
     A line, or the words around a line break, counts if the classifier gives
-    some licence at least the calibrated probability and the text holds enough
-    of the n-grams of one of the predicted family's templates. A notice that
+    some licence at least the calibrated probability. Each family that is not
+    negligible then gives a row if the text holds enough of the n-grams of one of
+    its templates, and some that no better family explains: a notice of two
+    licences gives two rows, one of the AGPL none for the GPL. A notice that
     wraps is reported once, at the last line from which enough of it follows. Returns ``doc_id``,
     ``line`` (from 0), ``family``, ``probability`` (of its being a licence at
     all), ``template`` (the one that fits best), ``similarity`` and ``text``.
@@ -149,18 +159,36 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
     like any other; an empty table gives no rows.
     """
     templates = docs.sparkSession.createDataFrame(
-        [(family, name) for family, names in TEMPLATES.items() for name in names], "family string, text string")
-    templates = (templates.select("family", F.struct(F.col("text").alias("name"), _grams(F.col("text")).alias("grams")).alias("one"))
-                 .groupBy("family").agg(F.collect_list("one").alias("templates")))
+        [(family, model.families.index(family), name) for family, names in TEMPLATES.items() for name in names], "family string, number int, text string")
+    templates = (templates.select("family", "number", F.struct(F.col("text").alias("name"), F.array_distinct(_grams(F.col("text"))).alias("grams")).alias("one"))
+                 .groupBy("family", "number").agg(F.collect_list("one").alias("templates"))
+                 .agg(F.collect_list(F.struct("family", "number", "templates")).alias("families")))
     scored = model.classifier.transform(_features(paragraphs(docs, id_col, text_col)))
-    family = F.element_at(F.array(*map(F.lit, model.families)), F.col("prediction").cast("int") + 1)
-    likely = (scored.select("doc_id", "line", "text", "sides", "grams", family.alias("family"), _licensed().alias("probability"))
-              .where((F.col("family") != UNKNOWN) & (F.col("probability") >= model.threshold)))
-    share = lambda t, grams: F.size(F.array_intersect(t["grams"], grams)) / F.size(F.array_distinct(t["grams"]))
-    fit = F.array_max(F.transform("templates", lambda t: F.struct(share(t, F.col("grams")).alias("similarity"), t["name"].alias("name"))))
-    # What one side of a line break confirms by itself is found there.
-    on_one_side = F.exists("sides", lambda side: F.exists("templates", lambda t: share(t, _grams(side)) >= CONFIRMED))
-    compared = (likely.join(F.broadcast(templates), "family").withColumn("fit", fit)
-                .where((F.col("fit.similarity") >= CONFIRMED) & ~on_one_side))
-    return compared.select("doc_id", "line", "family", "probability", F.col("fit.name").alias("template"),
-                           F.col("fit.similarity").alias("similarity"), "text")
+    likely = (scored.select("doc_id", "line", "text", "sides", "grams", vector_to_array("probability").alias("each"), _licensed().alias("probability"))
+              .where(F.col("probability") >= model.threshold))
+
+    def share(template: Column, grams: Column) -> Column:
+        return F.size(F.array_intersect(template["grams"], grams)) / F.size(template["grams"])
+
+    def compare(family: Column) -> Column:
+        fit = F.array_max(F.transform(family["templates"], lambda t: F.struct(share(t, F.col("grams")).alias("similarity"), t["name"].alias("name"))))
+        held = F.array_intersect(F.flatten(F.transform(family["templates"], lambda t: t["grams"])), F.col("grams"))
+        # What one side of a line break confirms by itself is found there.
+        on_one_side = F.exists("sides", lambda side: F.exists(family["templates"], lambda t: share(t, _grams(side)) >= CONFIRMED))
+        return F.struct(family["family"].alias("family"), fit.alias("fit"), F.get("each", family["number"]).alias("probability"),
+                        held.alias("held"), on_one_side.alias("on_one_side"))
+
+    def stands_alone(family: Column) -> Column:
+        """Whether it holds words that no other family does; of families that hold the same, the best one counts."""
+        rank = lambda f: F.struct(f["fit"]["similarity"], f["probability"], f["family"])
+        others = F.filter("confirmed", lambda f: (f["family"] != family["family"])
+                          & ((F.size(F.array_except(f["held"], family["held"])) > 0) | (rank(f) > rank(family))))
+        own = F.array_except(family["held"], F.flatten(F.transform(others, lambda f: f["held"])))
+        return F.exists(own, lambda gram: gram.rlike(r"\p{L}"))
+
+    likely = likely.crossJoin(F.broadcast(templates))
+    possible = F.filter("families", lambda f: F.get("each", f["number"]) >= NEGLIGIBLE)
+    compared = (likely.withColumn("confirmed", F.filter(F.transform(possible, compare), lambda f: f["fit"]["similarity"] >= CONFIRMED))
+                .withColumn("found", F.explode(F.filter("confirmed", stands_alone))).where("NOT found.on_one_side"))
+    return compared.select("doc_id", "line", "found.family", "probability", F.col("found.fit.name").alias("template"),
+                           F.col("found.fit.similarity").alias("similarity"), "text")

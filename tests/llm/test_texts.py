@@ -192,6 +192,16 @@ def test_licence_notices_without_the_word_and_over_lines(documents):
         (0, 0, "GPL-3.0"), (1, 0, "CC-BY"), (2, 2, "LGPL"), (3, 4, "Apache-2.0"), (5, 1, "MIT")]
 
 
+def test_notices_of_several_licences(documents):
+    docs = documents(["Licensed under either the MIT License or the Apache License, Version 2.0", "GNU Affero General Public License, version 3",
+                      "Released under the GPL-2.0 license or the MPL-2.0 license.", "This work is licensed under CC BY-SA 4.0.",
+                      "Licensed under the Apache License, Version 2.0.", "Licensed under the GNU General Public License, version 2 or version 3."])
+    rows = licences.find_licences(docs, licences.fit_licences(docs)).collect()
+    assert sorted((r.doc_id, r.family) for r in rows) == [
+        (0, "Apache-2.0"), (0, "MIT"), (1, "AGPL-3.0"), (2, "GPL-2.0"), (2, "MPL-2.0"), (3, "CC-BY-SA"), (4, "Apache-2.0"),
+        (5, "GPL-2.0"), (5, "GPL-3.0")]
+
+
 def test_texts_that_a_template_confirms_pass_the_prefilter():
     grams = lambda words: {tuple(words[k:k + n]) for n in (1, 2, 3) for k in range(len(words) - n + 1)}
     draw = random.Random(7)
