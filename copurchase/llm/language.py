@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,23 +59,36 @@ class LanguageModel:
         return kernel(found, landmarks) @ self.weights
 
 
+def training_texts(rows: DataFrame, per_language: int) -> DataFrame | None:
+    """About ``per_language`` different rows of each language: ``lang``, ``draw`` and ``text``.
+
+    Rows are drawn by a hash of ``doc_id`` and ``text``, so null and repeated
+    ids are drawn like others; copies count once. None if there is no row.
+    """
+    drawn = rows.withColumn("draw", F.xxhash64("doc_id", "text"))
+    counts = {r["lang"]: r["n"] for r in drawn.groupBy("lang").agg(F.approx_count_distinct("draw", 0.02).alias("n")).collect()}
+    if not counts:
+        return None
+    # A fifth more than needed, for the estimate and chance; fit_languages keeps the first.
+    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 1.2 * per_language / n)]), F.col("lang"))
+    return drawn.where(F.col("draw") / F.lit(2.0 ** 64) + 0.5 <= share).select("lang", "draw", "text").dropDuplicates(["lang", "draw"])
+
+
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   per_language: int = 600, landmarks_per_language: int = 50, ridge: float = 1.0) -> LanguageModel | None:
     """Fit one kernel ridge regression for each language against the rest, on Nyström features.
 
-    Trains on about ``per_language`` rows of each language (all, if it has
-    fewer), chosen by a hash of their id; the first of them serve as landmarks.
+    Trains on ``per_language`` different rows of each language at most (all, if
+    it has fewer), chosen by a hash of id and text; the first of them serve as
+    landmarks.
     Rows with a null text or language are left out. Without any labelled row
     the result is None.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
+    chosen = training_texts(rows, per_language)
+    if chosen is None:
         return None
-    draw = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1_000_000)) / F.lit(1e6)
-    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)]), F.col("lang"))
-    chosen = rows.where(draw < share).select("lang", draw.alias("draw"), F.lower("text").alias("text"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (part for batch in text_blocks(batches) for part in _parts(batch)):
@@ -83,8 +96,10 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pa.RecordBatch.from_arrays([block.column("lang"), block.column("draw"),
                                               pa.array([b.tobytes() for b in bits], pa.binary())], ["lang", "draw", "bits"])
 
-    sample = sorted((r["draw"], r["lang"], bytes(r["bits"])) for r in
-                    chosen.mapInArrow(packed, "lang string, draw double, bits binary").collect())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    first = (chosen.select("lang", "draw", F.lower("text").alias("text")).mapInArrow(packed, "lang string, draw bigint, bits binary")
+             .withColumn("place", place).where(F.col("place") <= per_language))
+    sample = sorted((r["draw"], r["lang"], bytes(r["bits"])) for r in first.collect())
     if not sample:
         return None
     languages = sorted({lang for _, lang, _ in sample})

@@ -173,6 +173,17 @@ def test_texts_without_letters_have_no_language(documents):
     assert language.fit_languages(docs.limit(0)) is None
 
 
+def test_training_rows_are_bounded_without_ids(documents, monkeypatch):
+    sizes = []
+    kernel = language.kernel
+    monkeypatch.setattr(language, "kernel", lambda left, right: sizes.append(len(left)) or kernel(left, right))
+    docs = documents([f"number {k} of many" for k in range(2000)] + ["the same again"] * 2000, [None] * 4000)
+    assert language.fit_languages(docs, per_language=50, landmarks_per_language=5).languages == ["en"]
+    assert max(sizes) == 50
+    copies = documents(["the same again"] * 2000, [None] * 2000)
+    assert language.fit_languages(copies, per_language=50).landmarks.shape[0] == 1
+
+
 def test_licence_notices(documents):
     docs = documents(["Some text.\nReleased under the MIT License.", "You lost your driving license.", None, "",
                       "word " * 100 + "This work is licensed under the GNU General Public License, version 3. " + "word " * 100])
