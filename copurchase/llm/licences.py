@@ -132,7 +132,7 @@ def fit_licences(docs: DataFrame, text_col: str = "text", ordinary_docs: int = 3
              .select(F.explode(F.split(text_col, "\n")).alias("text"), F.lit(0.0).alias("label")).where(~F.col("text").rlike(NAMING)))
     held = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
     rows = (_features(known.withColumn("held", F.lit(False)).union(plain.withColumn("held", held)))
-            .select("features", "label", "held").coalesce(4).cache())
+            .select("features", "label", "held").repartition(4).cache())
     classifier = LogisticRegression(regParam=1e-3, maxIter=40, family="multinomial").fit(rows.where("NOT held"))
     reached = classifier.transform(rows.where("held")).agg(F.percentile_approx(_licensed(), 0.999)).first()[0]
     rows.unpersist()
