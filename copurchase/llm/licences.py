@@ -36,6 +36,8 @@ TEMPLATES = {
     "MIT": ["MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "MPL-2.0 license"],
 }
+#: Words that templates share with other licences or ordinary text; by these alone none is confirmed.
+SHARED = ["license", "version", "public", "the", "to", "by", "dedicated", "universal", "clause", "international"]
 #: Sentences in which notices name a licence.
 FRAMES = ["{}", "Licensed under the {}.", "Licensed under {}.", "Released under the {}.", "This work is licensed under the {}.",
           "This file is distributed under the terms of the {}.", "See the {} for details.", "Copyright the authors. {}. All rights reserved."]
@@ -168,7 +170,9 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
               .where(F.col("probability") >= model.threshold))
 
     def share(template: Column, grams: Column) -> Column:
-        return F.size(F.array_intersect(template["grams"], grams)) / F.size(template["grams"])
+        held = F.array_intersect(template["grams"], grams)
+        named = F.exists(held, lambda gram: gram.rlike(r"^\p{L}[\p{L}\p{N}]*$") & ~gram.isin(SHARED))
+        return F.when(named, F.size(held) / F.size(template["grams"])).otherwise(0.0)
 
     def compare(family: Column) -> Column:
         fit = F.array_max(F.transform(family["templates"], lambda t: F.struct(share(t, F.col("grams")).alias("similarity"), t["name"].alias("name"))))

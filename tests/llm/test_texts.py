@@ -197,10 +197,10 @@ def test_licence_notices_without_the_word_and_over_lines(documents):
                       " * modify it under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n"
                       " * version 2.1 of the License, or (at your option) any later version.\n */",
                       "Released\nunder\nthe\nApache\nLicense,\nVersion\n2.0.", "Released under the MIT\n\nLicense plates are sold here.",
-                      "First line.\nReleased under the MIT License.\nLast line."])
+                      "First line.\nReleased under the MIT License.\nLast line.", "Licensed under the Mozilla Public\nLicense, Version 2.0."])
     rows = licences.find_licences(docs, licences.fit_licences(docs)).collect()
     assert sorted((r.doc_id, r.line, r.family) for r in rows) == [
-        (0, 0, "GPL-3.0"), (1, 0, "CC-BY"), (2, 2, "LGPL"), (3, 4, "Apache-2.0"), (5, 1, "MIT")]
+        (0, 0, "GPL-3.0"), (1, 0, "CC-BY"), (2, 2, "LGPL"), (3, 3, "Apache-2.0"), (5, 1, "MIT"), (6, 0, "MPL-2.0")]
 
 
 def test_notices_of_several_licences(documents):
