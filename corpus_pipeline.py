@@ -20,7 +20,10 @@ from copurchase.session import new_run_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents for which no language can be told: null texts and texts without a letter."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
+    model = language.fit_languages(docs)
+    if model is None:  # no document has a label to learn from
+        return docs.where(language.has_letter(F.col("text")))
+    found = language.identify_languages(docs, model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 
