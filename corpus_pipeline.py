@@ -28,10 +28,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+    """Keep one row of each near-duplicate group: that with the smallest id, null ids last.
+
+    Rows are told apart by a hash of id and text, which stays the same however
+    often the table is read; of full copies, which share it, one row stays.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    rows = keyed.groupBy("row_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    order = F.struct(F.col("id").isNull(), "id", "row_key")
+    first = (rows.join(groups, "row_key").groupBy("component_id").agg(F.min_by(F.struct("row_key", "copies"), order).alias("first"))
+             .select("first.*"))
+    kept = keyed.join(first, "row_key")
+    # Only rows that have copies need to be brought together.
+    return kept.where("copies = 1").union(kept.where("copies > 1").dropDuplicates(["row_key"])).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

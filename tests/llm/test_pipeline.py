@@ -8,3 +8,12 @@ import corpus_pipeline
 def test_documents_without_labels_stay(spark, documents):
     docs = documents(["hello there", None, "12 -- !", "guten Tag"]).withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 3]
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark, documents):
+    texts = {name: " ".join(f"{name}{k}" for k in range(60)) for name in "abcd"}
+    rows = [(1, "a"), (1, "a"), (7, "a"), (None, "b"), (None, "b"), (None, "c"), (5, "c"), (None, "d"), (1, "d")]
+    docs = documents([texts[name] for _, name in rows], [i for i, _ in rows])
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text[0], r.doc_id) for r in kept.collect()) == [("a", 1), ("b", None), ("c", 5), ("d", 1)]
