@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.llm import language, licences, packing, pieces, search, sharding, simhash, suffixes, windows
+from copurchase.llm import language, licences, packing, pieces, search, sharding, simhash, suffixes, toxicity, windows
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,11 @@ def cut_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without 400-byte strings that occur more than once."""
     left = suffixes.remove_repeated_strings(_documents(spark, data_dir))
     return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labels of three quarters of the documents."""
+    docs, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    kept_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.fit_toxicity(docs, labels.where(~kept_out)))
+    return scored.select("row.doc_id", "score").select("doc_id", kept_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
