@@ -24,8 +24,10 @@ def write(path, text):
 def test_positional_names():
     assert cleaning.positional_names(3) == ["transaction_id", "stock_code", "product_name"]
     assert cleaning.positional_names(10)[-2:] == ["column_9", "column_10"]
-    assert cleaning.header_needs_repair(["InvoiceNo"] * 8)
-    assert not cleaning.header_needs_repair(["a", "b"])
+    assert cleaning.column_names(["InvoiceNo"] * 8) == cleaning.positional_names(8)
+    assert cleaning.column_names([None, ""]) == ["transaction_id", "stock_code"]
+    assert cleaning.column_names(["a", "b"]) == ["a", "b"]
+    assert cleaning.column_names(["a", None, " ", "b"], width=5) == ["a", "column_2", "column_3", "b", "column_5"]
 
 
 def test_csv_cleaning_rules(spark, scratch):
@@ -192,6 +194,7 @@ def _workbook(path, rows):
     """A minimal workbook with inline text cells."""
     import zipfile
 
+    os.makedirs(os.path.dirname(path), exist_ok=True)
     cells = "".join("<row>" + "".join(f'<c t="inlineStr"><is><t>{v}</t></is></c>' for v in row) + "</row>" for row in rows)
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -221,7 +224,67 @@ def test_json_document_without_ids_is_refused(spark, scratch):
         readers.read_json_columns(spark, f"{scratch}/c")
 
 
-def test_quoted_line_breaks_can_be_read(spark, scratch):
-    path = write(f"{scratch}/lines.csv", 'transaction_id,product_name\n1,"red\nmug"\n1,jug\n')
-    lines = loader.load_transactions(spark, path, multiline=True)
-    assert {(r.transaction_id, r.product_name) for r in lines.collect()} == {("1", "red\nmug"), ("1", "jug")}
+def test_columns_beside_blank_header_cells_keep_their_names(spark, scratch):
+    _workbook(f"{scratch}/books/a.xlsx", [["transaction_id", "", "", "product_name"], ["1", "x", "y", "apple"]])
+    path = write(f"{scratch}/lines.csv", "transaction_id,product_name,,\n1,apple,,\n1,pear,,z\n")
+    assert {r.product_name for r in readers.read_xlsx_folder(spark, f"{scratch}/books").collect()} == {"apple"}
+    lines = loader.load_transactions(spark, path).collect()
+    assert {(r.transaction_id, r.product_name) for r in lines} == {("1", "apple"), ("1", "pear")}
+
+
+def test_json_document_whose_ids_are_all_null_loads(spark, scratch):
+    write(f"{scratch}/r/a.json", json.dumps([{"transaction_id": None, "product_name": "mug"}] * 2))
+    write(f"{scratch}/r/b.json", json.dumps([{"transaction_id": "1", "product_name": "jug"}]))
+    lines = loader.load_transactions(spark, f"{scratch}/r", regroup=False).collect()
+    assert sorted((r.transaction_id, r.product_name) for r in lines) == [("1", "jug"), ("Unknown", "mug"), ("Unknown", "mug")]
+
+
+@pytest.mark.parametrize("multiline", [None, True])
+def test_quoted_line_breaks_are_read(spark, scratch, multiline):
+    path = write(f"{scratch}/lines.csv", 'transaction_id,product_name\n1,"red\nmug, large"\n1,jug\n')
+    lines = loader.load_transactions(spark, path, multiline=multiline)
+    assert {(r.transaction_id, r.product_name) for r in lines.collect()} == {("1", "red\nmug, large"), ("1", "jug")}
+
+
+@pytest.mark.parametrize("record", ["2,B", "2,B,cup,1,2", '2,"B\ncup",1'])
+def test_a_broken_csv_record_fails_with_its_file(spark, scratch, record):
+    path = write(f"{scratch}/lines.csv", f"transaction_id,stock_code,product_name,quantity\n1,A,mug,1\n{record}\n")
+    with pytest.raises(Exception, match="broken record in .*lines.csv"):
+        ingest.ingest_files(spark, path, f"{scratch}/out", regroup=False)
+
+
+def test_files_with_another_header_fail(spark, scratch):
+    write(f"{scratch}/in/a.csv", "transaction_id,product_name\n1,mug\n")
+    write(f"{scratch}/in/b.csv", "product_name,transaction_id\njug,2\n")
+    with pytest.raises(Exception, match="header"):
+        readers.read_csv(spark, f"{scratch}/in").collect()
+
+
+def test_unreadable_numbers_are_reported(spark, scratch):
+    path = write(f"{scratch}/lines.csv", HEADER + '\n1,A,mug,"1,200",2024-01-01T00:00:00,1,2,c\n1,A,mug,,2024-01-01T00:00:00,1,2,c\n')
+    with pytest.warns(UserWarning, match="quantity.*1"):
+        assert {r.quantity for r in ingest.ingest_files(spark, path).collect()} == {0.0}
+    empty = write(f"{scratch}/empty.csv", HEADER + "\n")
+    assert ingest.ingest_files(spark, empty).count() == 0
+
+
+def test_broken_records_are_set_aside(spark, scratch):
+    # Deliberately broken records: too few and too many fields, text in a number, over two lines.
+    text = "\n".join([" transaction_id ,stock_code,product_name,quantity,sale_price", "1,A,mug,2,1.5", "1,A", "2,B,cup,3 pcs,1",
+                      '2,"B\n1","cup, ""big""",,', '3,"C\n1",jug,1,free', "3,C,jug,1,2,3", "4,,jug,1,1"]) + "\n"
+    write(f"{scratch}/in/lines.csv", text)
+    with pytest.warns(UserWarning, match="'fields': 2, 'number': 2"):
+        rows = ingest.ingest_csv_with_quarantine(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/aside").collect()
+    assert sorted(map(str, map(tuple, rows))) == sorted(map(str, [
+        ("1", None, "A mug", 2.0, 1.5), ("2", None, 'B\n1 cup, "big"', 0.0, 0.0), ("4", None, "Unknown", 1.0, 1.0),
+        ("1", "fields", None, None, None), ("2", "number", None, None, None), ("3", "number", None, None, None), ("3", "fields", None, None, None)]))
+    aside = spark.read.parquet(f"{scratch}/aside").collect()
+    assert {(r.broken_record, r.reason) for r in aside} == {("1,A", "fields"), ("2,B,cup,3 pcs,1", "number"), ('3,"C\n1",jug,1,free', "number"), ("3,C,jug,1,2,3", "fields")}
+    assert all(r.file.endswith("lines.csv") for r in aside)
+    assert spark.read.parquet(f"{scratch}/out").count() == 3
+
+
+def test_whole_files_leave_the_quarantine_empty(spark, scratch):
+    path = write(f"{scratch}/lines.csv", "transaction_id,product_name,quantity,sale_price\n1,mug,1,1\n")
+    assert [tuple(r) for r in ingest.ingest_csv_with_quarantine(spark, path, None, f"{scratch}/aside").collect()] == [("1", None, "mug", 1.0, 1.0)]
+    assert spark.read.parquet(f"{scratch}/aside").count() == 0
