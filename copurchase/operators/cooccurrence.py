@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from copurchase.operators.mining import json_bytes, maybe_broadcast
+
 
 def pair_counts(incidence: DataFrame) -> DataFrame:
     """Unordered pairs ``(item_a < item_b)`` with the number of baskets holding both."""
@@ -31,15 +33,44 @@ def cooccurrence(incidence: DataFrame) -> DataFrame:
             .select("item", "other", "co_count"))
 
 
-def similar_products(cooc: DataFrame, n: int = 10, products: DataFrame | None = None) -> DataFrame:
+def cooccurrence_of(incidence: DataFrame, products: DataFrame) -> DataFrame:
+    """Ordered pairs ``(item, other)`` with their counts, only for items in ``products`` (a table with a column ``item``).
+
+    Only baskets that hold a listed product are paired up, and only from its side,
+    so the work grows with how often listed products are sold.
+    """
+    asked = products.select("item").distinct()
+    own = incidence.join(maybe_broadcast(asked, json_bytes(asked)), "item", "left_semi")
+    others = incidence.select("transaction_id", F.col("item").alias("other"))
+    return (own.select("transaction_id", "item").join(others, "transaction_id").where(F.col("item") != F.col("other"))
+            .groupBy("item", "other").agg(F.count(F.lit(1)).alias("co_count")))
+
+
+def counts_of_pairs(incidence: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``co_count`` of each given pair ``(item_a, item_b)``; pairs never in one basket are left out.
+
+    Each pair is looked up in the baskets of its rarer item alone: those rows
+    then look for the other item in the same basket, a join whose keys are all
+    different baskets, however popular the items are.
+    """
+    pairs = pairs.select("item_a", "item_b").distinct()
+    reach = incidence.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    known = (pairs.join(reach.select(F.col("item").alias("item_a"), F.col("n").alias("n_a")), "item_a")
+             .join(reach.select(F.col("item").alias("item_b"), F.col("n").alias("n_b")), "item_b"))
+    first = F.col("n_a") <= F.col("n_b")
+    lookups = known.select("item_a", "item_b", F.when(first, F.col("item_a")).otherwise(F.col("item_b")).alias("item"),
+                           F.when(first, F.col("item_b")).otherwise(F.col("item_a")).alias("wanted"))
+    asked = incidence.join(maybe_broadcast(lookups, json_bytes(lookups)), "item").select("transaction_id", "item_a", "item_b", "wanted")
+    return (asked.join(incidence.select("transaction_id", F.col("item").alias("wanted")), ["transaction_id", "wanted"])
+            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("co_count")))
+
+
+def similar_products(cooc: DataFrame, n: int = 10) -> DataFrame:
     """For each item, the ``n`` products most often in the same basket.
 
     Ranked by co_count descending, ties by the other product ascending; the item
-    itself and zero counts never appear. ``products`` optionally restricts the
-    items asked about (a one-column ``item`` table).
+    itself and zero counts never appear.
     """
-    if products is not None:
-        cooc = cooc.join(products.select("item"), "item", "left_semi")
     w = Window.partitionBy("item").orderBy(F.desc("co_count"), F.asc("other"))
     return (cooc.where(F.col("co_count") > 0)
             .withColumn("rank", F.row_number().over(w).cast("int"))

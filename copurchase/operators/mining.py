@@ -9,9 +9,9 @@ Two miners give the same rows:
 
 * :func:`apriori` - level-wise and purely relational. Frequent items get
   numbers, and each basket is kept once, as the sorted numbers of its frequent
-  items. Every level expands the baskets anew along the frequent sets found so
-  far: these are broadcast when small, so baskets stay where they are and only
-  candidate counts shuffle, after partial aggregation. No candidate is stored.
+  items. Each level takes up the rows that the one before left: frequent sets
+  are broadcast when small, so baskets stay where they are and only
+  candidate counts shuffle, after partial aggregation.
   :func:`levelwise_frequent_itemsets` does the same and can resume.
 * :func:`fpgrowth` - Spark ML's parallel FP-Growth.
 
@@ -122,27 +122,24 @@ def _numbered_baskets(baskets: DataFrame, items: DataFrame) -> DataFrame:
             .where(F.size("tail") > 1).select("tail"))
 
 
-def _longer_sets(baskets: DataFrame, levels: list[tuple[DataFrame, int]], m: int) -> DataFrame:
-    """``(itemset, next, freq)``: the frequent sets one item longer than those of the last of ``levels``.
+def _grow(rows: DataFrame) -> DataFrame:
+    """Extend each row's frequent set by every item of its tail; the new tail holds the items after that one."""
+    return (rows.select("itemset", "tail", F.posexplode("tail").alias("pos", "next")).where("pos + 1 < size(tail)")
+            .select(F.concat("itemset", F.array("next")).alias("itemset"), F.expr("slice(tail, pos + 2, size(tail))").alias("tail")))
 
-    Every row stands for a frequent set in a basket; its tail holds the basket's
-    later items that the set can grow by. A level first cuts tails down to items
-    that made a frequent set, because no other item can be in a longer one.
-    """
-    rows = baskets.withColumn("itemset", F.array().cast("array<bigint>"))
-    for sets, n_bytes in [(None, 0), *levels]:
-        if sets is not None:
-            grown = sets.groupBy("itemset").agg(F.collect_list("next").alias("nexts"))
-            rows = (rows.join(maybe_broadcast(grown, n_bytes), "itemset")
-                    .withColumn("tail", F.array_intersect("tail", "nexts")))
-        rows = (rows.select("itemset", "tail", F.posexplode("tail").alias("pos", "next"))
-                .where("pos + 1 < size(tail)")
-                .select(F.concat("itemset", F.array("next")).alias("itemset"),
-                        F.expr("slice(tail, pos + 2, size(tail))").alias("tail")))
+
+def _count(rows: DataFrame, m: int) -> DataFrame:
+    """``(itemset, next, freq)``: the sets one item longer than those of the rows that are in at least ``m`` baskets."""
     return (rows.select("itemset", F.explode("tail").alias("next")).groupBy("itemset", "next")
             .agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= m))
 
 
+def _keep_frequent(rows: DataFrame, sets: DataFrame, n_bytes: int) -> DataFrame:
+    """Cut tails down to items that made a frequent set, because no other item can be in a longer one."""
+    grown = sets.groupBy("itemset").agg(F.collect_list("next").alias("nexts"))
+    return rows.join(maybe_broadcast(grown, n_bytes), "itemset").select("itemset", F.array_intersect("tail", "nexts").alias("tail"))
+
+
 def _mine(baskets: DataFrame, m: int, n_baskets: int, max_len: int | None,
           keep: Callable[[str, Callable[[], DataFrame]], DataFrame]) -> DataFrame:
     """All itemsets in at least ``m`` baskets, at most ``max_len`` items long.
@@ -151,20 +148,29 @@ def _mine(baskets: DataFrame, m: int, n_baskets: int, max_len: int | None,
     """
     items = keep("level-1", lambda: _frequent_items(baskets, m))
     single = items.select(F.array("item").alias("items"), "freq")
-    levels = []
+    levels, used = [], []
     if max_len is None or max_len > 1:
         numbered = keep("baskets", lambda: _numbered_baskets(baskets, items))
+        # Every row stands for a frequent set in a basket; its tail holds the basket's later items that the set can grow by.
+        rows = _grow(numbered.withColumn("itemset", F.array().cast("array<bigint>")))
         length, n_sets = 2, 2
         # A frequent set has as many frequent subsets one item shorter as it has items.
         while n_sets >= length and (max_len is None or length <= max_len):
-            found = keep(f"level-{length}", lambda: _longer_sets(numbered, levels, m))
+            found = keep(f"level-{length}", lambda: _count(rows, m))
+            for older in used[:-1]:
+                older.unpersist()
             n_sets, n_bytes = measure(found)
-            levels.append((found, n_bytes))
+            levels.append(found)
+            # The next level starts from these rows; a lost part is made anew from the stored baskets.
+            rows = _grow(_keep_frequent(rows, found, n_bytes)).persist(StorageLevel.MEMORY_AND_DISK)
+            used.append(rows)
             length += 1
+        for older in used:
+            older.unpersist()
     if not levels:
         return _finish(single, n_baskets)
-    sets = levels[0][0]
-    for found, _ in levels[1:]:
+    sets = levels[0]
+    for found in levels[1:]:
         sets = sets.union(found)
     labelled = (sets.select(F.concat("itemset", F.array("next")).alias("itemset"), "freq")
                 .select("itemset", "freq", F.explode("itemset").alias("number"))

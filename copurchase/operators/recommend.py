@@ -2,23 +2,27 @@
 
 A rule A -> C matches a cart when A is inside the cart and C is not wholly
 inside it (a partly owned consequent still matches). Matching is an equi-join
-of each cart item against one antecedent item of every rule, the one in the fewest
-carts, followed by a subset test on arrays; the rule table is bounded by the
+of each cart item against one antecedent item of every rule, the one that the
+fewest rules need, followed by a subset test on arrays; the rule table is bounded by the
 mining thresholds and is broadcast when it is small, so carts are not shuffled
-for the join. A larger table joins by a shuffle, where a popular item is a key
-only for rules that have no rarer one. Ranking per cart is a
+for the join. A larger table joins by a shuffle, with every item's carts dealt
+over several keys. Ranking per cart is a
 window with a row-number limit, which Spark evaluates as a partial top-k.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from copurchase.functions.sets import clean_set
-from copurchase.operators.mining import json_bytes, maybe_broadcast
+from copurchase.operators import mining
+from copurchase.operators.cooccurrence import counts_of_pairs
+from copurchase.operators.mining import json_bytes, materialize, maybe_broadcast
 
 RANK_COLUMNS = ("lift", "confidence", "support")
+#: Keys over which a join by shuffle deals the carts of one item; rules are copied to each.
+SALTS = 16
 
 
 def cart_sets(carts: DataFrame, items_col: str = "items") -> DataFrame:
@@ -27,16 +31,40 @@ def cart_sets(carts: DataFrame, items_col: str = "items") -> DataFrame:
             .where(F.size("cart") > 0))
 
 
-def key_rules(rules: DataFrame, held: DataFrame) -> DataFrame:
-    """Add each rule's ``key``: the item of its antecedent that occurs least in the ``key`` column of ``held``.
-
-    Rules with an item that never occurs there match nothing and are left out.
-    """
-    counts = held.groupBy("key").agg(F.count(F.lit(1)).alias("n_held"))
+def key_rules(rules: DataFrame) -> DataFrame:
+    """Add each rule's ``key``: the item of its antecedent that occurs in the fewest antecedents, as popular items are in many."""
     columns = ["antecedents", "consequents", *RANK_COLUMNS]
-    return (rules.select(*columns, F.explode("antecedents").alias("key")).join(counts, "key").groupBy(*columns)
-            .agg(F.min(F.struct("n_held", "key")).alias("least"), F.count(F.lit(1)).alias("n_found"))
-            .where("n_found = size(antecedents)").select("least.key", *columns))
+    exploded = rules.select(*columns, F.explode("antecedents").alias("key"))
+    counts = exploded.groupBy("key").agg(F.count(F.lit(1)).alias("n_rules"))
+    return (exploded.join(counts, "key").groupBy(*columns)
+            .agg(F.min(F.struct("n_rules", "key")).alias("least")).select("least.key", *columns))
+
+
+def join_rules(sets: DataFrame, items_col: str, rules: DataFrame, rules_bytes: int | None = None) -> DataFrame:
+    """Pair each row of ``sets`` with the rules whose antecedents its array of items may hold."""
+    n_bytes = json_bytes(rules) if rules_bytes is None else rules_bytes
+    exploded = sets.select("*", F.explode(items_col).alias("key"))
+    keyed = key_rules(rules)
+    if n_bytes <= mining.BROADCAST_BYTES:
+        return exploded.join(F.broadcast(keyed), "key").drop("key")
+    salted = keyed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return exploded.withColumn("salt", F.pmod(F.hash(*sets.columns), F.lit(SALTS))).join(salted, ["key", "salt"]).drop("key", "salt")
+
+
+def applicable_rules(carts: DataFrame, rules: DataFrame, rules_bytes: int | None = None) -> DataFrame:
+    """All rules that apply to each cart, not ranked: basket_id, cart and the rules' columns."""
+    return join_rules(cart_sets(carts), "cart", rules, rules_bytes).where(
+        (F.size(F.array_except("antecedents", "cart")) == 0) & (F.size(F.array_except("consequents", "cart")) > 0))
+
+
+def _rank(by: str) -> Column:
+    if by not in RANK_COLUMNS:
+        raise ValueError(f"rank by one of {RANK_COLUMNS}")
+    order = Window.partitionBy("basket_id").orderBy(F.desc(by), F.asc("antecedents"), F.asc("consequents"))
+    return F.row_number().over(order).cast("int")
+
+
+MATCH_COLUMNS = ["basket_id", "cart", "match_rank", "antecedents", "consequents", "support", "confidence", "lift"]
 
 
 def match_rules(carts: DataFrame, rules: DataFrame, by: str = "lift",
@@ -47,21 +75,20 @@ def match_rules(carts: DataFrame, rules: DataFrame, by: str = "lift",
     best ``n_rules`` matches of each cart are kept. Output columns: basket_id,
     cart, match_rank, antecedents, consequents, support, confidence, lift.
     """
-    if by not in RANK_COLUMNS:
-        raise ValueError(f"rank by one of {RANK_COLUMNS}")
-    n_bytes = json_bytes(rules) if rules_bytes is None else rules_bytes
-    exploded = cart_sets(carts).select("basket_id", "cart", F.explode("cart").alias("key"))
-    matched = (exploded.join(maybe_broadcast(key_rules(rules, exploded), n_bytes), "key")
-               .where((F.size(F.array_except("antecedents", "cart")) == 0)
-                      & (F.size(F.array_except("consequents", "cart")) > 0))
-               .drop("key"))
-    w = Window.partitionBy("basket_id").orderBy(F.desc(by), F.asc("antecedents"),
-                                                F.asc("consequents"))
-    ranked = matched.withColumn("match_rank", F.row_number().over(w).cast("int"))
+    ranked = applicable_rules(carts, rules, rules_bytes).withColumn("match_rank", _rank(by))
     if n_rules is not None:
         ranked = ranked.where(F.col("match_rank") <= n_rules)
-    return ranked.select("basket_id", "cart", "match_rank", "antecedents", "consequents",
-                         "support", "confidence", "lift")
+    return ranked.select(*MATCH_COLUMNS)
+
+
+def match_by_measures(carts: DataFrame, rules: DataFrame, measures: tuple[str, ...] = RANK_COLUMNS, n_rules: int = 5,
+                      rules_bytes: int | None = None) -> DataFrame:
+    """Each cart's best ``n_rules`` matches by each of several measures (``ranked_by``), from one pass over the carts."""
+    ranks = {f"{m}_rank": _rank(m) for m in measures}
+    ranked = applicable_rules(carts, rules, rules_bytes).select("*", *[rank.alias(name) for name, rank in ranks.items()])
+    each = F.array(*[F.struct(F.lit(m).alias("ranked_by"), F.col(f"{m}_rank").alias("match_rank")) for m in measures])
+    best = F.filter(each, lambda e: e["match_rank"] <= n_rules)
+    return ranked.select("*", F.inline(best)).select("ranked_by", *MATCH_COLUMNS)
 
 
 def recommend(matches: DataFrame, n_rules: int = 5) -> DataFrame:
@@ -92,19 +119,20 @@ def focus_products(matches: DataFrame, n_rules: int = 5) -> DataFrame:
                     F.array_sort(F.array_distinct(F.concat("cart", F.flatten("cons")))).alias("focus")))
 
 
-def focus_cooccurrence(focus: DataFrame, cooc: DataFrame) -> DataFrame:
+def focus_cooccurrence(focus: DataFrame, incidence: DataFrame) -> DataFrame:
     """The full co-occurrence grid among each cart's focus products, zeros included.
 
     Only carts whose focus holds more than one item get a grid; the diagonal is 0.
+    Of the baskets in ``incidence``, only pairs in some grid are counted.
     """
     cells = (focus.where(F.size("focus") > 1)
              .select("basket_id", F.explode("focus").alias("item"), "focus")
-             .select("basket_id", "item", F.explode("focus").alias("other")))
-    joined = cells.join(cooc.select("item", "other", "co_count"), ["item", "other"], "left")
-    return joined.select("basket_id", "item", "other",
-                         F.when(F.col("item") == F.col("other"), F.lit(0).cast("bigint"))
-                         .otherwise(F.coalesce("co_count", F.lit(0).cast("bigint")))
-                         .alias("co_count"))
+             .select("basket_id", "item", F.explode("focus").alias("other"))
+             .withColumns({"item_a": F.least("item", "other"), "item_b": F.greatest("item", "other")}))
+    # Stored, because its size decides how the grids are joined to it.
+    counts = materialize(counts_of_pairs(incidence, cells.where("item < other")))
+    return (cells.join(maybe_broadcast(counts, json_bytes(counts)), ["item_a", "item_b"], "left")
+            .select("basket_id", "item", "other", F.coalesce("co_count", F.lit(0)).cast("bigint").alias("co_count")))
 
 
 def backtest(baskets: DataFrame, rules: DataFrame, n_rules: int = 5, rules_bytes: int | None = None) -> DataFrame:
@@ -117,10 +145,7 @@ def backtest(baskets: DataFrame, rules: DataFrame, n_rules: int = 5, rules_bytes
     is out. One row for each measure that can rank the rules.
     """
     whole = baskets.where(F.size("items") > 1).select("transaction_id", "items")
-    n_bytes = json_bytes(rules) if rules_bytes is None else rules_bytes
-    exploded = whole.select("*", F.explode("items").alias("key"))
-    matched = (exploded.join(maybe_broadcast(key_rules(rules, exploded), n_bytes), "key")
-               .where(F.size(F.array_except("antecedents", "items")) == 0))
+    matched = join_rules(whole, "items", rules, rules_bytes).where(F.size(F.array_except("antecedents", "items")) == 0)
     out = F.when(F.size(F.array_except("consequents", "items")) == 0, F.col("consequents")).otherwise(
         F.array_except("items", "antecedents"))
     cases = matched.select("transaction_id", F.explode(out).alias("out"), "antecedents", "consequents", *RANK_COLUMNS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copurchase.functions.seeded import seeded_int, seeded_uniform
@@ -23,55 +23,37 @@ SYNTH_COLUMNS = ["transaction_id", "product", "category", "sub_category", "brand
 
 # Constant term of the expansion sum_{i<=t} i^(-1/2) ~ 2 sqrt(t) + zeta(1/2) + ...
 _ZETA_HALF = -1.4603545088095868
-_PREFIX_BLOCK = 4096
-_CANDIDATE_SPREAD = 3
+#: Below this the expansion is not exact enough, and the sums are listed.
+_LISTED = 16
+_FIRST_SUMS = [sum(i ** -0.5 for i in range(1, t + 1)) for t in range(_LISTED)]
 
 
-def _cumulative_weights(spark, n_transactions: int) -> DataFrame:
-    """``(t, lo, hi)``: t in 1..T covers the interval (lo, hi] of cumulative weight 1/sqrt(t).
+def weight_sum(t: int) -> float:
+    """Total weight of the transactions 1..t, each 1/sqrt(t)."""
+    if t < _LISTED:
+        return _FIRST_SUMS[t]
+    return 2 * t ** 0.5 + _ZETA_HALF + t ** -0.5 / 2 - t ** -1.5 / 24 + t ** -3.5 / 384
 
-    A blocked prefix sum: block totals are summed in order over the (few) blocks,
-    then each block's running sum is added, so no step puts all T rows in one task.
-    """
-    ts = spark.range(1, n_transactions + 1).select(
-        F.col("id").alias("t"), (F.lit(1.0) / F.sqrt(F.col("id").cast("double"))).alias("w"),
-        ((F.col("id") - 1) / _PREFIX_BLOCK).cast("bigint").alias("block"))
-    blocks = ts.groupBy("block").agg(F.sum("w").alias("total"))
-    offsets = blocks.select("block", (F.sum("total").over(
-        Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))).alias("offset"))
-    running = F.sum("w").over(Window.partitionBy("block").orderBy("t")
-                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    upper = (ts.withColumn("running", running)
-             .join(maybe_broadcast(offsets, json_bytes(offsets)), "block")
-             .select("t", (F.coalesce("offset", F.lit(0.0)) + F.col("running")).alias("hi")))
-    # Each lower bound is the stored upper bound of t - 1, so the intervals tile
-    # (0, W(T)] exactly, with no rounding gaps or overlaps.
-    previous = upper.select((F.col("t") + 1).alias("t"), F.col("hi").alias("lo"))
-    return (upper.join(previous, "t", "left")
-            .select("t", F.coalesce("lo", F.lit(0.0)).alias("lo"), "hi"))
+
+def _weight_sum(t: Column) -> Column:
+    """:func:`weight_sum` as an expression."""
+    x = F.greatest(t, F.lit(1)).cast("double")
+    series = 2 * F.sqrt(x) + F.lit(_ZETA_HALF) + F.pow(x, F.lit(-0.5)) / 2 - F.pow(x, F.lit(-1.5)) / 24 + F.pow(x, F.lit(-3.5)) / 384
+    listed = F.element_at(F.array(*map(F.lit, _FIRST_SUMS)), F.least(t, F.lit(_LISTED - 1)).cast("int") + 1)
+    return F.when(t < _LISTED, listed).otherwise(series)
 
 
 def draw_transactions(rows: DataFrame, n_transactions: int, seed: int, key: str = "row") -> DataFrame:
     """Add ``transaction_id`` in 1..n_transactions drawn with weight 1/sqrt(t).
 
-    Each row's target weight is seeded-uniform in (0, W(T)]; its transaction is
-    the t whose cumulative interval holds the target. A closed-form inverse of
-    the cumulative weight gives a guess within a few ids, and an equi-join on
-    the few candidates around it finds the exact t.
+    Each row's target is seeded-uniform in the total weight; its transaction is
+    the first whose running sum reaches the target. The running sum has a closed
+    form, whose inverse is at most one too low, so a row needs nothing but itself.
     """
-    spark = rows.sparkSession
-    shared_dir(spark)
-    weights = _cumulative_weights(spark, n_transactions).checkpoint(eager=True)
-    total = weights.where(F.col("t") == n_transactions).first()["hi"]
-    target = (F.lit(1.0) - seeded_uniform(seed, F.col(key), "transaction")) * F.lit(total)
-    guess = F.pow((target - F.lit(_ZETA_HALF)) / 2.0, 2)
-    lo = F.greatest(F.lit(1), F.floor(guess).cast("bigint") - _CANDIDATE_SPREAD)
-    hi = F.least(F.lit(n_transactions), F.floor(guess).cast("bigint") + _CANDIDATE_SPREAD + 1)
-    with_target = rows.withColumn("_target", target)
-    candidates = with_target.withColumn("t", F.explode(F.sequence(F.least(lo, hi), hi)))
-    found = (candidates.join(weights, "t")
-             .where((F.col("_target") > F.col("lo")) & (F.col("_target") <= F.col("hi"))))
-    return found.drop("lo", "hi", "_target").withColumnRenamed("t", "transaction_id")
+    target = (F.lit(1.0) - seeded_uniform(seed, F.col(key), "transaction")) * F.lit(weight_sum(n_transactions))
+    guess = F.greatest(F.lit(1), F.floor(F.pow((target - F.lit(_ZETA_HALF)) / 2, F.lit(2))).cast("bigint"))
+    first = F.when(_weight_sum(guess) >= target, guess).otherwise(guess + 1)
+    return rows.withColumn("transaction_id", F.least(first, F.lit(n_transactions)).cast("bigint"))
 
 
 def synth_transactions(catalog: DataFrame, n_rows: int, n_transactions: int, seed: int = 0) -> DataFrame:
@@ -87,11 +69,8 @@ def synth_transactions(catalog: DataFrame, n_rows: int, n_transactions: int, see
     c = catalog.count()
     if c == 0 or n_rows <= 0:
         return spark.createDataFrame([], _synth_schema())
-    # A dense index over the catalogue (a dimension table, bounded by its own size).
-    indexed = catalog.select(
-        (F.row_number().over(Window.orderBy("stock_code")) - 1).alias("catalog_index"),
-        "product_name", "category", "sub_category", "brand", "market_price", "type", "rating",
-        "description")
+    indexed = global_rank(catalog.select("stock_code", "product_name", "category", "sub_category", "brand", "market_price", "type", "rating",
+                                         "description"), "stock_code").withColumn("catalog_index", F.col("rank") - 1).drop("rank", "stock_code")
     rows = spark.range(n_rows).select(F.col("id").alias("row"))
     rows = rows.withColumn("catalog_index", seeded_int(seed, 0, c - 1, F.col("row"), "product"))
     drawn = draw_transactions(rows, n_transactions, seed).join(maybe_broadcast(indexed, json_bytes(catalog)), "catalog_index")

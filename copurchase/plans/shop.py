@@ -85,16 +85,10 @@ def recommend_for_carts(spark: SparkSession, data_dir: str, rules_path: str | No
 def recommend_by_measure(spark: SparkSession, data_dir: str,
                          measures: tuple[str, ...] = ("confidence", "support")) -> DataFrame:
     """Recommendations per cart from its five best rules by each measure (``ranked_by``)."""
-    found = shop_rules_table(spark, data_dir)
-    n_bytes, result = mining.json_bytes(found), None
-    for measure in measures:
-        matches = recommend.match_rules(carts(spark, data_dir), found, measure, 5, rules_bytes=n_bytes)
-        ranked = matches.select(
-            "basket_id", F.lit(measure).alias("ranked_by"), F.col("match_rank").alias("rule_rank"),
-            F.explode(F.array_except("consequents", "cart")).alias("item"),
-            "antecedents", "support", "confidence", "lift")
-        result = ranked if result is None else result.union(ranked)
-    return result
+    matches = recommend.match_by_measures(carts(spark, data_dir), shop_rules_table(spark, data_dir), measures, 5)
+    return matches.select("basket_id", "ranked_by", F.col("match_rank").alias("rule_rank"),
+                          F.explode(F.array_except("consequents", "cart")).alias("item"),
+                          "antecedents", "support", "confidence", "lift")
 
 
 def large_scale_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,18 +105,9 @@ def focus_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def focus_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Co-occurrence grids of each cart's focus products.
-
-    Pairs are counted only among products that appear in some focus list: a
-    pair's count depends only on the baskets holding its two products, so
-    cutting the baskets down to focus products first leaves every needed
-    count unchanged and skips all other pairs.
-    """
-    focus = recommend.focus_products(cart_matches(spark, data_dir, 5), 5).persist()
-    focus_items = focus.select(F.explode("focus").alias("item")).distinct()
-    needed = shop_incidence(spark, data_dir).join(
-        mining.maybe_broadcast(focus_items, mining.json_bytes(focus_items)), "item", "left_semi")
-    return recommend.focus_cooccurrence(focus, cooccurrence.cooccurrence(needed))
+    """Co-occurrence grids of each cart's focus products."""
+    focus = mining.materialize(recommend.focus_products(cart_matches(spark, data_dir, 5), 5))
+    return recommend.focus_cooccurrence(focus, shop_incidence(spark, data_dir))
 
 
 def recommendation_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +129,7 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_to_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product name of the catalogue, the ten products most often in the same order."""
     listed = read_table(spark, data_dir, "product_catalog").select(F.col("product_name").alias("item")).distinct()
-    found = cooccurrence.cooccurrence(shop_incidence(spark, data_dir))
-    return cooccurrence.similar_products(found, 10, listed)
+    return cooccurrence.similar_products(cooccurrence.cooccurrence_of(shop_incidence(spark, data_dir), listed), 10)
 
 
 # ---------------------------------------------------------------------------

@@ -115,3 +115,17 @@ def test_ranks_over_thousands_of_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert all(r["rank"] == r["id"] // 5 + 1 for r in rows) and len(rows) == 1000
+
+
+def test_drawn_transactions_follow_the_running_weights(spark):
+    import bisect
+    import itertools
+
+    from copurchase.functions.seeded import seeded_uniform
+
+    for n in (1, 2, 15, 16, 17, 5000):
+        sums = list(itertools.accumulate(t ** -0.5 for t in range(1, n + 1)))
+        assert synth.weight_sum(n) == pytest.approx(sums[-1], abs=1e-9)
+        rows = synth.draw_transactions(spark.range(2000).withColumnRenamed("id", "row"), n, seed=7)
+        drawn = rows.select("transaction_id", seeded_uniform(7, F.col("row"), "transaction").alias("u")).collect()
+        assert all(r.transaction_id == min(n, bisect.bisect_left(sums, (1 - r.u) * sums[-1] - 1e-9) + 1) for r in drawn)
