@@ -31,29 +31,31 @@ def cart_sets(carts: DataFrame, items_col: str = "items") -> DataFrame:
             .where(F.size("cart") > 0))
 
 
-def key_rules(rules: DataFrame) -> DataFrame:
-    """Add each rule's ``key``: the item of its antecedent that occurs in the fewest antecedents, as popular items are in many."""
-    columns = ["antecedents", "consequents", *RANK_COLUMNS]
-    exploded = rules.select(*columns, F.explode("antecedents").alias("key"))
-    counts = exploded.groupBy("key").agg(F.count(F.lit(1)).alias("n_rules"))
-    return (exploded.join(counts, "key").groupBy(*columns)
-            .agg(F.min(F.struct("n_rules", "key")).alias("least")).select("least.key", *columns))
-
-
-def join_rules(sets: DataFrame, items_col: str, rules: DataFrame, rules_bytes: int | None = None) -> DataFrame:
-    """Pair each row of ``sets`` with the rules whose antecedents its array of items may hold."""
-    n_bytes = json_bytes(rules) if rules_bytes is None else rules_bytes
-    exploded = sets.select("*", F.explode(items_col).alias("key"))
-    keyed = key_rules(rules)
-    if n_bytes <= mining.BROADCAST_BYTES:
-        return exploded.join(F.broadcast(keyed), "key").drop("key")
+def join_by_rarest(holders: DataFrame, held: str, wanted: DataFrame, needed: str, n_bytes: int | None = None) -> DataFrame:
+    """Pair rows whose array ``held`` may contain all of another row's array ``needed``.
+
+    Each row of ``wanted`` is looked up by one of its items, the one that the
+    fewest of these rows need, as popular items are in many. ``n_bytes`` is the
+    size of ``wanted``, if known; the first column of ``holders`` is their id.
+    """
+    columns = wanted.columns
+    exploded = wanted.select("*", F.explode(needed).alias("key"))
+    counts = exploded.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    keyed = (exploded.join(counts, "key").groupBy(*columns).agg(F.min(F.struct("n", "key")).alias("least"))
+             .select(F.col("least.key").alias("key"), *columns))
+    rows = holders.select("*", F.explode(held).alias("key"))
+    if (json_bytes(wanted) if n_bytes is None else n_bytes) <= mining.BROADCAST_BYTES:
+        return rows.join(F.broadcast(keyed), "key").drop("key")
     salted = keyed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return exploded.withColumn("salt", F.pmod(F.hash(*sets.columns), F.lit(SALTS))).join(salted, ["key", "salt"]).drop("key", "salt")
+    return rows.withColumn("salt", F.pmod(F.hash(holders.columns[0]), F.lit(SALTS))).join(salted, ["key", "salt"]).drop("key", "salt")
+
+
+RULE_COLUMNS = ["antecedents", "consequents", *RANK_COLUMNS]
 
 
 def applicable_rules(carts: DataFrame, rules: DataFrame, rules_bytes: int | None = None) -> DataFrame:
     """All rules that apply to each cart, not ranked: basket_id, cart and the rules' columns."""
-    return join_rules(cart_sets(carts), "cart", rules, rules_bytes).where(
+    return join_by_rarest(cart_sets(carts), "cart", rules.select(*RULE_COLUMNS), "antecedents", rules_bytes).where(
         (F.size(F.array_except("antecedents", "cart")) == 0) & (F.size(F.array_except("consequents", "cart")) > 0))
 
 
@@ -145,7 +147,8 @@ def backtest(baskets: DataFrame, rules: DataFrame, n_rules: int = 5, rules_bytes
     is out. One row for each measure that can rank the rules.
     """
     whole = baskets.where(F.size("items") > 1).select("transaction_id", "items")
-    matched = join_rules(whole, "items", rules, rules_bytes).where(F.size(F.array_except("antecedents", "items")) == 0)
+    matched = (join_by_rarest(whole, "items", rules.select(*RULE_COLUMNS), "antecedents", rules_bytes)
+               .where(F.size(F.array_except("antecedents", "items")) == 0))
     out = F.when(F.size(F.array_except("consequents", "items")) == 0, F.col("consequents")).otherwise(
         F.array_except("items", "antecedents"))
     cases = matched.select("transaction_id", F.explode(out).alias("out"), "antecedents", "consequents", *RANK_COLUMNS)

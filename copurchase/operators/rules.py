@@ -144,6 +144,22 @@ def rule_points(rules: DataFrame) -> DataFrame:
                         F.size("consequents").alias("consequent_size"), "support", "confidence", "lift")
 
 
+def rule_changes(rules: DataFrame, periods: int) -> DataFrame:
+    """Rules that appeared, vanished or held from each period to the next.
+
+    ``rules`` has a ``period`` (from 0, below ``periods``) beside the main columns. Each period but
+    the first has a row for every rule found in it or in the one before: ``change``
+    is ``new``, ``lost`` or ``kept``.
+    """
+    def side(name: str, shift: int) -> DataFrame:
+        return rules.select((F.col("period") + shift).alias("period"), "antecedents", "consequents",
+                            F.col("confidence").alias(f"confidence_{name}"), F.col("lift").alias(f"lift_{name}"))
+
+    change = F.when(F.col("lift_before").isNull(), "new").when(F.col("lift_after").isNull(), "lost").otherwise("kept")
+    return (side("before", 1).join(side("after", 0), ["period", "antecedents", "consequents"], "full")
+            .where((F.col("period") > 0) & (F.col("period") < periods)).withColumn("change", change))
+
+
 def threshold_sweep(itemsets: DataFrame, supports: list[float], confidences: list[float],
                     lifts: list[float]) -> DataFrame:
     """What each combination of thresholds leaves of the itemsets and their rules.

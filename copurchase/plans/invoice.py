@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.functions.labels import invoice_item_label
-from copurchase.operators import baskets, graphs, mining, profiling, recommend, rules
+from copurchase.operators import baskets, bundles, graphs, mining, profiling, recommend, rules, sequences
+from copurchase.operators.catalogue import link_catalogue
 from copurchase.sources.cleaning import clean_lines
 from copurchase.sources.tables import read_table, store_table
 
@@ -24,6 +25,9 @@ MINER = "apriori"
 SWEEP = {"supports": [0.01, 0.02, 0.05], "confidences": [0.1, 0.3, 0.5], "lifts": [1.0, 2.0, 5.0]}
 BACKTEST_FROM = "2024-10-01"
 
+CHANGE_SCHEMA = ("quarter date, antecedents array<string>, consequents array<string>, change string, "
+                 "confidence_before double, lift_before double, confidence_after double, lift_after double")
+
 PREVIEW_ORDER = ["date_time", "transaction_id", "stock_code", "product_name", "quantity",
                  "sale_price", "customer_id", "country"]
 
@@ -265,3 +269,45 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = BA
     earlier = dated.where(~later).select("transaction_id", F.explode("items").alias("item"))
     found = rules.association_rules(mining.frequent_itemsets(earlier, MIN_SUPPORT, MINER), MIN_CONFIDENCE)
     return recommend.backtest(dated.where(later), rules.filter_rules(found, MIN_LIFT), 5)
+
+
+def bundle_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each set of products in at least 1% of invoices brings in."""
+    worth = F.coalesce(F.col("quantity") * F.col("sale_price"), F.lit(0.0))
+    lines = invoice_lines(spark, data_dir).select(F.col("transaction_id").cast("string").alias("transaction_id"),
+                                                  invoice_item_label().alias("item"), worth.alias("worth"))
+    return bundles.bundle_revenue(lines, mine_itemsets(spark, data_dir))
+
+
+def enrich_invoice_lines(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Invoice lines with the catalogue's spelling, category and brand, written to ``out_path`` (or a new folder)."""
+    linked = link_catalogue(invoice_lines(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
+    return store_table(linked, out_path, "enriched-lines")
+
+
+def follow_up_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers buy on a later visit than a product, and after how many days."""
+    bought = F.collect_set(F.struct(F.col("customer_id").alias("customer"), invoice_item_label().alias("item")))
+    visits = invoice_lines(spark, data_dir).groupBy("transaction_id").agg(F.min("date_time").alias("bought"), bought.alias("sold"))
+    return sequences.follow_up_purchases(visits.select(F.inline("sold"), "bought").where("customer IS NOT NULL"))
+
+
+def rule_changes(spark: SparkSession, data_dir: str, min_support: float = 0.02, min_baskets: int = 3) -> DataFrame:
+    """Invoice rules that appeared, vanished or held from each quarter to the next.
+
+    Each quarter is mined on its own, at the given share and number of its baskets.
+    """
+    dated = (invoice_lines(spark, data_dir).groupBy(F.col("transaction_id").cast("string").alias("transaction_id"))
+             .agg(F.trunc(F.min("date_time"), "quarter").alias("quarter"), F.collect_set(invoice_item_label()).alias("items")))
+    dated = mining.materialize(dated)
+    quarters = sorted(r["quarter"] for r in dated.select("quarter").distinct().collect())
+    found = None
+    for period, quarter in enumerate(quarters):
+        own = dated.where(F.col("quarter") == F.lit(quarter)).select("transaction_id", F.explode("items").alias("item"))
+        kept = rules.association_rules(mining.frequent_itemsets(own, min_support, MINER), MIN_CONFIDENCE).where(F.col("freq_rule") >= min_baskets)
+        kept = rules.filter_rules(kept, MIN_LIFT).select(F.lit(period).alias("period"), *rules.MAIN_COLUMNS)
+        found = kept if found is None else found.union(kept)
+    if found is None:
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    first_day = F.element_at(F.array(*map(F.lit, quarters)), F.col("period") + 1)
+    return rules.rule_changes(found, len(quarters)).select(first_day.alias("quarter"), *[c.split()[0] for c in CHANGE_SCHEMA.split(", ")[1:]])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copurchase.operators import baskets, cooccurrence, graphs, mining, profiling, recommend, rules
+from copurchase.operators import baskets, cooccurrence, graphs, mining, profiling, recommend, rules, substitutes
 from copurchase.sources.tables import read_table, store_table
 
 MIN_SUPPORT = 0.01
@@ -132,6 +132,12 @@ def similar_to_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence.similar_products(cooccurrence.cooccurrence_of(shop_incidence(spark, data_dir), listed), 10)
 
 
+def substitute_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, up to ten of its sub-category to offer when it is out of stock."""
+    kinds = shop_lines(spark, data_dir).select(F.col("product").alias("item"), F.col("sub_category").alias("kind"))
+    return substitutes.substitute_products(shop_incidence(spark, data_dir), kinds)
+
+
 # ---------------------------------------------------------------------------
 # Profiles of the raw shop lines
 
