@@ -16,6 +16,8 @@ from copurchase.session import new_run_dir
 THRESHOLD = 400
 #: Text bytes that a task ranks at a time (a longer text stands alone).
 BLOCK_BYTES = 1 << 20
+#: Share of stretches searched for contents with very many copies, and the most that are told apart.
+SEARCHED, FREQUENT = 0.01, 1000
 
 _random = np.random.default_rng(40_009)
 _BYTE = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -95,6 +97,12 @@ def _contents(stretches: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame
     return found.where("copies > 1").select("content"), found.join(shared, "rank", "left_semi")
 
 
+def _frequent_contents(stretches: DataFrame) -> list[int]:
+    """Contents with very many copies. A sample finds them, and none that occurs only once."""
+    counts = stretches.select("content").sample(SEARCHED, seed=1).groupBy("content").count().where("count > 1")
+    return [r["content"] for r in counts.orderBy(F.desc("count"), "content").limit(FREQUENT).collect()]
+
+
 def repeated_starts(texts: DataFrame, threshold: int) -> DataFrame:
     """Where strings of ``threshold`` bytes begin that also begin elsewhere: keys, ``start`` (from 0) and ``number`` of starts in a row.
 
@@ -165,7 +173,10 @@ def repeated_starts(texts: DataFrame, threshold: int) -> DataFrame:
     # Only one stretch of each content came this far, and none holds a string twice.
     again = starts.groupBy("rank").count().where("count > 1").select("rank")
     columns = [*keys, "start", "number"]
-    return (stretches.join(copied, "content", "left_semi").select(*columns)
+    # These are known to repeat; in a join, each would bring all its copies into one task.
+    frequent = F.col("content").isin(_frequent_contents(stretches))
+    return (stretches.where(frequent).select(*columns)
+            .union(stretches.where(~frequent).join(copied, "content", "left_semi").select(*columns))
             .union(parts.where("open").join(copied_parts, "content", "left_semi").select(*columns))
             .union(starts.where("open").join(again, "rank", "left_semi").select(*keys, "start", F.lit(1).alias("number"))))
 

@@ -64,6 +64,26 @@ def test_strings_that_occur_twice_go(documents, odd_texts, threshold):
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, [tuple(s) for s in r.spans], bytes(r.kept)) for r in found) == sorted(wanted)
 
 
+@pytest.mark.parametrize("searched", [0.01, 1.0])
+def test_long_strings_that_occur_twice_go(documents, monkeypatch, searched):
+    monkeypatch.setattr(suffixes, "SEARCHED", searched)
+    draw = random.Random(11)
+    prose = lambda size: "".join(draw.choice("abcdefgh é") for _ in range(size))
+    shared = [prose(size) for size in (300, 395, 420, 900)]
+    texts = [prose(draw.randrange(500)) + draw.choice(shared)[draw.randrange(60):] + prose(draw.randrange(500)) for _ in range(60)]
+    texts += texts[:5] + [texts[5]] * 30 + ["x" * 399, "y" * 400, "z" * 401]
+    data = [t.encode() for t in texts]
+    starts = Counter(d[k:k + 400] for d in data for k in range(len(d) - 399))
+    wanted = []
+    for i, d in enumerate(data):
+        gone = np.zeros(len(d), bool)
+        for k in range(len(d) - 399):
+            gone[k:k + 400] |= starts[d[k:k + 400]] > 1
+        wanted.append((i, int(gone.sum()), bytes(np.frombuffer(d, np.uint8)[~gone])))
+    found = suffixes.remove_repeated_strings(documents(texts)).collect()
+    assert sorted((r.doc_id, r.n_removed, bytes(r.kept)) for r in found) == wanted
+
+
 def test_doubling_reaches_a_length_that_is_no_double(documents):
     rows = suffixes.remove_repeated_strings(documents(["1234567890abc", "x1234567890y", "1234567z"]), threshold=10).collect()
     assert {r.doc_id: bytes(r.kept) for r in rows} == {0: b"abc", 1: b"xy", 2: b"1234567z"}
