@@ -33,26 +33,32 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Rows are told apart by a hash of id and text, which stays the same however
     often the table is read; of full copies, which share it, one row stays.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    groups = simhash.near_duplicates(keyed, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
-    rows = keyed.groupBy("row_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    # All input columns stay in one, so that none can clash with the stage's own.
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").alias("id"), "text")
+    found = simhash.near_duplicates(keyed.select("row_key", "text"), id_col="row_key")
+    groups = found.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    rows = keyed.groupBy("row_key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     order = F.struct(F.col("id").isNull(), "id", "row_key")
     first = (rows.join(groups, "row_key").groupBy("component_id").agg(F.min_by(F.struct("row_key", "copies"), order).alias("first"))
              .select("first.*"))
-    kept = keyed.join(first, "row_key")
+    kept = keyed.select("row_key", "row").join(first, "row_key")
     # Only rows that have copies need to be brought together.
-    return kept.where("copies = 1").union(kept.where("copies > 1").dropDuplicates(["row_key"])).select(*docs.columns)
+    return kept.where("copies = 1").union(kept.where("copies > 1").dropDuplicates(["row_key"])).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; documents of which nothing is left go."""
+    """Cut passages that a document with a smaller id has; documents of which nothing is left go.
+
+    Null texts and texts without a word have no passages and stay. Rows that share an
+    id, or have none, keep the passages that they have in common.
+    """
     left = windows.remove_repeated_windows(docs).where("n_removed = 0 OR n_removed < n_words")
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return left.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack; one row for each piece of a document in a sequence."""
+    """Tokenise and pack; one row for each piece of a document in a sequence. A null text is packed as an empty one."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
@@ -65,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table of documents in a folder."""
+    """Apply all stages to the table of documents in a folder; an empty table gives no rows."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = new_run_dir(spark, "corpus")
     for name, stage in STAGES:
