@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.llm.blocks import text_blocks, text_bytes
@@ -97,6 +98,18 @@ def _contents(stretches: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame
     return found.where("copies > 1").select("content"), found.join(shared, "rank", "left_semi")
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query as soon as it ends: the results are written, so nothing reads them again."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _frequent_contents(stretches: DataFrame) -> list[int]:
     """Contents with very many copies. A sample finds them, and none that occurs only once."""
     counts = stretches.select("content").sample(SEARCHED, seed=1).groupBy("content").count().where("count > 1")
@@ -195,8 +208,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """
     texts = _keyed(docs, id_col, text_col)
     keys = ["id_key", "text_key"]
-    found = (repeated_starts(texts, threshold).groupBy(*keys)
-             .agg(F.collect_list(F.struct("start", "number")).alias("starts")))
+    with _shuffles_removed(docs.sparkSession):
+        repeated = repeated_starts(texts, threshold)
+    found = repeated.groupBy(*keys).agg(F.collect_list(F.struct("start", "number")).alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, limit=BLOCK_BYTES):
