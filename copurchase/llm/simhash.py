@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,13 @@ MAX_BITS = 2
 SEED = 42
 #: Entries below one node of the index.
 FANOUT = 8
-#: Fingerprints with one leading block that a task compares; larger groups take the way of one-bit variants.
+#: Fingerprints with the same shared bits that one task compares; those of larger groups are grouped anew by more bits.
 GROUP_LIMIT = 20_000
+#: How many more blocks of bits than may differ each step makes. With eight blocks for 2 bits, the last
+#: step's groups share 48 bits, so that none can have more than 65,536 fingerprints.
+STEPS = (1, 3, 6)
+#: Fingerprints that one task holds, about.
+PART_ROWS = 500_000
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -58,13 +64,15 @@ class GrayIndex:
     Neighbours in Gray order differ in few bits, so nodes share many. A node
     keeps only the shared bits that its parent has not; a search adds up the
     differences on the way down and leaves a whole node once they exceed the limit.
+    Neighbours have to be equal in the bits of ``exact``, which lead the order.
     """
 
-    def __init__(self, values: np.ndarray):
-        rank = values.copy()
+    def __init__(self, values: np.ndarray, exact: np.uint64 = np.uint64(0)):
+        self.exact = exact
+        rank = values & ~exact
         for shift in (1, 2, 4, 8, 16, 32):  # the position at which the reflected code reaches a value
             rank ^= rank >> np.uint64(shift)
-        self.order = np.argsort(rank, kind="stable")
+        self.order = np.lexsort((rank, values & exact))
         ones = zeros = values[self.order]
         zeros = ~zeros
         levels = [(ones, zeros)]
@@ -80,8 +88,8 @@ class GrayIndex:
             self.levels.append((ones, own))
             above = shared
 
-    def search(self, values: np.ndarray, max_bits: int, exact: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, entry) at most ``max_bits`` apart and equal in the ``exact`` bits."""
+    def search(self, values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (query, entry) at most ``max_bits`` apart."""
         top = len(self.levels[0][0])
         query, node = np.repeat(np.arange(len(values)), top), np.tile(np.arange(top), len(values))
         apart = np.zeros(len(query), np.uint8)
@@ -93,18 +101,18 @@ class GrayIndex:
                 node = np.repeat(node * FANOUT, count) + inside
             differ = (values[query] ^ ones[node]) & own[node]
             apart = apart + np.bitwise_count(differ)
-            keep = (apart <= max_bits) & (differ & exact == 0)
+            keep = (apart <= max_bits) & (differ & self.exact == 0)
             query, node, apart = query[keep], node[keep], apart[keep]
         return query, self.order[node]
 
 
 def spanning_links(values: np.ndarray, max_bits: int, exact: np.uint64) -> list[tuple[int, int]]:
     """Links that connect all entries which a chain of near pairs connects; at most one for each entry."""
-    index, links = GrayIndex(values), []
+    index, links = GrayIndex(values, exact), []
     parent = np.arange(len(values))
     start, size = 0, 64
     while start < len(values):
-        query, entry = index.search(values[start:start + size], max_bits, exact)
+        query, entry = index.search(values[start:start + size], max_bits)
         roots = np.stack([parent[query + start], parent[entry]])
         roots = np.unique(roots[:, roots[0] != roots[1]], axis=1)
         for a, b in roots.T.tolist():
@@ -122,15 +130,58 @@ def spanning_links(values: np.ndarray, max_bits: int, exact: np.uint64) -> list[
     return links
 
 
+def shared_bits(blocks: int, max_bits: int) -> list[int]:
+    """All ways to leave out ``max_bits`` of ``blocks`` blocks of bits, as signed masks; near fingerprints agree in one of them."""
+    parts = [(1 << end) - (1 << start) for start, end in pairwise(64 * k // blocks for k in range(blocks + 1))]
+    masks = [(1 << 64) - 1 - sum(out) for out in combinations(parts, max_bits)]
+    return [mask - (mask >> 63 << 64) for mask in masks]
+
+
+def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``a``, ``b`` between the ``id`` of distinct ``print`` values that connect all near ones.
+
+    Fingerprints meet in a task if they agree in all blocks of bits but
+    ``max_bits``, and are searched there in a Gray-ordered index. Where more than
+    ``GROUP_LIMIT`` agree, these are cut into more blocks, of which they have to share more.
+    """
+    spark = distinct.sparkSession
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = list(batches)
+        if not tables:
+            return
+        masks, ids, values = (np.concatenate([t.column(c).to_numpy() for t in tables]) for c in ("mask", "id", "print"))
+        for mask in np.unique(masks):
+            own = ids[masks == mask]
+            if links := spanning_links(values[masks == mask].view(np.uint64), max_bits, mask.view(np.uint64)):
+                a, b = np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(own[a]), pa.array(own[b])], ["a", "b"])
+
+    links, rows = spark.createDataFrame([], "a bigint, b bigint"), distinct
+    for step in STEPS:
+        masks = shared_bits(max_bits + step, max_bits)
+        placed = (rows.select("id", "print", F.explode(F.array(*map(F.lit, masks)).cast("array<bigint>")).alias("mask"))
+                  .withColumn("shared", F.col("print").bitwiseAND(F.col("mask"))))
+        large = None
+        if step != STEPS[-1]:
+            large = (placed.groupBy("mask", "shared").count().where(F.col("count") > GROUP_LIMIT)
+                     .select("mask", "shared").checkpoint())
+            large = None if large.isEmpty() else large
+        usual = placed if large is None else placed.join(large, ["mask", "shared"], "left_anti")
+        parts = max(spark.sparkContext.defaultParallelism, rows.count() * len(masks) // PART_ROWS + 1)
+        links = links.union(usual.repartition(parts, "mask", "shared").select("mask", "id", "print")
+                            .mapInArrow(search, "a bigint, b bigint"))
+        if large is None:
+            break
+        rows = placed.join(large, ["mask", "shared"], "left_semi").select("id", "print").distinct().checkpoint()
+    return links
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints a chain of steps of at most ``max_bits`` differing bits connects.
 
     Copies count once: each distinct fingerprint stands for its smallest id.
-    Of ``max_bits`` + 1 blocks of bits, near fingerprints have one in common,
-    so each goes to a task by each of its blocks and is searched there among
-    those that share it. Groups over ``GROUP_LIMIT`` are linked through
-    fingerprints one bit away (for 2 bits or fewer), in Spark and without pairs.
 
     Returns ``doc_id``, ``print`` (64 bits as a signed number) and
     ``component_id``, the smallest id in the group. Null and wordless texts
@@ -141,42 +192,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         raise ValueError("max_bits has to be 0, 1 or 2")
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("id"))
-    blocks = max_bits + 1
-    width = 64 // blocks
-    turned = [F.shiftleft("print", k * width).bitwiseOR(F.shiftrightunsigned("print", 64 - k * width)) if k else F.col("print")
-              for k in range(blocks)]
-    placed = (distinct.select("id", F.posexplode(F.array(*turned)).alias("turn", "value"))
-              .withColumn("block", F.shiftrightunsigned("value", 64 - width)))
-    exact = np.uint64((1 << 64) - (1 << (64 - width)))
-    large = placed.groupBy("turn", "block").count().where(F.col("count") > GROUP_LIMIT).select("turn", "block").checkpoint()
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = list(batches)
-        if not tables:
-            return
-        turn, ids, values = (np.concatenate([t.column(c).to_numpy() for t in tables]) for c in ("turn", "id", "value"))
-        for k in range(blocks):
-            own = ids[turn == k]
-            if links := spanning_links(values[turn == k].view(np.uint64), max_bits, exact):
-                a, b = np.array(links).T
-                yield pa.RecordBatch.from_arrays([pa.array(own[a]), pa.array(own[b])], ["a", "b"])
-
-    some_large = not large.isEmpty()
-    usual = placed.join(large, ["turn", "block"], "left_anti") if some_large else placed
-    links = usual.repartition("turn", "block").select("turn", "id", "value").mapInArrow(search, "a bigint, b bigint")
-    if some_large:
-        around = distinct.join(placed.join(large, ["turn", "block"], "left_semi").select("id").distinct(), "id")
-        flips = F.array(F.col("print"), *[F.col("print").bitwiseXOR(F.lit(1 << k if k < 63 else -1 << 63)) for k in range(64)])
-        # Two bits apart: one variant in common. One bit: a variant of one is the other. With fewer bits allowed, only those.
-        variants = around.select("id", F.posexplode(flips).alias("flip", "print"))
-        if max_bits < 2:
-            own = around.select(F.col("id").alias("a"), "print")
-            links = links.union(variants.where(F.lit(max_bits) > 0).join(own, "print").select("a", F.col("id").alias("b")))
-        else:
-            least = variants.groupBy("print").agg(F.min("id").alias("a"))
-            links = links.union(variants.join(least, "print").where("id > a").select("a", F.col("id").alias("b")))
-    groups = connected_components(links)
+    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("id")).checkpoint()
+    groups = connected_components(near_links(distinct, max_bits))
     known = (distinct.join(groups, distinct["id"] == groups["node"], "left")
              .select(F.col("print").alias("known"), F.coalesce("component", "id").alias("component_id")))
     back = lambda c: F.nullif(F.col(c), F.lit(LAST_ID)).alias(c)

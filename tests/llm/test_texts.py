@@ -103,6 +103,23 @@ def test_near_duplicate_groups(documents, odd_texts, monkeypatch, limit):
     assert [got[i][1] for i in range(len(texts))] == group
 
 
+@pytest.mark.parametrize("max_bits", [0, 1, 2])
+def test_near_links_in_groups_of_any_size(spark, monkeypatch, max_bits):
+    monkeypatch.setattr(simhash, "GROUP_LIMIT", 20)
+    draw = np.random.default_rng(max_bits)
+    close = draw.integers(0, 1 << 9, 150) << draw.choice([0, 27, 55], 150)  # many share most of their bits
+    prints = np.unique(np.concatenate([close, draw.integers(-1 << 63, 1 << 63, 50)]))
+    table = spark.createDataFrame([(k, v) for k, v in enumerate(prints.tolist())], "id bigint, print bigint")
+    group = list(range(len(prints)))
+    join = lambda a, b: [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    for a, b in simhash.near_links(table, max_bits).collect():
+        group = join(a, b)
+    found, group = group, list(range(len(prints)))
+    for a, b in zip(*np.nonzero(np.bitwise_count(prints.view(np.uint64)[:, None] ^ prints.view(np.uint64)) <= max_bits)):
+        group = join(a, b)
+    assert found == group
+
+
 def test_fingerprints_use_the_hash_of_the_sql_function(spark):
     shingle = spark.range(1).select(F.xxhash64(F.lit("a b c"))).first()[0]
     assert simhash.fingerprint(b"A  b\tC") == shingle  # one shingle: its own hash
@@ -111,7 +128,7 @@ def test_fingerprints_use_the_hash_of_the_sql_function(spark):
 
 def test_gray_index_finds_all_near_values():
     values = np.random.default_rng(0).integers(0, 1 << 12, 500).astype(np.uint64)
-    query, entry = simhash.GrayIndex(values).search(values, 2, np.uint64(0))
+    query, entry = simhash.GrayIndex(values).search(values, 2)
     near = np.bitwise_count(values[:, None] ^ values[None, :]) <= 2
     assert set(zip(query.tolist(), entry.tolist())) == set(zip(*map(np.ndarray.tolist, np.nonzero(near))))
 
