@@ -64,8 +64,9 @@ def run_basket_assembly(spark: SparkSession, source_dir: str, table_path: str, c
                         files_per_batch: int | None = None) -> DataFrame:
     """Keep invoice baskets current while lines arrive, however late.
 
-    Each micro-batch writes the item sets it saw per invoice; the current
-    basket of an invoice is the union over batches (:func:`current_baskets`).
+    Each micro-batch writes the item sets it saw per invoice, and merges them
+    with those of earlier batches from time to time; the current basket of an
+    invoice is the union of what is stored (:func:`current_baskets`).
     No streaming state is held, so lines of any lateness still join their
     basket and state does not grow with the number of invoices.
     """
@@ -73,18 +74,21 @@ def run_basket_assembly(spark: SparkSession, source_dir: str, table_path: str, c
     items = lines.select(F.col("transaction_id").cast("string").alias("transaction_id"),
                          invoice_item_label().alias("item"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         per_invoice = (batch.groupBy("transaction_id")
                        .agg(F.array_sort(F.collect_set("item")).alias("items")))
-        write_batch(per_invoice, table_path, batch_id)
+        write_batch(per_invoice, table_path, batch_id, _merge_baskets)
 
-    run_available(items.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
+    run_available(items.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir))
     return current_baskets(spark, table_path)
 
 
 def current_baskets(spark: SparkSession, table_path: str) -> DataFrame:
     """The basket table now: one row per invoice, its items sorted and distinct."""
-    log = read_batches(spark, table_path, BASKET_LOG_SCHEMA)
+    return _merge_baskets(read_batches(spark, table_path, BASKET_LOG_SCHEMA))
+
+
+def _merge_baskets(log: DataFrame) -> DataFrame:
     return (log.select("transaction_id", F.explode("items").alias("item"))
             .groupBy("transaction_id").agg(F.array_sort(F.collect_set("item")).alias("items")))
 
@@ -109,16 +113,19 @@ def run_top_products(spark: SparkSession, source_dir: str, table_path: str, chec
               .agg(F.count(F.lit(1)).alias("n_lines")))
 
     def log_changes(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_path, batch_id)
+        write_batch(batch, table_path, batch_id, _latest_counts)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(log_changes)
                   .option("checkpointLocation", checkpoint_dir))
     return current_top_products(spark, table_path)
 
 
+def _latest_counts(log: DataFrame) -> DataFrame:
+    return log.groupBy("item").agg(F.max_by("n_lines", "batch").alias("n_lines"))
+
+
 def current_top_products(spark: SparkSession, table_path: str, n: int = 10) -> DataFrame:
-    log = read_batches(spark, table_path, COUNT_LOG_SCHEMA)
-    latest = log.groupBy("item").agg(F.max_by("n_lines", "batch").alias("n_lines"))
+    latest = _latest_counts(read_batches(spark, table_path, COUNT_LOG_SCHEMA))
     order = [F.desc("n_lines"), F.asc("item")]
     top = latest.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -157,7 +164,7 @@ def run_pair_counts(spark: SparkSession, source_dir: str, table_path: str, check
         inside = gained.select("item", F.explode("new").alias("other")).where("item <> other")
         across = gained.select("item", F.explode("old").alias("other"))
         pairs = inside.union(across).union(across.select("other", "item"))
-        write_batch(pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("co_count")), table_path, batch_id)
+        write_batch(pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("co_count")), table_path, batch_id, _sum_counts)
 
     run_available(orders.writeStream.outputMode("update").foreachBatch(add)
                   .option("checkpointLocation", checkpoint_dir))
@@ -165,7 +172,10 @@ def run_pair_counts(spark: SparkSession, source_dir: str, table_path: str, check
 
 
 def current_pair_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    log = read_batches(spark, table_path, PAIR_LOG_SCHEMA)
+    return _sum_counts(read_batches(spark, table_path, PAIR_LOG_SCHEMA))
+
+
+def _sum_counts(log: DataFrame) -> DataFrame:
     return (log.groupBy("item", "other").agg(F.sum("co_count").cast("bigint").alias("co_count"))
             .where(F.col("co_count") > 0))
 

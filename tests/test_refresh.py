@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from copurchase.operators import baskets, mining, rules
 from copurchase.plans import refresh
@@ -50,3 +51,28 @@ def test_uncommitted_version_is_invisible(spark, scratch):
                                     "support double, confidence double, lift double")
     partial.write.parquet(os.path.join(store, "rules", "v=2"))
     assert rule_set(refresh.read_rules(spark, store)) == before
+
+
+def test_many_loads_are_merged_and_lose_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(refresh, "MERGED", 2)
+    store = os.path.join(scratch, "store")
+    loads = [LOAD_1[:3], LOAD_1[3:], LOAD_2[:2], LOAD_2[2:], [line("1", "D", "fork")]]
+    for rows in loads:
+        last = refresh.refresh_invoice_rules(spark, spark.createDataFrame(rows, SCHEMA), store, 0.3, 0.3, 1.0)
+    folders, n_loads = refresh._basket_folders(spark, store)
+    assert n_loads == 5 and [name[0] for name in folders] == ["0", "2"]
+    lines = baskets.invoice_items(spark.createDataFrame(sum(loads, []), SCHEMA))
+    assert ({tuple(map(str, r)) for r in refresh.current_baskets(spark, store).collect()}
+            == {tuple(map(str, r)) for r in baskets.encode_baskets(lines).collect()})
+    once = rules.filter_rules(rules.association_rules(mining.frequent_itemsets(lines, 0.3), 0.3), 1.0)
+    assert rule_set(last) == rule_set(once)
+
+
+def test_refreshes_at_the_same_time_keep_both_loads(spark, scratch):
+    store = os.path.join(scratch, "store")
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda rows: refresh.refresh_invoice_rules(spark, spark.createDataFrame(rows, SCHEMA), store, 0.3, 0.3, 1.0),
+                      [LOAD_1, LOAD_2]))
+    lines = baskets.invoice_items(spark.createDataFrame(LOAD_1 + LOAD_2, SCHEMA))
+    once = rules.filter_rules(rules.association_rules(mining.frequent_itemsets(lines, 0.3), 0.3), 1.0)
+    assert rule_set(refresh.read_rules(spark, store)) == rule_set(once)

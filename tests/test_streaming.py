@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from copurchase.operators import baskets, cooccurrence, recommend
-from copurchase.streaming import jobs
+from copurchase.streaming import batchlog, jobs
 from copurchase.streaming.batchlog import read_batches, write_batch
 
 T0 = dt.datetime(2024, 3, 1, 9, 0, 0)
@@ -113,3 +113,21 @@ def test_unfinished_batch_is_not_read(spark, scratch):
         write_batch(spark.range(3).selectExpr("id AS n"), base, batch)
     os.remove(os.path.join(base, "batch=1", "_SUCCESS"))
     assert {r["batch"] for r in read_batches(spark, base, "n bigint").collect()} == {0}
+
+
+def test_merged_batches_read_like_single_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batchlog, "MERGED", 3)
+    base = os.path.join(scratch, "log")
+    latest = lambda rows: rows.groupBy("item").agg(F.max_by("n", "batch").alias("n"))
+    for batch in range(11):
+        # Item 0 changes with every batch; the others are seen once.
+        write_batch(spark.createDataFrame([(0, batch), (batch + 1, 7)], "item bigint, n bigint"), base, batch, latest)
+        if batch == 8:  # a replay after everything was merged changes nothing
+            write_batch(spark.createDataFrame([(0, batch), (batch + 1, 7)], "item bigint, n bigint"), base, batch, latest)
+    log = read_batches(spark, base, "item bigint, n bigint")
+    assert {r["batch"] for r in log.collect()} == {8, 9, 10}  # nine merged batches and two single ones
+    assert {tuple(r) for r in latest(log).collect()} == {(0, 10), *((k, 7) for k in range(1, 12))}
+    os.remove(os.path.join(base, "merged", "span=9", "batch=8", "_SUCCESS"))
+    again = read_batches(spark, base, "item bigint, n bigint")
+    assert {r["batch"] for r in again.collect()} == {2, 5, 8, 9, 10}
+    assert {tuple(r) for r in latest(again).collect()} == {tuple(r) for r in latest(log).collect()}
