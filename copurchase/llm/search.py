@@ -50,8 +50,8 @@ def _one_each(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def search_rows(vectors: DataFrame, queries: Column, count: int, index: Callable[[np.ndarray], Search],
-                prepare: Callable[[np.ndarray], np.ndarray], zeros: bool, id_col: str, vector_col: str) -> DataFrame:
-    """The ``count`` highest-scoring rows for each query row: ``query_id``, ``rank``, ``vec_id``, ``score``.
+                prepare: Callable[[np.ndarray], np.ndarray], zeros: bool, score: str, id_col: str, vector_col: str) -> DataFrame:
+    """The ``count`` highest-scoring rows for each query row: ``query_id``, ``rank``, ``vec_id``, ``score`` (of that type).
 
     Rows are dealt over parts by id, and each query goes to every part, where
     an index finds its best rows; the best of all parts remain.
@@ -85,12 +85,12 @@ def search_rows(vectors: DataFrame, queries: Column, count: int, index: Callable
                     other = own[at] != query_id
                     at, scores = at[other], scores[other]
                     best = np.lexsort((own[at], -scores))[:count]
-                    out.append((np.full(len(best), query_id), own[at[best]], scores[best].astype(np.float64)))
+                    out.append((np.full(len(best), query_id), own[at[best]], scores[best]))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["query_id", "vec_id", "score"])
 
     found = (placed.repartitionById(parts, F.col("part")).sortWithinPartitions("asks").drop("part")
-             .mapInArrow(search, "query_id bigint, vec_id bigint, score double"))
+             .mapInArrow(search, f"query_id bigint, vec_id bigint, score {score}"))
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))  # a repeated query row finds the same
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
@@ -102,9 +102,11 @@ def pivot_table(values: np.ndarray) -> Search:
     Of all pivots, the one with the largest difference between its distances to
     query and row gives the highest lower bound of their distance, and with the
     lengths of both an upper bound of the inner product. Scoring stops when no
-    bound reaches the last wanted score.
+    bound reaches the last wanted score. Where scores are too large for exact
+    floating-point sums, those that can be among the best are summed anew as 64-bit integers.
     """
     squares = (values * values).sum(1)
+    longest = squares.max()
     pivots, nearest = [int(squares.argmax())], np.full(len(values), np.inf)
     distance = lambda to: np.sqrt(np.maximum(squares + to @ to - 2 * (values @ to), 0))
     table = []
@@ -117,14 +119,19 @@ def pivot_table(values: np.ndarray) -> Search:
     def search(query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         own = np.sqrt(((at_pivots - query) ** 2).sum(1))
         apart = np.abs(table - own[:, None]).max(0)
-        # Half a unit covers the rounding of the bounds; scores are whole numbers.
-        bound = (squares + query @ query - apart ** 2) / 2 * (1 + 1e-12) + 0.5
+        # More than bounds and scores can lose by rounding; half a unit is enough for usual, small whole numbers.
+        slack = 0.5 + 1e-12 * (longest + query @ query)
+        bound = (squares + query @ query - apart ** 2) / 2 + slack
         order = np.argsort(-bound)
         scores, done, step = np.zeros(0), 0, 8 * count
         while done < len(order) and (done < count or bound[order[done]] >= np.partition(scores, -count)[-count]):
             scores = np.concatenate([scores, values[order[done:done + step]] @ query])
             done, step = done + step, 2 * step
-        return order[:len(scores)], scores
+        at = order[:len(scores)]
+        if longest * (query @ query) < 2.0 ** 104:  # every sum stays below 2^52, so none was rounded
+            return at, scores.astype(np.int64)
+        at = at[scores >= np.partition(scores, -min(count, len(scores)))[-min(count, len(scores))] - slack]
+        return at, values[at].astype(np.int64) @ query.astype(np.int64)
 
     return search
 
@@ -135,14 +142,13 @@ def exact_top(vectors: DataFrame, queries: Column, count: int = 10, scale: int =
 
     Each component x counts as floor(``scale`` * x). ``queries`` is a condition
     on the rows. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score``; ties go to the smaller id. Rows with a null id, and vectors that
+    ``score``, which has to fit 64 bits; ties go to the smaller id. Rows with a null id, and vectors that
     are null, empty or hold a null or non-finite component, take no part; vectors
     are compared with those of their own length; of rows with the same id one
     counts. An empty table gives no rows; other columns are ignored.
     """
     whole = lambda values: np.floor(scale * values)
-    found = search_rows(vectors, queries, count, pivot_table, whole, True, id_col, vector_col)
-    return found.withColumn("score", F.col("score").cast("bigint"))
+    return search_rows(vectors, queries, count, pivot_table, whole, True, "bigint", id_col, vector_col)
 
 
 def collision_index(values: np.ndarray) -> Search:
@@ -191,4 +197,4 @@ def near_top(vectors: DataFrame, queries: Column, count: int = 20,
     Scores are exact inner products in double precision. Columns, ties and rows
     that take no part are those of ``exact_top``; zero vectors take no part either.
     """
-    return search_rows(vectors, queries, count, collision_index, lambda values: values, False, id_col, vector_col)
+    return search_rows(vectors, queries, count, collision_index, lambda values: values, False, "double", id_col, vector_col)

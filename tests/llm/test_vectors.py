@@ -50,3 +50,16 @@ def test_few_vectors(spark):
     for top in (search.exact_top, search.near_top):
         assert [(r.query_id, r.vec_id) for r in top(table, F.col("vec_id") != 2).collect()] == [(1, 2)]
         assert top(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_large_scores_are_exact(spark):
+    draw = np.random.default_rng(5)
+    whole = draw.integers(-1 << 27, 1 << 27, (60, 6)) + (1 << 29)
+    whole[30:] = whole[0] + draw.integers(0, 2, (30, 6))  # their scores differ by less than a double can tell
+    table = spark.createDataFrame([(k, (v / 1024).tolist()) for k, v in enumerate(whole)], "vec_id bigint, embedding array<double>")
+    rows = search.exact_top(table, F.col("vec_id") % 10 == 0, count=12).collect()
+    for query in range(0, 60, 10):
+        scores = {k: sum(int(a) * int(b) for a, b in zip(whole[k], whole[query])) for k in range(60) if k != query}
+        best = sorted(scores, key=lambda k: (-scores[k], k))[:12]
+        own = sorted((r["rank"], r.vec_id, r.score) for r in rows if r.query_id == query)
+        assert own == [(n + 1, k, scores[k]) for n, k in enumerate(best)]
