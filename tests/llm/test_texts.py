@@ -250,6 +250,15 @@ def test_notices_of_several_licences(documents):
         (5, "GPL-2.0"), (5, "GPL-3.0")]
 
 
+def test_prose_about_licences_is_no_notice(documents):
+    docs = documents(["The MIT License is shorter than the Apache License, Version 2.0, our teacher said.",
+                      "This software is not released under the MIT License.", "The GNU General Public License, version 3 was published in 2007.",
+                      "Licensed under the Eclipse Public License, version 2.0.", "ISC License",
+                      "Some long text before it ends. Released under the MIT License. And some words after it."])
+    rows = licences.find_licences(docs, licences.fit_licences(docs)).collect()
+    assert sorted((r.doc_id, r.family) for r in rows) == [(3, "EPL-2.0"), (4, "ISC"), (5, "MIT")]
+
+
 def test_texts_that_a_template_confirms_pass_the_prefilter():
     grams = lambda words: {tuple(words[k:k + n]) for n in (1, 2, 3) for k in range(len(words) - n + 1)}
     draw = random.Random(7)
