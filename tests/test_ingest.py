@@ -206,6 +206,17 @@ def _workbook(path, rows):
         book.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{cells}</sheetData></worksheet>')
 
 
+def test_rows_leave_a_workbook_as_they_are_read(scratch, monkeypatch):
+    import pandas as pd
+
+    monkeypatch.setattr(xlsx, "BATCH_ROWS", 100)
+    _workbook(f"{scratch}/a.xlsx", [[str(i), "mug"] for i in range(250)])
+    with open(f"{scratch}/a.xlsx", "rb") as book:
+        found = list(xlsx.decode_workbooks([pd.DataFrame({"path": ["a"], "content": [book.read()]})]))
+    assert [len(rows) for rows in found] == [100, 100, 50]
+    assert [list(cells) for rows in found for cells in rows["cells"]] == [[str(i), "mug"] for i in range(250)]
+
+
 def test_each_workbook_is_read_by_its_own_header(spark, scratch):
     _workbook(f"{scratch}/a.xlsx", [["transaction_id", "product_name"], ["1", "mug"]])
     _workbook(f"{scratch}/b.XLSX", [["product_name", "transaction_id"], ["jug", "2"]])
@@ -224,6 +235,19 @@ def test_json_document_without_ids_is_refused(spark, scratch):
         readers.read_json_columns(spark, f"{scratch}/c")
 
 
+def test_json_columns_need_no_shuffle_when_all_have_the_same_rows(spark, scratch):
+    write(f"{scratch}/c/a.json", json.dumps({"transaction_id": {"0": "1", "1": "2"}, "product_name": {"0": "mug", "1": None}}))
+    write(f"{scratch}/c/b.json", json.dumps({"transaction_id": {"0": "3"}, "country": {"0": "Albion"}}))
+    even = readers.read_json_columns(spark, f"{scratch}/c")
+    assert "Exchange" not in even._jdf.queryExecution().executedPlan().toString()
+    rows = [("1", "mug", None), ("2", None, None), ("3", None, "Albion")]
+    assert sorted(map(tuple, even.collect())) == rows
+    # Rows in another order, and one that a column leaves out.
+    write(f"{scratch}/c/c.json", json.dumps({"transaction_id": {"0": "4", "1": "5"}, "product_name": {"1": "jug"}, "country": {"1": "b", "0": "a"}}))
+    mixed = readers.read_json_columns(spark, f"{scratch}/c")
+    assert sorted(map(tuple, mixed.collect())) == [*rows, ("4", None, "a"), ("5", "jug", "b")]
+
+
 def test_columns_beside_blank_header_cells_keep_their_names(spark, scratch):
     _workbook(f"{scratch}/books/a.xlsx", [["transaction_id", "", "", "product_name"], ["1", "x", "y", "apple"]])
     path = write(f"{scratch}/lines.csv", "transaction_id,product_name,,\n1,apple,,\n1,pear,,z\n")
