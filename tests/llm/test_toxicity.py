@@ -34,6 +34,13 @@ def test_disguised_words_are_restored(model, disguised, plain):
     assert toxicity.restorer(model.characters)(disguised) == plain
 
 
+def test_long_disguised_words_are_restored(model):
+    restore = toxicity.restorer(model.characters)
+    assert restore("l" + "o" * 60 + "ser") == "loser"
+    assert restore("l" + "o" * 100_000 + "ser") == "loser"
+    assert len(restore("1d10t" * 20_000)) == 100_000
+
+
 def test_texts_with_disguised_words_are_found(odd_texts):
     draw = np.random.default_rng(3)
     texts = ["".join(draw.choice(list("ab1$5!*é日 .-\n"), 6)) for _ in range(5000)] + [t or "" for t in odd_texts]
