@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from copurchase.operators.mining import json_bytes, maybe_broadcast
+from copurchase.operators.mining import json_bytes, materialize, maybe_broadcast
 
 
 def pair_counts(incidence: DataFrame) -> DataFrame:
@@ -47,22 +47,16 @@ def cooccurrence_of(incidence: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def counts_of_pairs(incidence: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``co_count`` of each given pair ``(item_a, item_b)``; pairs never in one basket are left out.
+    """The ``co_count`` of each given pair ``(item_a < item_b)``; pairs never in one basket are left out.
 
-    Each pair is looked up in the baskets of its rarer item alone: those rows
-    then look for the other item in the same basket, a join whose keys are all
-    different baskets, however popular the items are.
+    Only products of some pair are paired up within their baskets, so the work
+    grows with the baskets, however many pairs are given and however popular their
+    products are. A small table of pairs is applied before counting, a large one after it.
     """
-    pairs = pairs.select("item_a", "item_b").distinct()
-    reach = incidence.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    known = (pairs.join(reach.select(F.col("item").alias("item_a"), F.col("n").alias("n_a")), "item_a")
-             .join(reach.select(F.col("item").alias("item_b"), F.col("n").alias("n_b")), "item_b"))
-    first = F.col("n_a") <= F.col("n_b")
-    lookups = known.select("item_a", "item_b", F.when(first, F.col("item_a")).otherwise(F.col("item_b")).alias("item"),
-                           F.when(first, F.col("item_b")).otherwise(F.col("item_a")).alias("wanted"))
-    asked = incidence.join(maybe_broadcast(lookups, json_bytes(lookups)), "item").select("transaction_id", "item_a", "item_b", "wanted")
-    return (asked.join(incidence.select("transaction_id", F.col("item").alias("wanted")), ["transaction_id", "wanted"])
-            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("co_count")))
+    pairs = materialize(pairs.select("item_a", "item_b").distinct())
+    asked = pairs.select(F.explode(F.array("item_a", "item_b")).alias("item")).distinct()
+    sold = incidence.join(maybe_broadcast(asked, json_bytes(asked)), "item", "left_semi")
+    return pair_counts(sold).join(maybe_broadcast(pairs, json_bytes(pairs)), ["item_a", "item_b"], "left_semi")
 
 
 def similar_products(cooc: DataFrame, n: int = 10) -> DataFrame:

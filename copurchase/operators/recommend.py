@@ -125,16 +125,19 @@ def focus_cooccurrence(focus: DataFrame, incidence: DataFrame) -> DataFrame:
     """The full co-occurrence grid among each cart's focus products, zeros included.
 
     Only carts whose focus holds more than one item get a grid; the diagonal is 0.
-    Of the baskets in ``incidence``, only pairs in some grid are counted.
+    Of the baskets in ``incidence``, only pairs in some grid are counted. Each pair of
+    a grid is looked up once and then gives both of its cells.
     """
-    cells = (focus.where(F.size("focus") > 1)
-             .select("basket_id", F.explode("focus").alias("item"), "focus")
-             .select("basket_id", "item", F.explode("focus").alias("other"))
-             .withColumns({"item_a": F.least("item", "other"), "item_b": F.greatest("item", "other")}))
+    pairs = (focus.where(F.size("focus") > 1)
+             .select("basket_id", F.explode("focus").alias("item_a"), "focus")
+             .select("basket_id", "item_a", F.explode(F.filter("focus", lambda item: item >= F.col("item_a"))).alias("item_b")))
     # Stored, because its size decides how the grids are joined to it.
-    counts = materialize(counts_of_pairs(incidence, cells.where("item < other")))
-    return (cells.join(maybe_broadcast(counts, json_bytes(counts)), ["item_a", "item_b"], "left")
-            .select("basket_id", "item", "other", F.coalesce("co_count", F.lit(0)).cast("bigint").alias("co_count")))
+    counts = materialize(counts_of_pairs(incidence, pairs.where("item_a < item_b")))
+    cell = lambda item, other: F.struct(F.col(item).alias("item"), F.col(other).alias("other"))
+    cells = F.when(F.col("item_a") == F.col("item_b"), F.array(cell("item_a", "item_b"))).otherwise(
+        F.array(cell("item_a", "item_b"), cell("item_b", "item_a")))
+    return (pairs.join(maybe_broadcast(counts, json_bytes(counts)), ["item_a", "item_b"], "left")
+            .select("basket_id", F.inline(cells), F.coalesce("co_count", F.lit(0)).cast("bigint").alias("co_count")))
 
 
 def backtest(baskets: DataFrame, rules: DataFrame, n_rules: int = 5, rules_bytes: int | None = None) -> DataFrame:
