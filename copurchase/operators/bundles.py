@@ -16,7 +16,8 @@ def bundle_revenue(lines: DataFrame, itemsets: DataFrame) -> DataFrame:
     of all lines; those of different sets overlap.
     """
     worths = F.map_from_entries(F.collect_list(F.struct("item", "worth")))
-    baskets = (lines.groupBy("transaction_id", "item").agg(F.sum("worth").alias("worth"))
+    # Dealt out first, because few lines of a file part repeat: summed up there, a task would hold nearly all of them.
+    baskets = (lines.repartition("transaction_id", "item").groupBy("transaction_id", "item").agg(F.sum("worth").alias("worth"))
                .groupBy("transaction_id").agg(worths.alias("worths")).withColumn("held", F.map_keys("worths")))
     sets = itemsets.where(F.size("items") > 1).select("items", F.col("freq").alias("n_baskets"))
     held = join_by_rarest(baskets, "held", sets, "items").where(F.size(F.array_except("items", "held")) == 0)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from copurchase.operators import baskets, recommend
+from copurchase.operators import baskets, bundles, recommend
 
 
 def nodes(plan):
@@ -28,6 +28,16 @@ LINES = [(f"t{i % 4}", f"mug {i % 3}", 1.0) for i in range(24)]
 LINES_SCHEMA = "transaction_id string, item string, worth double"
 
 
+def test_bundle_revenue_deals_lines_out_before_grouping(spark, static):
+    lines = spark.createDataFrame(LINES, LINES_SCHEMA)
+    sets = spark.createDataFrame([(["mug 0", "mug 1"], 4)], "items array<string>, freq bigint")
+    revenue = bundles.bundle_revenue(lines, sets)
+    sums = [node.toString() for node in nodes(revenue._jdf.queryExecution().executedPlan())
+            if "Aggregate" in node.nodeName() and "partial_sum(worth" in node.simpleString(1000)]
+    assert sums and all("Exchange" in plan for plan in sums)
+    assert [(r["items"], r["revenue"]) for r in revenue.collect()] == [(["mug 0", "mug 1"], 16.0)]
+
+
 def test_focus_grid_looks_each_pair_up_once(spark, static, monkeypatch):
     monkeypatch.setattr(mining, "BROADCAST_BYTES", 0)
     focus = spark.createDataFrame([("k1", ["a", "b", "c", "d"]), ("k2", ["a", "b"]), ("k3", ["a"])], "basket_id string, focus array<string>")
