@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copurchase.functions.seeded import seeded_int, seeded_uniform
-from copurchase.operators.mining import json_bytes, maybe_broadcast
+from copurchase.operators.mining import json_bytes, materialize, maybe_broadcast
 from copurchase.operators.ordering import global_rank
 from copurchase.session import shared_dir
 
@@ -98,8 +98,10 @@ def _synth_schema() -> str:
             "description string")
 
 
-def _matches(pattern: str):
-    return F.col("product").isNotNull() & F.lower(F.col("product")).contains(F.lit(pattern.lower()))
+def _matches(*patterns: str) -> Column:
+    """Whether the product holds any of the patterns, in any case; its lower-case form is made once."""
+    any_in = lambda name: reduce(or_, [name.contains(F.lit(pattern.lower())) for pattern in patterns])
+    return F.col("product").isNotNull() & F.exists(F.array(F.lower("product")), any_in)
 
 
 def plant_associations(lines: DataFrame, pairs: list[tuple[int, str, str]]) -> DataFrame:
@@ -118,11 +120,9 @@ def plant_associations(lines: DataFrame, pairs: list[tuple[int, str, str]]) -> D
     if not pairs:
         return base
     # One pass over the table finds the rows that any pattern matches; each pair then reads only these.
-    any_match = reduce(or_, [_matches(pattern) for _, x, y in pairs for pattern in (x, y)])
-    matching = base.where(any_match).checkpoint()
-    added = None
+    matching = materialize(base.where(_matches(*[pattern for _, x, y in pairs for pattern in (x, y)])))
+    current, planted = matching, base
     for pair_id, x, y in sorted(pairs):
-        current = matching if added is None else matching.unionByName(added)
         donor_key = F.struct(*[F.col(c) for c in
                                ["transaction_id", "product", "sale_price", "rating", "description",
                                 "category", "sub_category", "brand", "market_price", "type"]])
@@ -144,6 +144,7 @@ def plant_associations(lines: DataFrame, pairs: list[tuple[int, str, str]]) -> D
                ("brand", "string"), ("sale_price", "double"), ("market_price", "double"),
                ("type", "string"), ("rating", "double"), ("description", "string")]],
             F.lit(pair_id).cast("int").alias("planted_pair_id")).select(*SYNTH_COLUMNS, "planted_pair_id")
-        added = copies if added is None else added.unionByName(copies)
-        added = added.checkpoint(eager=True)
-    return base if added is None else base.unionByName(added)
+        # Stored once, in as few parts as the rows need, since every later pair reads them.
+        copies = copies.hint("rebalance").checkpoint()
+        current, planted = current.unionByName(copies), planted.unionByName(copies)
+    return planted

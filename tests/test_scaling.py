@@ -2,7 +2,7 @@
 
 import pytest
 
-from copurchase.operators import baskets, bundles, recommend
+from copurchase.operators import baskets, bundles, recommend, synth
 
 
 def nodes(plan):
@@ -48,3 +48,13 @@ def test_focus_grid_looks_each_pair_up_once(spark, static, monkeypatch):
     assert cells == {(k, x, y): together.get((min(x, y), max(x, y)), 0) for k, items in (("k1", "abcd"), ("k2", "ab")) for x in items for y in items}
     joined = [node.metrics().get("numOutputRows").get().value() for node in nodes(grid._jdf.queryExecution().executedPlan()) if "Join" in node.nodeName()]
     assert joined == [4 * 5 // 2 + 2 * 3 // 2]
+
+
+def test_planted_rows_are_stored_in_few_parts(spark):
+    row = {"category": "c", "sub_category": "s", "brand": "b", "sale_price": 1.0, "market_price": 1.0, "type": "t", "rating": 4.0, "description": "d"}
+    lines = spark.createDataFrame([(i, name, *row.values()) for i in range(1, 9) for name in ("tea", "milk")],
+                                  "transaction_id bigint, product string, category string, sub_category string, brand string, sale_price double, "
+                                  "market_price double, type string, rating double, description string").coalesce(1)
+    planted = synth.plant_associations(lines, [(1, "tea", "milk"), (2, "milk", "tea"), (3, "Tea", "Milk")])
+    assert planted.where("planted_pair_id IS NOT NULL").count() == 12
+    assert planted.rdd.getNumPartitions() <= 4
