@@ -32,7 +32,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copurchase.operators.baskets import encode_baskets
-from copurchase.operators.baskets import incidence as distinct_pairs
 from copurchase.session import shared_dir
 
 ITEMSET_SCHEMA = "items array<string>, freq bigint, n_baskets bigint, support double, itemset_length int"
@@ -288,20 +287,26 @@ def levelwise_frequent_itemsets(incidence: DataFrame, min_support: float, state_
     The run's parameters and a fingerprint of its baskets (whatever their row
     order and repeats) are stored with the state and checked on resume.
     """
-    spark = incidence.sparkSession
-    pairs = distinct_pairs(incidence).agg(F.count("*"), F.bit_xor(F.xxhash64("transaction_id", "item"))).first()
+    baskets = basket_sets(incidence).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _resume(baskets, min_support, state_dir.rstrip("/"), max_len, stop_after_level)
+    finally:
+        baskets.unpersist()
+
+
+def _resume(baskets: DataFrame, min_support: float, base: str, max_len: int | None, stop_after_level: int | None) -> DataFrame:
+    spark = baskets.sparkSession
+    hashes = F.expr("aggregate(items, 0L, (found, item) -> found ^ xxhash64(transaction_id, item))")
+    n, *pairs = baskets.agg(F.count("*"), F.coalesce(F.sum(F.size("items")), F.lit(0)), F.bit_xor(hashes)).first()
     wanted = {"min_support": float(min_support), "max_len": max_len, "fingerprint": f"{pairs[0]}-{pairs[1]}"}
-    base = state_dir.rstrip("/")
     manifest_text = read_text_file(spark, f"{base}/manifest.json")
     if manifest_text:
         manifest = json.loads(manifest_text)
         for key, value in wanted.items():
             if manifest.get(key) != value:
-                raise ValueError(f"{state_dir} holds a run with another {key}")
+                raise ValueError(f"{base} holds a run with another {key}")
     else:
-        manifest = wanted | {"n_baskets": count_baskets(incidence)}
-        write_text_file(spark, f"{base}/manifest.json", json.dumps(manifest))
-    n = manifest["n_baskets"]
+        write_text_file(spark, f"{base}/manifest.json", json.dumps(wanted | {"n_baskets": n}))
     if n == 0:
         return _empty(spark)
 
@@ -314,7 +319,7 @@ def levelwise_frequent_itemsets(incidence: DataFrame, min_support: float, state_
         return spark.read.parquet(f"{base}/{folder}")
 
     lengths = [length for length in (max_len, stop_after_level) if length is not None]
-    return _mine(basket_sets(incidence), min_count(min_support, n), n, min(lengths, default=None), keep)
+    return _mine(baskets, min_count(min_support, n), n, min(lengths, default=None), keep)
 
 
 # ---------------------------------------------------------------------------

@@ -226,7 +226,7 @@ def levelwise_frequent_itemsets(spark: SparkSession, data_dir: str, state_dir: s
     """Resumable level-wise mining; state goes to ``state_dir`` (default: a new shared folder)."""
     from copurchase.session import new_run_dir
     state = state_dir or new_run_dir(spark, "levelwise")
-    return mining.levelwise_frequent_itemsets(invoice_incidence(spark, data_dir), min_support, state)
+    return mining.levelwise_frequent_itemsets(invoice_items(spark, data_dir), min_support, state)
 
 
 def supports_by_length(spark: SparkSession, data_dir: str) -> DataFrame:

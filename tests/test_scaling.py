@@ -2,7 +2,7 @@
 
 import pytest
 
-from copurchase.operators import baskets, bundles, recommend, synth
+from copurchase.operators import baskets, bundles, mining, recommend, synth
 
 
 def nodes(plan):
@@ -38,6 +38,18 @@ def test_bundle_revenue_deals_lines_out_before_grouping(spark, static):
     assert [(r["items"], r["revenue"]) for r in revenue.collect()] == [(["mug 0", "mug 1"], 16.0)]
 
 
+def test_levelwise_mining_reads_lines_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    lines = spark.createDataFrame(spark.sparkContext.parallelize([row[:2] for row in LINES], 2).map(seen), "transaction_id string, item string")
+    found = mining.levelwise_frequent_itemsets(lines, 0.5, f"{scratch}/state").collect()
+    assert len(found) == 7 and read.value == len(LINES)
+
+
 def test_focus_grid_looks_each_pair_up_once(spark, static, monkeypatch):
     monkeypatch.setattr(mining, "BROADCAST_BYTES", 0)
     focus = spark.createDataFrame([("k1", ["a", "b", "c", "d"]), ("k2", ["a", "b"]), ("k3", ["a"])], "basket_id string, focus array<string>")
