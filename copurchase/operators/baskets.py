@@ -45,11 +45,13 @@ def invoice_items(lines: DataFrame) -> DataFrame:
 def incidence(items: DataFrame) -> DataFrame:
     """Distinct ``(transaction_id, item)`` pairs with a non-null item.
 
-    This is the sparse form of the one-hot basket matrix. The de-duplication is
-    a hash aggregate on both columns, so a transaction with very many lines is
-    spread over partitions by item instead of landing in one task.
+    This is the sparse form of the one-hot basket matrix. Rows are dealt out by
+    both columns before repeats are dropped: a transaction with very many lines is
+    spread over partitions by item, and no task holds all pairs of a large file
+    part in memory, few of which would repeat there.
     """
-    return items.where(F.col("item").isNotNull()).select("transaction_id", "item").distinct()
+    pairs = items.where(F.col("item").isNotNull()).select("transaction_id", "item")
+    return pairs.repartition("transaction_id", "item").distinct()
 
 
 def encode_baskets(items: DataFrame) -> DataFrame:

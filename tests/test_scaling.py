@@ -2,7 +2,7 @@
 
 import pytest
 
-from copurchase.operators import baskets, bundles, mining, recommend, synth
+from copurchase.operators import baskets, bundles, mining, profiling, recommend, synth
 
 
 def nodes(plan):
@@ -28,6 +28,12 @@ LINES = [(f"t{i % 4}", f"mug {i % 3}", 1.0) for i in range(24)]
 LINES_SCHEMA = "transaction_id string, item string, worth double"
 
 
+def test_product_reach_deals_lines_out_before_grouping(spark, static):
+    reach = profiling.product_reach(spark.createDataFrame(LINES, LINES_SCHEMA))
+    assert not grouped_at_the_source(reach)
+    assert {(r["item"], r["n_transactions"]) for r in reach.collect()} == {("mug 0", 4), ("mug 1", 4), ("mug 2", 4)}
+
+
 def test_bundle_revenue_deals_lines_out_before_grouping(spark, static):
     lines = spark.createDataFrame(LINES, LINES_SCHEMA)
     sets = spark.createDataFrame([(["mug 0", "mug 1"], 4)], "items array<string>, freq bigint")
